@@ -48,6 +48,9 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, capacity: int = 200
     ``min_share`` minus that bound (never below the true share's floor). The
     summaries, not the rows, are what gets shuffled.
     """
+    # At least 10 / min_share counters keep the undercount below a tenth of
+    # the share, so keys under 0.9 x min_share are never reported.
+    capacity = max(capacity, int(10 / min_share) + 1)
     key_type = df.schema[key].dataType.simpleString()
     summaries = df.select(key).mapInPandas(
         _misra_gries(key, capacity), f"{key} {key_type}, _count long, _rows long"

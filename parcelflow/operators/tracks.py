@@ -158,3 +158,106 @@ def stops(
     return rows.groupBy(bucket.alias("_bucket")).applyInPandas(
         _scan_stops(radius_km, min_seconds), STOP_SCHEMA
     )
+
+
+SIMPLIFY_SCHEMA = "courier_id string, session_start timestamp, event_time timestamp, lat double, lon double"
+
+
+def _cross_track_km(lat, lon, lat1, lon1, lat2, lon2):
+    """Distance in km from points to the segment (lat1, lon1)-(lat2, lon2), local plane."""
+    k = np.pi / 180.0 * EARTH_RADIUS_KM
+    c = np.cos(np.radians((lat1 + lat2) / 2.0))
+    ax, ay = lon1 * k * c, lat1 * k
+    bx, by = lon2 * k * c, lat2 * k
+    px, py = lon * k * c, lat * k
+    dx, dy = bx - ax, by - ay
+    norm = dx * dx + dy * dy
+    if norm == 0:
+        return np.hypot(px - ax, py - ay)
+    t = np.clip(((px - ax) * dx + (py - ay) * dy) / norm, 0.0, 1.0)
+    return np.hypot(px - (ax + t * dx), py - (ay + t * dy))
+
+
+def _douglas_peucker(lat: np.ndarray, lon: np.ndarray, tolerance_km: float) -> np.ndarray:
+    keep = np.zeros(len(lat), dtype=bool)
+    if len(lat) == 0:
+        return keep
+    keep[0] = keep[-1] = True
+    stack = [(0, len(lat) - 1)]
+    while stack:
+        i, j = stack.pop()
+        if j <= i + 1:
+            continue
+        d = _cross_track_km(lat[i + 1 : j], lon[i + 1 : j], lat[i], lon[i], lat[j], lon[j])
+        m = int(np.argmax(d))
+        if d[m] > tolerance_km:
+            k = i + 1 + m
+            keep[k] = True
+            stack.append((i, k))
+            stack.append((k, j))
+    return keep
+
+
+def _simplify_chunks(tolerance_km: float):
+    def simplify(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, part in pdf.groupby(["courier_id", "session_start", "_chunk"], sort=False):
+            part = part.sort_values(["event_time", "lat", "lon"], kind="mergesort")
+            mask = _douglas_peucker(part["lat"].to_numpy(), part["lon"].to_numpy(), tolerance_km)
+            out.append(part.loc[mask, ["courier_id", "session_start", "event_time", "lat", "lon"]])
+        if not out:
+            return pd.DataFrame(columns=["courier_id", "session_start", "event_time", "lat", "lon"])
+        return pd.concat(out, ignore_index=True)
+
+    return simplify
+
+
+def label_sessions(pings: DataFrame, gap_seconds: int, key: str = "courier_id") -> DataFrame:
+    """Distinct pings (key, event_time, lat, lon) with the start of their session."""
+    distinct = pings.select(key, "event_time", "lat", "lon").distinct()
+    order = ["event_time", "lat", "lon"]
+    paired = with_previous(distinct, key, "event_time", order, ["event_time"], prefix="prev_")
+    gap = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
+    starts = F.when(
+        F.col("prev_event_time").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col("event_time")
+    )
+    return carry_forward(paired, key, "event_time", order, starts, "session_start").drop("prev_event_time")
+
+
+def simplify_tracks(
+    pings: DataFrame,
+    gap_seconds: int,
+    tolerance_m: float = 10.0,
+    chunk_seconds: int = 3600,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Douglas-Peucker simplification of each session's track within ``tolerance_m``.
+
+    Sessions are cut into time chunks whose first and last points are always
+    kept, so every original point stays within tolerance of the simplified
+    path and no task holds more than one chunk of any courier's track.
+    Consecutive chunks share an endpoint so the kept path stays connected.
+    """
+    spark = pings.sparkSession
+    buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    in_session = label_sessions(pings, gap_seconds)
+    chunk = F.floor(
+        (F.unix_seconds("event_time") - F.unix_seconds("session_start")) / F.lit(chunk_seconds)
+    ).cast("long")
+    rows = in_session.withColumn("_chunk", chunk)
+    # The first point of each chunk is also given to the previous chunk, so
+    # consecutive chunks share an endpoint and the path has no breaks.
+    first_of_chunk = rows.groupBy("courier_id", "session_start", "_chunk").agg(
+        F.min(F.struct("event_time", "lat", "lon")).alias("_f")
+    )
+    bridges = first_of_chunk.where(F.col("_chunk") > 0).select(
+        "courier_id", "session_start", (F.col("_chunk") - 1).alias("_chunk"),
+        F.col("_f.event_time").alias("event_time"), F.col("_f.lat").alias("lat"), F.col("_f.lon").alias("lon"),
+    )
+    cols = ["courier_id", "session_start", "_chunk", "event_time", "lat", "lon"]
+    parts = rows.select(*cols).unionByName(bridges.select(*cols))
+    bucket = F.pmod(F.xxhash64("courier_id", "session_start", "_chunk"), F.lit(buckets))
+    simplified = parts.groupBy(bucket.alias("_bucket")).applyInPandas(
+        _simplify_chunks(tolerance_m / 1000.0), SIMPLIFY_SCHEMA
+    )
+    return simplified.distinct()

@@ -324,3 +324,11 @@ def stratified_ping_sample(spark: SparkSession, d: str) -> DataFrame:
 def courier_handover_groups(spark: SparkSession, d: str) -> DataFrame:
     """Groups of couriers connected through shared orders."""
     return handover_groups(curated_status_frame(spark, d))
+
+
+SIMPLIFY_TOLERANCE_M = 10.0
+
+
+def track_simplification(spark: SparkSession, d: str) -> DataFrame:
+    """Each session's track reduced to the points needed to stay within ten metres."""
+    return tracks.simplify_tracks(tracked_pings(_gps(spark, d)), SESSION_GAP_SECONDS, SIMPLIFY_TOLERANCE_M)

@@ -1,14 +1,45 @@
-"""Reference SQL kept beside the reports it restates, for cross-checking in DuckDB."""
+"""Reference SQL kept beside the reports it restates, for cross-checking in DuckDB.
+
+Each ``<report>.sql`` file is a query over views named after the landed
+tables; it may use the shared definitions in ``curated_views.sql`` (the
+curated orders and status and the ping sets), which are prepended as CTEs.
+"""
 
 from importlib import resources
 
 CHECKED_REPORTS = [
+    "curated_orders",
+    "curated_status_events",
     "order_status_summary",
+    "daily_order_value",
+    "customer_order_summary",
+    "order_lifecycle",
+    "orders_without_events",
+    "top_items_by_value",
+    "handover_orders",
+    "courier_performance",
     "invalid_gps_report",
     "courier_latest_position",
     "orphan_status_events",
+    "courier_sessions",
+    "ping_gaps",
+    "courier_distance_per_day",
+    "asof_courier_status",
+    "delivery_locations",
+    "late_arrival_report",
 ]
 
 
-def reference_sql(name: str) -> str:
+def _text(name: str) -> str:
     return resources.files("parcelflow.plans").joinpath(f"{name}.sql").read_text()
+
+
+def reference_sql(name: str) -> str:
+    """The report's SQL with the shared definitions available as CTEs."""
+    body = _text(name)
+    shared = _text("curated_views")
+    lines = [ln for ln in body.splitlines() if not ln.lstrip().startswith("--")]
+    body = "\n".join(lines).strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {shared},\n{body[5:]}"
+    return f"WITH {shared}\n{body}"

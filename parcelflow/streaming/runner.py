@@ -22,7 +22,8 @@ from parcelflow.schemas import MESSAGE
 from parcelflow.sources.streams import read_event_stream
 
 CONTROL_SCHEMA = "flush_time timestamp"
-FLUSH_TIME = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
+# Far beyond any event, yet inside the range pandas timestamps can hold.
+FLUSH_TIME = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def message_stream(spark: SparkSession, tables_dir: str, table: str, max_files: int | None = None) -> DataFrame:

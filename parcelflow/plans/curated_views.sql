@@ -64,3 +64,19 @@ located_pings AS (
 tracked_pings AS (
     SELECT * FROM located_pings WHERE courier_id IS NOT NULL AND event_time IS NOT NULL
 )
+,
+inventory_files AS (
+    SELECT DISTINCT source_file,
+           try_strptime(nullif(regexp_extract(source_file, '(\d{8}_\d{6})', 1), ''), '%Y%m%d_%H%M%S') AS stamp
+    FROM raw_inventory
+),
+newest_inventory_file AS (
+    SELECT source_file FROM inventory_files ORDER BY stamp DESC NULLS LAST, source_file LIMIT 1
+),
+curated_inventory AS (
+    SELECT item_id, name, category, warehouse,
+           CAST(coalesce(stock_level, 0) AS INTEGER) AS stock_level,
+           coalesce(stock_level, 0) = 0 AS stock_alert_flag
+    FROM raw_inventory
+    WHERE source_file = (SELECT source_file FROM newest_inventory_file)
+)

@@ -27,8 +27,12 @@ CHECKED_REPORTS = [
     "asof_courier_status",
     "delivery_locations",
     "late_arrival_report",
+    "warehouse_stock_summary",
 ]
 
+# Query names whose reference SQL file is named for what it computes.
+QUERY_FOR_REPORT = {"curated_orders": "curate_orders", "curated_status_events": "curate_status_events"}
+
 
 def _text(name: str) -> str:
     return resources.files("parcelflow.plans").joinpath(f"{name}.sql").read_text()

@@ -33,27 +33,39 @@ def _key_stats(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return lc.join(rc, key, "full").na.fill(0, ["_l", "_r"])
 
 
-def hot_key_plan(
+# A right side with at most this many rows (counted exactly before the join)
+# is broadcast; it bounds what every executor holds.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_plan(
     left: DataFrame,
     right: DataFrame,
     key: str,
     rows_per_task: int = ROWS_PER_TASK,
     pairs_per_task: int = PAIRS_PER_TASK,
     max_hot_keys: int = MAX_HOT_KEYS,
-) -> list[tuple]:
-    """Keys too large for one task, with grid sizes (key, left_splits, right_splits, right_rows).
+) -> tuple[list[tuple], dict]:
+    """Hot keys with grid sizes, and totals (left rows, right rows, output pairs).
 
-    The per-key counts are aggregated with map-side combining; only the keys
-    over budget (at most ``max_hot_keys``, the largest first) reach the driver.
+    Per-key counts are aggregated with map-side combining; only the keys over
+    budget (at most ``max_hot_keys``, the largest first) and three totals
+    reach the driver.
     """
     pairs = F.col("_l") * F.greatest(F.col("_r"), F.lit(1))
-    hot = (
-        _key_stats(left, right, key)
-        .where((F.col("_l") > rows_per_task) | (F.col("_r") > rows_per_task) | (pairs > pairs_per_task))
-        .orderBy(pairs.desc())
-        .limit(max_hot_keys)
-        .collect()
-    )
+    stats = _key_stats(left, right, key).withColumn("_pairs", pairs).cache()
+    try:
+        totals = stats.agg(
+            F.sum("_l").alias("left"), F.sum("_r").alias("right"), F.sum("_pairs").alias("pairs")
+        ).collect()[0]
+        hot = (
+            stats.where((F.col("_l") > rows_per_task) | (F.col("_r") > rows_per_task) | (F.col("_pairs") > pairs_per_task))
+            .orderBy(F.col("_pairs").desc())
+            .limit(max_hot_keys)
+            .collect()
+        )
+    finally:
+        stats.unpersist()
     plan = []
     for row in hot:
         lrows, rrows = int(row["_l"]), int(row["_r"])
@@ -68,7 +80,13 @@ def hot_key_plan(
             else:
                 a *= 2
         plan.append((row[key], min(a, max(lrows, 1)), min(b, max(rrows, 1)), rrows))
-    return plan
+    sizes = {k: int(totals[k] or 0) for k in ("left", "right", "pairs")}
+    return plan, sizes
+
+
+def hot_key_plan(left: DataFrame, right: DataFrame, key: str, **budgets) -> list[tuple]:
+    """Keys too large for one task: (key, left_splits, right_splits, right_rows)."""
+    return join_plan(left, right, key, **budgets)[0]
 
 
 def skew_aware_left_join(
@@ -78,23 +96,36 @@ def skew_aware_left_join(
     rows_per_task: int = ROWS_PER_TASK,
     pairs_per_task: int = PAIRS_PER_TASK,
     max_hot_keys: int = MAX_HOT_KEYS,
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """``left.join(right, key, "left")`` that stays balanced when one key dominates.
 
-    Ordinary keys take the normal join. A hot key is spread over an a x b grid:
-    each left row goes to one row of the grid (chosen by a hash of its content,
-    so a retried task makes the same choice) and is copied across its columns;
-    each right row goes to one column and is copied down it. Every pair meets
-    in exactly one cell. Hot keys without right rows pass through once with
-    NULLs, as a left join requires. The hot-key table is bounded by
-    ``max_hot_keys`` rows, which is what makes broadcasting it safe.
+    The join first counts rows per key on both sides. When the right side is
+    small (an exact row count under ``broadcast_max_rows``) it is broadcast
+    and the left side is spread round-robin over enough partitions for the
+    expected number of output pairs, so no task produces more than about
+    ``pairs_per_task`` rows and left-side expressions are computed once per
+    left row, not once per pair.
+
+    Otherwise ordinary keys take the shuffle join and each hot key is spread
+    over an a x b grid: each left row goes to one row of the grid (chosen by a
+    hash of its content, so a retried task makes the same choice) and is
+    copied across its columns; each right row goes to one column and is
+    copied down it. Every pair meets in exactly one cell. Hot keys without
+    right rows pass through once with NULLs, as a left join requires. The
+    hot-key table is bounded by ``max_hot_keys`` rows, which is what makes
+    broadcasting it safe.
     """
     right_cols = [c for c in right.columns if c != key]
-    plan = hot_key_plan(left, right, key, rows_per_task, pairs_per_task, max_hot_keys)
+    plan, sizes = join_plan(left, right, key, rows_per_task, pairs_per_task, max_hot_keys)
+    spark = left.sparkSession
+    if sizes["right"] <= broadcast_max_rows:
+        parallelism = spark.sparkContext.defaultParallelism
+        parts = max(parallelism, math.ceil(sizes["pairs"] / pairs_per_task))
+        return left.repartition(parts).join(F.broadcast(right), key, "left")
     if not plan:
         return left.join(right, key, "left")
 
-    spark = left.sparkSession
     key_type = left.schema[key].dataType.simpleString()
     hot = spark.createDataFrame(
         [(k, a, b, r > 0) for k, a, b, r in plan],

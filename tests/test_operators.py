@@ -27,11 +27,13 @@ def test_skew_aware_left_join_matches_plain_join(spark):
     l = spark.createDataFrame(left, "k string, a int")
     r = spark.createDataFrame(right, "k string, b string")
     expected = _rows(l.join(r, "k", "left"))
-    got = skew_aware_left_join(l, r, "k", rows_per_task=40, pairs_per_task=200)
+    got = skew_aware_left_join(l, r, "k", rows_per_task=40, pairs_per_task=200, broadcast_max_rows=0)
     assert _rows(got.select("k", "a", "b")) == expected
+    broadcast = skew_aware_left_join(l, r, "k", pairs_per_task=200)
+    assert _rows(broadcast.select("k", "a", "b")) == expected
     hot_only_left = [("big", i) for i in range(100)]
     l2 = spark.createDataFrame(hot_only_left, "k string, a int")
-    got2 = skew_aware_left_join(l2, r, "k", rows_per_task=10, pairs_per_task=10)
+    got2 = skew_aware_left_join(l2, r, "k", rows_per_task=10, pairs_per_task=10, broadcast_max_rows=0)
     assert _rows(got2.select("k", "a", "b")) == _rows(l2.join(r, "k", "left"))
 
 

@@ -28,6 +28,11 @@ CHECKED_REPORTS = [
     "delivery_locations",
     "late_arrival_report",
     "warehouse_stock_summary",
+    "merge_order_snapshots",
+    "order_snapshot_changes",
+    "merge_inventory_snapshots",
+    "inventory_stock_history",
+    "incremental_status_merge",
 ]
 
 # Query names whose reference SQL file is named for what it computes.

@@ -105,7 +105,7 @@ def _merge_job(spark, layout, name, raw, to_reps, merge_state):
     state = read_current(spark, layout.state(name))
     if pending.limit(1).count() > 0:
         new_rows = raw.join(pending.select("source_file"), "source_file", "left_semi")
-        state = merge_state(state, to_reps(new_rows)).cache()
+        state = merge_state(state, to_reps(new_rows))
         write_next(state, layout.state(name), _version(spark, layout.state(name)))
         all_files = pending.select("source_file", "stamp")
         if merged is not None:

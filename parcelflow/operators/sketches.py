@@ -52,17 +52,18 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, capacity: int = 200
     # the share, so keys under 0.9 x min_share are never reported.
     capacity = max(capacity, int(10 / min_share) + 1)
     key_type = df.schema[key].dataType.simpleString()
+    # One pass over the rows; the summaries (at most ``capacity`` rows per
+    # partition) are checkpointed so the total and the per-key sums reuse them.
     summaries = df.select(key).mapInPandas(
         _misra_gries(key, capacity), f"{key} {key_type}, _count long, _rows long"
-    )
-    totals = summaries.groupBy(key).agg(F.sum("_count").alias("est"), F.sum("_rows").alias("_rows"))
-    everything = Window.partitionBy()
-    with_n = totals.withColumn("_n", F.sum("_rows").over(everything)).where(F.col(key).isNotNull())
+    ).checkpoint()
+    n = summaries.agg(F.sum("_rows")).collect()[0][0] or 0
+    totals = summaries.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_count").alias("est"))
     slack = 1.0 / (capacity + 1)
-    return with_n.where(F.col("est") >= (F.lit(min_share - slack) * F.col("_n"))).select(
+    return totals.where(F.col("est") >= F.lit((min_share - slack) * n)).select(
         key,
         F.col("est").cast("double").alias("est_count"),
-        (F.col("est") / F.col("_n")).alias("est_share"),
+        (F.col("est") / F.lit(float(max(n, 1)))).alias("est_share"),
     )
 
 

@@ -15,9 +15,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     Labels are checkpointed each round so lineage stays short; the loop ends
     when a round changes nothing.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct()
+    # Edges and nodes are materialised once, so rounds do not recompute them.
+    both = (
+        edges.select("src", "dst")
+        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .where(F.col("src") != F.col("dst"))
+        .distinct()
+        .checkpoint()
+    )
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         neighbour = (

@@ -104,9 +104,15 @@ def _scan_stops(radius_km: float, min_seconds: int):
         courier = seg["courier_id"].iloc[0]
         i, n = 0, len(seg)
         while i < n:
-            j = i + 1
-            while j < n and _haversine_np(lat[i], lon[i], lat[j], lon[j]) <= radius_km:
-                j += 1
+            # Look ahead in growing blocks for the first ping beyond the radius.
+            j, step = i + 1, 32
+            while j < n:
+                stop = min(n, j + step)
+                far = np.nonzero(_haversine_np(lat[i], lon[i], lat[j:stop], lon[j:stop]) > radius_km)[0]
+                if far.size:
+                    j += int(far[0])
+                    break
+                j, step = stop, step * 2
             if (t[j - 1] - t[i]) / np.timedelta64(1, "s") >= min_seconds:
                 out.append((courier, t[i], t[j - 1], lat[i], lon[i], j - i))
             i = j

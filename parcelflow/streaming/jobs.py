@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from parcelflow import schemas
 from parcelflow.functions.geo import valid_coordinates
 from parcelflow.functions.messages import (
-    decode_gps_body,
+    BODY,
+    BODY_TEXT,
     decode_gps_lenient,
-    decode_status_body,
-    rejection_reason,
+    gps_fields,
+    is_accepted,
+    reason_of,
+    status_fields,
+    with_body,
 )
 from parcelflow.functions.status import canonical_event_status
 from parcelflow.functions.times import parse_event_time, parse_iso_timestamp
@@ -28,6 +32,7 @@ from parcelflow.plans.curation import curated_orders_frame
 from parcelflow.session import fresh_folder
 from parcelflow.sinks.files import (
     CSV_WRITE_OPTIONS,
+    count_while_writing,
     read_manifest,
     record_manifest,
     utc_stamp,
@@ -53,18 +58,24 @@ STATUS_FLUSH_SECONDS = 30
 
 def decoded_gps(messages: DataFrame) -> DataFrame:
     """Accepted GPS messages as (message_id, publish_time, courier_id, lat, lon, ts)."""
-    body = decode_gps_body("payload")
-    return messages.withColumn("_b", body).where(F.col("_b").isNotNull()).select(
-        "message_id", "publish_time", "_b.courier_id", "_b.lat", "_b.lon", "_b.ts"
-    )
+    bodies = with_body(messages)
+    return bodies.where(is_accepted()).select(
+        "message_id", "publish_time", gps_fields(BODY).alias("_b")
+    ).select("message_id", "publish_time", "_b.courier_id", "_b.lat", "_b.lon", "_b.ts")
 
 
 def decoded_status(messages: DataFrame) -> DataFrame:
     """Accepted status messages as (message_id, publish_time, order_id, courier_id, status, ts)."""
-    body = decode_status_body("payload")
-    return messages.withColumn("_b", body).where(F.col("_b").isNotNull()).select(
-        "message_id", "publish_time", "_b.order_id", "_b.courier_id", "_b.status", "_b.ts"
-    )
+    bodies = with_body(messages)
+    return bodies.where(is_accepted()).select(
+        "message_id", "publish_time", status_fields(BODY).alias("_b")
+    ).select("message_id", "publish_time", "_b.order_id", "_b.courier_id", "_b.status", "_b.ts")
+
+
+def with_reason(messages: DataFrame) -> DataFrame:
+    """Messages with their parsed body and ``reason`` (NULL when accepted)."""
+    bodies = with_body(messages)
+    return bodies.withColumn("reason", reason_of(F.col(BODY_TEXT), F.col(BODY)))
 
 
 # --- ingest: stamped CSV micro-batches plus quarantine ------------------------------
@@ -84,7 +95,7 @@ class BatchLander:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.withColumn("reason", rejection_reason("payload")).persist()
+        batch = with_reason(batch).persist()
         try:
             rejected = batch.where(F.col("reason").isNotNull()).select(
                 "message_id", "publish_time", "payload", "reason"
@@ -101,8 +112,9 @@ class BatchLander:
             else:
                 stamp = utc_stamp()
                 path = f"{self.folder}/{self.prefix}_{stamp}"
-            accepted.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-            record_manifest(spark, self.folder, stamp, batch_id, path, accepted.count())
+            counted, obs = count_while_writing(accepted, f"landed_{self.prefix}_{batch_id}_{stamp}")
+            counted.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+            record_manifest(spark, self.folder, stamp, batch_id, path, int(obs.get.get("rows", 0) or 0))
         finally:
             batch.unpersist()
 
@@ -210,7 +222,7 @@ class StatusCurator:
         self.table, self.quarantine, self.order_ids = table, quarantine, order_ids
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("reason", rejection_reason("payload")).persist()
+        batch = with_reason(batch).persist()
         try:
             rejected = batch.where(F.col("reason").isNotNull())
             if not rejected.isEmpty():

@@ -114,3 +114,73 @@ def test_connected_components(spark):
         groups[find(x)].add(x)
     for members in groups.values():
         assert {got[m] for m in members} == {min(members)}
+
+
+def _km(a, b):
+    import math
+
+    p1, p2 = math.radians(a[0]), math.radians(b[0])
+    dp, dl = math.radians(b[0] - a[0]), math.radians(b[1] - a[1])
+    h = math.sin(dp / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+    return 2 * 6371.0 * math.asin(math.sqrt(min(1.0, h)))
+
+
+def _track(spark):
+    # A made-up courier track: a long stay, a drive, a short stay, a drift, a second stay.
+    base = dt.datetime(2026, 3, 2, 8, 0, 0)
+    pts, t = [], 0
+    for i in range(40):
+        pts.append((t, 47.5 + (i % 3) * 0.00005, 19.05))
+        t += 15
+    for i in range(30):
+        pts.append((t, 47.5 + 0.001 * (i + 1), 19.05 + 0.0007 * (i + 1)))
+        t += 20
+    for i in range(6):
+        pts.append((t, 47.531, 19.071))
+        t += 30
+    for i in range(50):
+        pts.append((t, 47.531 + 0.00009 * i, 19.071))
+        t += 10
+    rows = [("A", base + dt.timedelta(seconds=s), la, lo) for s, la, lo in pts]
+    rows += [("B", base + dt.timedelta(seconds=60 * i), 47.4, 19.0) for i in range(8)]
+    return rows
+
+
+def test_stops_match_sequential_scan(spark):
+    from parcelflow.operators import tracks
+
+    rows = _track(spark)
+    df = spark.createDataFrame(rows, "courier_id string, event_time timestamp, lat double, lon double")
+    got = sorted(tuple(r) for r in tracks.stops(df, buckets=3).collect())
+    want = []
+    for courier in ("A", "B"):
+        pts = sorted((t, la, lo) for c, t, la, lo in rows if c == courier)
+        i = 0
+        while i < len(pts):
+            j = i + 1
+            while j < len(pts) and _km(pts[i][1:], pts[j][1:]) <= 0.05:
+                j += 1
+            if (pts[j - 1][0] - pts[i][0]).total_seconds() >= 300:
+                want.append((courier, pts[i][0], pts[j - 1][0], pts[i][1], pts[i][2], j - i))
+            i = j
+    assert got == sorted(want)
+
+
+def test_simplified_track_stays_within_tolerance(spark):
+    import numpy as np
+
+    from parcelflow.operators import tracks
+
+    rows = _track(spark)
+    df = spark.createDataFrame(rows, "courier_id string, event_time timestamp, lat double, lon double")
+    kept = tracks.simplify_tracks(df, 1800, tolerance_m=10.0, chunk_seconds=600, buckets=4).collect()
+    for courier in ("A", "B"):
+        path = sorted((r["event_time"], r["lat"], r["lon"]) for r in kept if r["courier_id"] == courier)
+        pts = sorted((t, la, lo) for c, t, la, lo in rows if c == courier)
+        assert path[0] == pts[0] and path[-1] == pts[-1]
+        assert len(path) < len(pts)
+        for t, la, lo in pts:
+            seg = max(k for k in range(len(path)) if path[k][0] <= t)
+            a, b = path[seg], path[min(seg + 1, len(path) - 1)]
+            d = tracks._cross_track_km(np.array([la]), np.array([lo]), a[1], a[2], b[1], b[2])[0]
+            assert d <= 0.0100001

@@ -21,9 +21,9 @@ from parcelflow.functions.messages import (
     decode_gps_lenient,
     gps_fields,
     is_accepted,
-    reason_of,
     status_fields,
     with_body,
+    with_reason,
 )
 from parcelflow.functions.status import canonical_event_status
 from parcelflow.functions.times import parse_event_time, parse_iso_timestamp
@@ -56,26 +56,29 @@ STATUS_FLUSH_SECONDS = 30
 # --- decoding -----------------------------------------------------------------------
 
 
+def _decoded(messages: DataFrame, fields) -> DataFrame:
+    # The fields come out of a generator (one element for an accepted body,
+    # none otherwise). Filters on them cannot be pushed below a generator, so
+    # each body is parsed once, in the projection that feeds it.
+    bodies = with_body(messages).select("message_id", "publish_time", BODY_TEXT, BODY)
+    one = F.array(fields(BODY))
+    none = F.array_remove(one, one[0])
+    return bodies.select(
+        "message_id", "publish_time", F.inline(F.when(is_accepted(), one).otherwise(none))
+    )
+
+
 def decoded_gps(messages: DataFrame) -> DataFrame:
     """Accepted GPS messages as (message_id, publish_time, courier_id, lat, lon, ts)."""
-    bodies = with_body(messages)
-    return bodies.where(is_accepted()).select(
-        "message_id", "publish_time", gps_fields(BODY).alias("_b")
-    ).select("message_id", "publish_time", "_b.courier_id", "_b.lat", "_b.lon", "_b.ts")
+    return _decoded(messages, gps_fields)
 
 
 def decoded_status(messages: DataFrame) -> DataFrame:
     """Accepted status messages as (message_id, publish_time, order_id, courier_id, status, ts)."""
-    bodies = with_body(messages)
-    return bodies.where(is_accepted()).select(
-        "message_id", "publish_time", status_fields(BODY).alias("_b")
-    ).select("message_id", "publish_time", "_b.order_id", "_b.courier_id", "_b.status", "_b.ts")
+    return _decoded(messages, status_fields)
+
 
 
-def with_reason(messages: DataFrame) -> DataFrame:
-    """Messages with their parsed body and ``reason`` (NULL when accepted)."""
-    bodies = with_body(messages)
-    return bodies.withColumn("reason", reason_of(F.col(BODY_TEXT), F.col(BODY)))
 
 
 # --- ingest: stamped CSV micro-batches plus quarantine ------------------------------

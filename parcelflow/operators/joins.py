@@ -97,6 +97,7 @@ def skew_aware_left_join(
     pairs_per_task: int = PAIRS_PER_TASK,
     max_hot_keys: int = MAX_HOT_KEYS,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    left_order: Sequence[str] = (),
 ) -> DataFrame:
     """``left.join(right, key, "left")`` that stays balanced when one key dominates.
 
@@ -105,7 +106,9 @@ def skew_aware_left_join(
     and the left side is spread round-robin over enough partitions for the
     expected number of output pairs, so no task produces more than about
     ``pairs_per_task`` rows and left-side expressions are computed once per
-    left row, not once per pair.
+    left row, not once per pair. With ``left_order`` the left side is
+    range-partitioned and sorted on those columns instead; a broadcast join
+    keeps that order, so a later sort on the same columns needs no exchange.
 
     Otherwise ordinary keys take the shuffle join and each hot key is spread
     over an a x b grid: each left row goes to one row of the grid (chosen by a
@@ -122,7 +125,11 @@ def skew_aware_left_join(
     if sizes["right"] <= broadcast_max_rows:
         parallelism = spark.sparkContext.defaultParallelism
         parts = max(parallelism, math.ceil(sizes["pairs"] / pairs_per_task))
-        return left.repartition(parts).join(F.broadcast(right), key, "left")
+        if left_order:
+            spread = left.repartitionByRange(parts, *left_order).sortWithinPartitions(*left_order)
+        else:
+            spread = left.repartition(parts)
+        return spread.join(F.broadcast(right), key, "left")
     if not plan:
         return left.join(right, key, "left")
 

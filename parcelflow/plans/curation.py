@@ -116,7 +116,8 @@ def curate_gps_events(raw: DataFrame, status: DataFrame, sort: bool = True, **sk
     """
     pings = valid_pings(raw)
     right = status.select("courier_id", "order_id", "status", "ts")
-    joined = skew_aware_left_join(pings, right, "courier_id", **skew).select(
+    order = ["courier_id", "event_time"] if sort else []
+    joined = skew_aware_left_join(pings, right, "courier_id", left_order=order, **skew).select(
         *schemas.column_names(schemas.CURATED_GPS)
     )
     return joined.orderBy("courier_id", "event_time") if sort else joined

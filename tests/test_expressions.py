@@ -114,6 +114,9 @@ def test_curate_status_and_gps(spark):
     out = curate_gps_events(gps, spark.createDataFrame(status)).collect()
     assert len(out) == 6
     assert out[0]["courier_id"] is None
+    keys = [(r["courier_id"] is not None, r["courier_id"] or "", r["event_time"] is not None,
+             r["event_time"] or dt.datetime.min) for r in out]
+    assert keys == sorted(keys)
     assert sum(1 for r in out if r["courier_id"] == "C102" and r["status"] is None) == 1
 
 

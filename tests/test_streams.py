@@ -116,3 +116,48 @@ def test_status_counts_equal_batch(spark, tables):
     )
     want = ev.groupBy(F.date_trunc("hour", "t").alias("h"), "status").count()
     assert _bag(got, ["hour_start", "status", "events"]) == _bag(want, ["h", "status", "count"])
+
+
+def test_gps_files_equal_batch(spark, tables):
+    got = jobs.stream_gps_to_files(spark, tables)
+    want = jobs.gps_rows(_static(spark, tables, landed.GPS_MESSAGES))
+    cols = ["courier_id", "lat", "lon", "ts", "event_time"]
+
+    def norm(bag):
+        return Counter({tuple("nan" if isinstance(v, float) and v != v else v for v in k): c for k, c in bag.items()})
+
+    assert norm(_bag(got, cols)) == norm(_bag(want, cols))
+
+
+def test_curated_status_stream_equals_batch(spark, tables):
+    from parcelflow.functions.status import canonical_event_status
+    from parcelflow.plans.curation import curated_orders_frame
+
+    got = jobs.stream_curate_status(spark, tables)
+    events = jobs.decoded_status(_static(spark, tables, landed.STATUS_MESSAGES))
+    known = events.join(curated_orders_frame(spark, tables).select("order_id"), "order_id", "left_semi")
+    want = known.select(
+        "order_id", "courier_id", canonical_event_status("status").alias("status"), parse_event_time("ts").alias("ts")
+    )
+    cols = ["order_id", "courier_id", "status", "ts"]
+    assert _bag(got, cols) == _bag(want, cols)
+
+
+def test_stream_join_equals_batch(spark, data_root):
+    from parcelflow.functions.status import canonical_event_status
+
+    tables = os.path.join(data_root, "sf0.1")
+    got = jobs.stream_gps_status_join(spark, tables)
+    status = jobs.decoded_status(_static(spark, tables, landed.STATUS_MESSAGES)).dropDuplicates(["message_id"])
+    status = status.select(
+        "order_id", F.col("courier_id").alias("c"), canonical_event_status("status").alias("status"),
+        parse_event_time("ts").alias("status_ts"),
+    ).where(F.col("c").isNotNull() & F.col("status_ts").isNotNull())
+    pings = _timed_pings(spark, tables).where(valid_coordinates("lat", "lon"))
+    want = status.join(
+        pings, (F.col("c") == F.col("courier_id"))
+        & (F.abs(F.unix_seconds("event_time") - F.unix_seconds("status_ts")) <= 300)
+    ).select("order_id", "courier_id", "status", "status_ts", F.col("event_time").alias("ping_time"), "lat", "lon")
+    cols = ["order_id", "courier_id", "status", "status_ts", "ping_time", "lat", "lon"]
+    assert _bag(got, cols) == _bag(want, cols)
+    assert sum(_bag(got, cols).values()) > 0

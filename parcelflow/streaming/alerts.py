@@ -34,9 +34,9 @@ ALERT_SCHEMA = (
 ALERT_STATE = "last_seen_us long, orders string"
 
 
-def courier_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def courier_activity(gps_messages: DataFrame, status_messages: DataFrame) -> DataFrame:
     """Pings and status events of both subscriptions as (kind, courier_id, event_time, order_id, status)."""
-    pings = decoded_gps(message_stream(spark, tables_dir, landed.GPS_MESSAGES)).where(
+    pings = decoded_gps(gps_messages).where(
         valid_coordinates("lat", "lon")
     ).select(
         F.lit("ping").alias("kind"),
@@ -45,7 +45,7 @@ def courier_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("bigint").alias("order_id"),
         F.lit(None).cast("string").alias("status"),
     )
-    events = decoded_status(message_stream(spark, tables_dir, landed.STATUS_MESSAGES)).select(
+    events = decoded_status(status_messages).select(
         F.lit("status").alias("kind"),
         "courier_id",
         parse_event_time("ts").alias("event_time"),
@@ -108,9 +108,13 @@ def stream_stale_courier_alerts(spark: SparkSession, tables_dir: str) -> DataFra
     Layout.for_tables(spark, tables_dir)
     run = fresh_folder(spark, "streams", "stale_alerts")
     control = ensure_folder(spark, f"{run}/control")
-    activity = with_control(
-        courier_activity(spark, tables_dir), control_stream(spark, control), "event_time", fill={"kind": "flush"}
-    ).withWatermark("event_time", LATENESS)
+    messages = courier_activity(
+        message_stream(spark, tables_dir, landed.GPS_MESSAGES),
+        message_stream(spark, tables_dir, landed.STATUS_MESSAGES),
+    )
+    activity = with_control(messages, control_stream(spark, control), "event_time", fill={"kind": "flush"}).withWatermark(
+        "event_time", LATENESS
+    )
     alerts = activity.groupBy("courier_id").applyInPandasWithState(
         _watch_courier, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )

@@ -33,10 +33,27 @@ CHECKED_REPORTS = [
     "merge_inventory_snapshots",
     "inventory_stock_history",
     "incremental_status_merge",
+    "curated_inventory",
+    "latest_snapshot_file",
+    "unparsed_time_report",
+    "order_funnel",
+    "status_sequence_violations",
+    "open_orders_without_tracking",
+    "courier_daily_activity",
+    "pings_per_cell_hour",
+    "courier_minute_positions",
+    "cancellation_rate_by_day",
+    "item_demand_vs_stock",
+    "top_couriers_by_deliveries",
+    "landed_file_summary",
 ]
 
 # Query names whose reference SQL file is named for what it computes.
-QUERY_FOR_REPORT = {"curated_orders": "curate_orders", "curated_status_events": "curate_status_events"}
+QUERY_FOR_REPORT = {
+    "curated_orders": "curate_orders",
+    "curated_status_events": "curate_status_events",
+    "curated_inventory": "curate_inventory",
+}
 
 
 def _text(name: str) -> str:

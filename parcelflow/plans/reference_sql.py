@@ -46,6 +46,10 @@ CHECKED_REPORTS = [
     "item_demand_vs_stock",
     "top_couriers_by_deliveries",
     "landed_file_summary",
+    "delivery_time_by_hour",
+    "speed_outlier_hops",
+    "duplicate_message_report",
+    "delivery_grid_heatmap",
 ]
 
 # Query names whose reference SQL file is named for what it computes.

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from parcelflow.session import job_folder, prepare_session
 
 
+STATE_FORMAT = 1
+
+
 @dataclass(frozen=True)
 class Layout:
     """Landed input tables plus separate roots for curated, checkpoint and quarantine data.
@@ -35,7 +38,9 @@ class Layout:
         return f"{self.root}/landing/{name}"
 
     def state(self, name: str) -> str:
-        return f"{self.root}/state/{name}"
+        # Stored merge state carries its format version, so a change of layout
+        # starts a new state instead of reading an incompatible one.
+        return f"{self.root}/state/v{STATE_FORMAT}/{name}"
 
     @classmethod
     def for_tables(cls, spark: SparkSession, tables_dir: str, **kwargs) -> Layout:

@@ -1,4 +1,4 @@
--- Shared definitions for the reference SQL of the reports: the curated
+-- Shared definitions for the cross-check SQL of the reports: the curated
 -- orders of the newest stamped snapshot, the curated status events, and the
 -- ping sets used by the courier reports. Views are named after landed tables.
 order_files AS (

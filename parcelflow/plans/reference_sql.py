@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the reports it restates, for cross-checking in DuckDB.
+"""SQL kept beside the reports it restates, for cross-checking in DuckDB.
 
 Each ``<report>.sql`` file is a query over views named after the landed
 tables; it may use the shared definitions in ``curated_views.sql`` (the

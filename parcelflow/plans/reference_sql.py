@@ -50,6 +50,7 @@ CHECKED_REPORTS = [
     "speed_outlier_hops",
     "duplicate_message_report",
     "delivery_grid_heatmap",
+    "category_sales",
 ]
 
 # Query names whose reference SQL file is named for what it computes.

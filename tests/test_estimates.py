@@ -129,3 +129,24 @@ def test_stratified_sample_quota_on_real_pings(spark, tables):
         assert abs(k[courier] - 0.01 * total) <= 3 * (0.01 * total) ** 0.5 + 1
     population = Counter(map(tuple, pings.collect()))
     assert not (Counter(map(tuple, sample.collect())) - population)
+
+
+def test_distinct_customer_estimates(spark, tables):
+    from parcelflow.plans.curation import curated_orders_frame
+
+    est = {r["order_date"]: r for r in orders.approx_distinct_customers_daily(spark, tables).collect()}
+    cur = curated_orders_frame(spark, tables).where(F.col("order_ts").isNotNull() & F.col("customer_id").isNotNull())
+    exact = {
+        r["d"]: (r["n"], r["c"])
+        for r in cur.groupBy(F.to_date("order_ts").alias("d"))
+        .agg(F.countDistinct("customer_id").alias("n"), F.count(F.lit(1)).alias("c"))
+        .collect()
+    }
+    assert set(est) == set(exact)
+    close = 0
+    for d, (n, c) in exact.items():
+        e = est[d]["est_customers"]
+        assert est[d]["orders"] == c
+        assert abs(e - n) <= 0.06 * n and (n != 1 or e == 1)
+        close += abs(e - n) <= 0.02 * n
+    assert close >= 0.95 * len(exact)

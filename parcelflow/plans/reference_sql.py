@@ -51,6 +51,7 @@ CHECKED_REPORTS = [
     "duplicate_message_report",
     "delivery_grid_heatmap",
     "category_sales",
+    "courier_handover_groups",
 ]
 
 # Query names whose reference SQL file is named for what it computes.

@@ -150,3 +150,61 @@ def test_distinct_customer_estimates(spark, tables):
         assert abs(e - n) <= 0.06 * n and (n != 1 or e == 1)
         close += abs(e - n) <= 0.02 * n
     assert close >= 0.95 * len(exact)
+
+
+def test_stops_match_python_scan_on_real_pings(spark, tables):
+    import math
+
+    got = Counter(map(tuple, couriers.courier_stops(spark, tables).collect()))
+    pings = couriers.tracked_pings(landed.read_landed(spark, tables, landed.GPS))
+    per_courier = defaultdict(set)
+    for r in pings.select("courier_id", "event_time", "lat", "lon").collect():
+        per_courier[r[0]].add((r[1], r[2], r[3]))
+
+    def km(a, b):
+        p1, p2 = math.radians(a[1]), math.radians(b[1])
+        dp, dl = math.radians(b[1] - a[1]), math.radians(b[2] - a[2])
+        h = math.sin(dp / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * 6371.0 * math.asin(math.sqrt(min(1.0, h)))
+
+    want = Counter()
+    for courier, points in per_courier.items():
+        pts = sorted(points)
+        i = 0
+        while i < len(pts):
+            j = i + 1
+            while j < len(pts) and km(pts[i], pts[j]) <= 0.05:
+                j += 1
+            if (pts[j - 1][0] - pts[i][0]).total_seconds() >= 300:
+                want[(courier, pts[i][0], pts[j - 1][0], pts[i][1], pts[i][2], j - i)] += 1
+            i = j
+    assert got == want
+
+
+def test_late_audit_matches_arrival_order_scan(spark, tables):
+    from parcelflow.streaming import alerts as stream_alerts
+
+    got = {(r["source"], r["hour_start"]): (r["messages"], r["late_messages"])
+           for r in stream_alerts.stream_late_event_audit(spark, tables).collect()}
+    from parcelflow.functions.times import parse_event_time
+    from parcelflow.streaming.jobs import decoded_status
+
+    rows = []
+    for source, name, decode in (("gps", landed.GPS_MESSAGES, decoded_gps), ("status", landed.STATUS_MESSAGES, decoded_status)):
+        msgs = decode(landed.read_landed(spark, tables, name)).select(
+            "message_id", "publish_time", parse_event_time("ts").alias("t")
+        ).where(F.col("t").isNotNull())
+        rows += [(source, r["publish_time"], r["message_id"], r["t"]) for r in msgs.collect()]
+    import datetime as dt
+
+    want = defaultdict(lambda: [0, 0])
+    for source in ("gps", "status"):
+        seen = None
+        for _, _, _, t in sorted(r for r in rows if r[0] == source):
+            hour = t.replace(minute=0, second=0, microsecond=0)
+            cell = want[(source, hour)]
+            cell[0] += 1
+            if seen is not None and t < seen - dt.timedelta(minutes=10):
+                cell[1] += 1
+            seen = t if seen is None else max(seen, t)
+    assert got == {k: tuple(v) for k, v in want.items()}

@@ -219,11 +219,14 @@ def handover_groups(events: DataFrame) -> DataFrame:
     withc = events.where(F.col("courier_id").isNotNull()).select("order_id", "courier_id").distinct()
     hub = withc.groupBy("order_id").agg(F.min("courier_id").alias("_hub"))
     edges = withc.join(hub, "order_id").select(F.col("courier_id").alias("src"), F.col("_hub").alias("dst"))
-    nodes = withc.select(F.col("courier_id").alias("node"))
-    labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("courier_id"), F.col("label").alias("group_id"), "group_size"
+    linked = connected_components(edges)
+    # Couriers who never share an order are groups of their own.
+    labels = withc.select(F.col("courier_id").alias("node")).distinct().join(linked, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("courier_id"), F.col("component").alias("group_id"), "group_size"
     )
 
 

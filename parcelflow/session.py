@@ -1,19 +1,18 @@
 """Session settings and the shared working folder.
 
 Jobs need two things from the session: UTC as the session time zone (all
-times in the data are UTC and zone-less values are read as UTC), and a shared
-folder for curated tables, checkpoints and quarantine output. On a cluster the
-folder is the one named by ``spark.checkpoint.dir``; a fresh local folder is
-created only when the session has none, as in tests and local runs.
+times in the data are UTC and zone-less values are read as UTC), and a folder
+that the driver and all executors share, for curated tables, stream
+checkpoints and tables between two steps of a job. It is the one named by
+``spark.checkpoint.dir``; only a local run may do without.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,13 +32,15 @@ def shared_root(spark: SparkSession) -> str:
     """Folder for job output that every executor can reach.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    neither is set, a new local folder is made and registered as the session's
-    checkpoint folder; that only happens in local runs.
+    neither is set, a local run gets a new local folder, registered as the
+    session's checkpoint folder; a cluster gets an error, because its
+    executors could not see such a folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="parcelflow-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -52,10 +53,15 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
 
 
 def fresh_folder(spark: SparkSession, *parts: str) -> str:
-    """A new, unused path below the shared root for one run of a job."""
-    base = job_folder(spark, *parts)
-    if base.startswith("file:") or "://" not in base:
-        local = base[len("file:") :] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix="run-", dir=local)
-    return f"{base}/run-{uuid.uuid4().hex}"
+    """A new path below the shared root for one run of a job; Spark makes the folder when it writes there."""
+    return f"{job_folder(spark, *parts)}/run-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The frame written once to a new table in the shared folder, and read from there.
+
+    Later steps neither repeat the work nor depend on the executors that did it.
+    """
+    path = fresh_folder(df.sparkSession, "steps", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

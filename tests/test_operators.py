@@ -95,10 +95,12 @@ def test_heavy_hitters_bounds(spark):
 
 def test_connected_components(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "f"), ("c", "g")]
-    nodes = {x for e in edges for x in e} | {"h"}
+    edges += [(f"n{k:03}", f"n{k + 1:03}") for k in range(100)]
+    nodes = {x for e in edges for x in e if e[0] != e[1]}
     e = spark.createDataFrame(edges, "src string, dst string")
-    v = spark.createDataFrame([(x,) for x in nodes], "node string")
-    got = {r["node"]: r["label"] for r in connected_components(v, e).collect()}
+    rows = connected_components(e).collect()
+    got = {r["node"]: r["component"] for r in rows}
+    assert len(got) == len(rows)
     parent = {x: x for x in nodes}
 
     def find(x):

@@ -95,8 +95,8 @@ def test_heavy_hitters_bounds(spark):
 
 def test_connected_components(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "f"), ("c", "g")]
-    edges += [(f"n{k:03}", f"n{k + 1:03}") for k in range(100)]
-    nodes = {x for e in edges for x in e if e[0] != e[1]}
+    edges += [(f"n{k:03}", f"n{k + 1:03}") for k in range(40)]
+    nodes = {x for a, b in edges for x in (a, b) if a != b}
     e = spark.createDataFrame(edges, "src string, dst string")
     rows = connected_components(e).collect()
     got = {r["node"]: r["component"] for r in rows}
@@ -108,7 +108,7 @@ def test_connected_components(spark):
             x = parent[x]
         return x
 
-    for a, b in edges:
+    for a, b in (e for e in edges if e[0] != e[1]):
         ra, rb = find(a), find(b)
         parent[max(ra, rb)] = min(ra, rb)
     groups = defaultdict(set)

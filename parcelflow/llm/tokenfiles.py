@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.llm import textarrays as ta
@@ -155,13 +155,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield from _documents(shard, keys, occurrence_keys(keys))
 
     shards = spark.read.parquet(path)
-    totals = shards.groupBy("part").agg(F.sum("ids").alias("ids"))
-    earlier = totals.select(F.col("part").alias("earlier"), F.col("ids").alias("earlier_ids"))
-    starts = (
-        totals.join(F.broadcast(earlier), F.col("earlier") < F.col("part"), "left")
-        .groupBy("part")
-        .agg(F.coalesce(F.sum("earlier_ids"), F.lit(0)).alias("part_start"))
-    )
+    totals = shards.groupBy("part").agg(F.sum("ids").alias("_ids"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("part", F.coalesce(F.sum("_ids").over(earlier), F.lit(0)).alias("part_start"))
     return shards.join(F.broadcast(starts), "part").mapInArrow(scan, DOCUMENT_IDS)
 
 

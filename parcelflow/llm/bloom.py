@@ -86,3 +86,14 @@ _BLOCKS = "block int, once binary, twice binary"
 def _blocks(block: int, once: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
     arrays = [pa.array([block], pa.int32()), pa.array([once.tobytes()]), pa.array([twice.tobytes()])]
     return pa.RecordBatch.from_arrays(arrays, ["block", "once", "twice"])
+
+
+def filtered(rows: DataFrame, column: str, filled: np.ndarray) -> DataFrame:
+    """Rows whose value (long) the filter may contain: all that were added, and few others."""
+    shared = rows.sparkSession.sparkContext.broadcast(filled)
+
+    @F.arrow_udf("boolean")
+    def near(values: pa.Array) -> pa.Array:
+        return pa.array(might_contain(shared.value, values.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    return rows.where(near(column))

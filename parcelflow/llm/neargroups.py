@@ -7,62 +7,86 @@ bucket and their shingle sets' Jaccard similarity reaches the threshold; a
 group is what links connect, together with exact copies.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelflow.llm.bloom import filtered, seen_filters
 from parcelflow.operators.graph import connected_components
 from parcelflow.session import stored
 
 
+# Eight megabytes to tell texts with a partner from the others; a full filter only lets more texts pass.
+FILTER_BITS = 1 << 26
+
+
 def near_groups(sketches: DataFrame, threshold: float) -> DataFrame:
     """(row, group) of every sketch; a group is named by its least row.
 
-    Copies of a text count once. A bucket's texts are first compared with two
-    of them, which joins most of a large group in time linear in its size.
-    Then every pair that shares a bucket but not yet a group is compared, so no
-    group that the links connect stays apart and no cap is needed.
+    Copies of a text count once, and texts alone in all their buckets are done.
+    Each bucket's texts are first compared with the one that meets the most
+    texts in all its buckets, usually the original of a large group, which
+    joins the group in time linear in its size. Then all pairs are compared
+    that share a bucket but not yet a group and that could be similar enough,
+    so no group that the links connect stays apart and no cap is needed.
     """
     texts = stored(
         sketches.groupBy("text_key").agg(F.min("row").alias("node"), F.min_by("bands", "row").alias("bands")), "texts"
     )
     members = texts.select("node", F.explode("bands").alias("bucket"))
-    leaders = (
-        members.groupBy("bucket")
-        .agg(F.min("node").alias("least"), F.max("node").alias("most"))
-        .where(F.col("least") < F.col("most"))
-        .select("bucket", F.explode(F.array("least", "most")).alias("leader"))
-    )
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stored(members.join(sizes, "bucket"), "shared")
+    partners, _ = seen_filters(shared.select(F.array("node").alias("nodes")), FILTER_BITS)
+    shingles = stored(filtered(sketches.select(F.col("row").alias("node"), "shingles"), "node", partners), "shingles")
+
+    meetings = shared.groupBy("node").agg(F.sum("size").alias("meetings"))
+    leaders = shared.join(meetings, "node").groupBy("bucket").agg(F.max(F.struct("meetings", "node"))["node"].alias("leader"))
     first = stored(
-        members.join(leaders, "bucket")
+        shared.join(leaders, "bucket")
         .where(F.col("node") != F.col("leader"))
         .select(F.least("node", "leader").alias("src"), F.greatest("node", "leader").alias("dst"))
         .distinct(),
         "pairs",
     )
-    links = stored(_verified(first, sketches, threshold), "links")
-    so_far = connected_components(links).withColumnRenamed("component", "group")
-
-    placed = members.join(so_far, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    open_members = stored(placed.join(mixed.where(F.col("low") < F.col("high")).select("bucket"), "bucket"), "open")
-    left = open_members.select("bucket", F.col("node").alias("src"), F.col("group").alias("_one"))
-    right = open_members.select("bucket", F.col("node").alias("dst"), F.col("group").alias("_other"))
-    apart = (F.col("src") < F.col("dst")) & (F.col("_one") != F.col("_other"))
-    rest = left.join(right, "bucket").where(apart).select("src", "dst").distinct().join(first, ["src", "dst"], "left_anti")
-    more = stored(_verified(rest, sketches, threshold), "links")
+    links = stored(_verified(first, shingles, threshold), "links")
+    rest = _pairs_apart(shared, connected_components(links), shingles, threshold)
+    more = stored(_verified(rest.join(first, ["src", "dst"], "left_anti"), shingles, threshold), "links")
     groups = connected_components(links.unionByName(more)).withColumnRenamed("component", "group")
 
     named = texts.join(groups, "node", "left").select("text_key", F.coalesce("group", "node").alias("group"))
     return sketches.select("row", "text_key").join(named, "text_key").select("row", "group")
 
 
-def _verified(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (src, dst) whose shingle sets are at least ``threshold`` alike."""
-    shingles = sketches.select("row", "shingles")
-    common = F.size(F.array_intersect("shingles", "_others"))
-    return (
-        pairs.join(shingles.withColumnRenamed("row", "src"), "src")
-        .join(shingles.select(F.col("row").alias("dst"), F.col("shingles").alias("_others")), "dst")
-        .where(common >= threshold * (F.size("shingles") + F.size("_others") - common))
-        .select("src", "dst")
+def _pairs_apart(shared: DataFrame, groups: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (src, dst) that share a bucket but no group, and that may reach the threshold.
+
+    A shingle that no other text of these buckets has is in no common part.
+    What is left of each text must be as large as the threshold asks; this
+    rules out most pairs of a group whose texts were each changed in their own way.
+    """
+    placed = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"))
+    ends = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    mixed = stored(placed.join(ends.where("low < high").select("bucket"), "bucket"), "mixed")
+    own = mixed.select("node").distinct().join(shingles, "node")
+    lone = own.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("texts"), F.min("node").alias("node")
     )
+    lone = lone.where("texts = 1").groupBy("node").agg(F.count("*").alias("lone"))
+    facts = own.select("node", F.size("shingles").alias("size")).join(lone, "node", "left")
+    facts = facts.select("node", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common"))
+    # A text whose common part is too small even for the shortest partner has none.
+    able = stored(mixed.join(facts.where(F.col("common") >= threshold * F.col("size")), "node"), "able")
+    one, other = able.alias("one"), able.alias("other")
+    least = threshold / (1 + threshold) * (F.col("one.size") + F.col("other.size"))
+    fits = (F.col("one.common") >= least) & (F.col("other.common") >= least)
+    apart = (F.col("one.node") < F.col("other.node")) & (F.col("one.group") != F.col("other.group"))
+    same = F.col("one.bucket") == F.col("other.bucket")
+    return one.join(other, same & apart & fits).select(F.col("one.node").alias("src"), F.col("other.node").alias("dst")).distinct()
+
+
+def _verified(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (src, dst) whose shingle sets are at least ``threshold`` alike."""
+    one = shingles.select(F.col("node").alias("src"), F.col("shingles").alias("one"))
+    other = shingles.select(F.col("node").alias("dst"), F.col("shingles").alias("other"))
+    common: Column = F.size(F.array_intersect("one", "other"))
+    alike = common >= threshold * (F.size("one") + F.size("other") - common)
+    return pairs.join(one, "src").join(other, "dst").where(alike).select("src", "dst")

@@ -115,11 +115,11 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     order = F.xxhash64("doc_id")
     sample = [held.where(F.col("label") == k).orderBy(order, "doc_id").limit(SAMPLE_PER_CLASS) for k in (0, 1)]
     chosen = F.broadcast(sample[0].unionByName(sample[1]))
-    rows = (
-        docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "label", F.arrow_udf(_feature_counts, "struct<buckets: array<int>, counts: array<int>>")("text").alias("f")).toArrow()
-    )
-    columns = rows.sort_by([("doc_id", "ascending"), ("label", "ascending")]).to_pydict()
-    examples = [(np.array(f["buckets"], np.int32), np.array(f["counts"]), y) for f, y in zip(columns["f"], columns["label"], strict=True)]
+    counted = F.arrow_udf(_feature_counts, "struct<buckets: array<int>, counts: array<int>>")("text").alias("found")
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "label", counted).select("doc_id", "label", "found.*")
+    table = rows.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")]).combine_chunks()
+    labels_of, lists = table["label"].to_pylist(), [table[c] for c in ("buckets", "counts")]
+    examples = [(*(c[k].values.to_numpy() for c in lists), y) for k, y in enumerate(labels_of)]
     return QualityModel.train(examples)
 
 

@@ -72,15 +72,18 @@ def _pairs_apart(shared: DataFrame, groups: DataFrame, shingles: DataFrame, thre
     )
     lone = lone.where("texts = 1").groupBy("node").agg(F.count("*").alias("lone"))
     facts = own.select("node", F.size("shingles").alias("size")).join(lone, "node", "left")
-    facts = facts.select("node", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common"))
+    facts = facts.join(mixed.groupBy("node").agg(F.collect_set("bucket").alias("buckets")), "node")
+    facts = facts.select("node", "buckets", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common"))
     # A text whose common part is too small even for the shortest partner has none.
     able = stored(mixed.join(facts.where(F.col("common") >= threshold * F.col("size")), "node"), "able")
     one, other = able.alias("one"), able.alias("other")
     least = threshold / (1 + threshold) * (F.col("one.size") + F.col("other.size"))
     fits = (F.col("one.common") >= least) & (F.col("other.common") >= least)
     apart = (F.col("one.node") < F.col("other.node")) & (F.col("one.group") != F.col("other.group"))
+    # Of all buckets that a pair shares, the least one brings it up.
+    once = F.array_min(F.array_intersect("one.buckets", "other.buckets")) == F.col("one.bucket")
     same = F.col("one.bucket") == F.col("other.bucket")
-    return one.join(other, same & apart & fits).select(F.col("one.node").alias("src"), F.col("other.node").alias("dst")).distinct()
+    return one.join(other, same & apart & fits & once).select(F.col("one.node").alias("src"), F.col("other.node").alias("dst"))
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:

@@ -27,12 +27,13 @@ SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl menu pre blockquote table figur
 PLAIN_BLOCKS = frozenset(
     "html body div section article header footer nav main aside address form details summary figcaption legend center dt dd caption".split()
 )
+LISTS = frozenset(["ul", "ol", "menu"])
 ROWS, CELLS = frozenset(["tr"]), frozenset(["td", "th"])
 GROUPS = frozenset(["thead", "tbody", "tfoot"])
 # Opening the key closes the nearest of the first set, unless one of the second set is nearer.
 IMPLIED_ENDS = (
     {t: ({"p"}, CELLS | {"table", "button", "li"}) for t in SPACED | PLAIN_BLOCKS - {"html", "body", "caption"}}
-    | {"li": ({"li"}, {"ul", "ol", "menu"})}
+    | {"li": ({"li"}, LISTS)}
     | {t: ({"dt", "dd"}, {"dl"}) for t in ("dt", "dd")}
     | {t: (CELLS, {"tr", "table"}) for t in CELLS}
     | {"tr": (ROWS, {"table"})}
@@ -145,7 +146,7 @@ class PageText:
         if name == "br":
             box.parts.append(LINE)
         elif name in SPACED or name in PLAIN_BLOCKS:
-            box.parts.append(SPACE_LINE if name in SPACED else LINE)
+            box.parts.append(self._gap(name))
         if name in VOID:
             return
         self._open.append(name)
@@ -161,6 +162,10 @@ class PageText:
                 self._boxes[-1].items = min(int(span), 1000) if span.isdecimal() and len(span) < 5 else 1
         self._pre += name == "pre"
 
+    def _gap(self, name: str) -> int:
+        """A list inside a list item has no empty lines around it."""
+        return LINE if name not in SPACED or name in LISTS and self._count.get("li") else SPACE_LINE
+
     def _end(self, name: str) -> None:
         if name in ("br", "p") and not self._count.get(name):
             self._boxes[-1].parts.append(LINE if name == "br" else SPACE_LINE)
@@ -186,7 +191,7 @@ class PageText:
             if self._boxes[-1].tag == entry:
                 self._fold(self._boxes.pop())
             if name in SPACED or name in PLAIN_BLOCKS:
-                self._boxes[-1].parts.append(SPACE_LINE if name in SPACED else LINE)
+                self._boxes[-1].parts.append(self._gap(name))
 
     def _fold(self, box: _Box) -> None:
         """Lay out a finished box in the one around it."""
@@ -209,11 +214,11 @@ class PageText:
             # Text outside the cells, such as a caption, stands above the rows.
             around.parts += [(t,) for t in (box.text(), _table(box.rows)) if t]
         elif box.tag == "li":
-            lists = [t for t in self._open if t in ("ul", "ol", "menu")]
+            lists = [t for t in self._open if t in LISTS]
             around.items += 1
             mark = f"{around.items}. " if lists and lists[-1] == "ol" else "- "
             if text := box.text():
-                around.parts.append((mark + text.replace("\n", "\n" + " " * len(mark)),))
+                around.parts.append((mark + re.sub("\n(?=[^\n])", "\n" + " " * len(mark), text),))
 
 
 def _texts(pages: pa.Array) -> pa.Array:

@@ -17,8 +17,6 @@ LEAST_SHARE = 1e-4
 SMOOTHING = 4.0
 # Of every five training URLs, the one that sets the threshold instead.
 FOLDS = 5
-# The share of accepted URLs that the threshold may turn away.
-ACCEPTED_LOSS = 0.01
 
 
 class Rule(NamedTuple):
@@ -113,8 +111,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """(page_id, host, path, rule, verdict, score) of every row of ``pages`` (page_id, url).
 
     The longest rule that fits decides. Other URLs are judged by character
-    models of those the rules allow and block: a URL is blocked if its score is
-    below that of all but one in a hundred allowed URLs held out from training.
+    models of those the rules allow and block. On URLs held out from training,
+    the threshold lies as many standard deviations below the allowed ones' mean
+    score as above the blocked ones'.
     ``score`` is NULL for a NULL URL; such a page, and all others if the rules
     allow or block nothing, is allowed. Repeated rows stay.
     """
@@ -127,11 +126,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     ratios = log_ratios(known.where(~held_out))
     scores = stored(url_scores(judged.where("url IS NOT NULL"), ratios), "scores")
     checked = scores.join(known.where(held_out), "url")
-    limit = checked.agg(
-        F.percentile_approx(F.when(F.col("accepted"), F.col("score")), ACCEPTED_LOSS, 10_000).alias("limit"),
-        F.count_if(~F.col("accepted")).alias("rejected"),
-    ).first()
-    below = F.col("score") < F.lit(limit["limit"] if limit["rejected"] else None).cast("double")
+    good, bad = F.when(F.col("accepted"), F.col("score")), F.when(~F.col("accepted"), F.col("score"))
+    spread = [F.stddev_pop(side) + 1e-6 for side in (good, bad)]
+    limit = checked.agg((F.avg(good) * spread[1] + F.avg(bad) * spread[0]) / (spread[0] + spread[1])).first()[0]
+    below = F.col("score") < F.lit(limit).cast("double")
     return judged.join(scores, "url", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", F.when(below, "block").otherwise("allow")).alias("verdict"), "score"
     )

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # side, or whose output pairs, exceed these is split over a grid of tasks.
 ROWS_PER_TASK = 2_000_000
 PAIRS_PER_TASK = 20_000_000
-# Upper bound on the number of keys treated as hot; it bounds what is
-# broadcast. Keys beyond it still join correctly on the ordinary path.
-MAX_HOT_KEYS = 10_000
+# A right side with at most this many rows, counted before the join, is
+# broadcast; it bounds what every executor holds.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def keep_known(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -27,66 +27,21 @@ def drop_known(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return df.join(keys.select(key).where(F.col(key).isNotNull()), key, "left_anti")
 
 
-def _key_stats(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    lc = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_l"))
-    rc = right.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_r"))
-    return lc.join(rc, key, "full").na.fill(0, ["_l", "_r"])
-
-
-# A right side with at most this many rows (counted exactly before the join)
-# is broadcast; it bounds what every executor holds.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def join_plan(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    rows_per_task: int = ROWS_PER_TASK,
-    pairs_per_task: int = PAIRS_PER_TASK,
-    max_hot_keys: int = MAX_HOT_KEYS,
-) -> tuple[list[tuple], dict]:
-    """Hot keys with grid sizes, and totals (left rows, right rows, output pairs).
+def key_grids(left: DataFrame, right: DataFrame, key: str, rows_per_task: int, pairs_per_task: int) -> DataFrame:
+    """(key, _across, _down, _pairs) of every key on both sides: the grid of tasks that its pairs need.
 
-    Per-key counts are aggregated with map-side combining; only the keys over
-    budget (at most ``max_hot_keys``, the largest first) and three totals
-    reach the driver.
+    Left rows are dealt over ``_across`` tasks and right rows over ``_down``;
+    both are 1 for a key within the budgets. Counting combines map-side.
     """
-    pairs = F.col("_l") * F.greatest(F.col("_r"), F.lit(1))
-    stats = _key_stats(left, right, key).withColumn("_pairs", pairs).cache()
-    try:
-        totals = stats.agg(
-            F.sum("_l").alias("left"), F.sum("_r").alias("right"), F.sum("_pairs").alias("pairs")
-        ).collect()[0]
-        hot = (
-            stats.where((F.col("_l") > rows_per_task) | (F.col("_r") > rows_per_task) | (F.col("_pairs") > pairs_per_task))
-            .orderBy(F.col("_pairs").desc())
-            .limit(max_hot_keys)
-            .collect()
-        )
-    finally:
-        stats.unpersist()
-    plan = []
-    for row in hot:
-        lrows, rrows = int(row["_l"]), int(row["_r"])
-        a = max(1, math.ceil(lrows / rows_per_task))
-        b = max(1, math.ceil(rrows / rows_per_task))
-        cells_needed = math.ceil(lrows * max(rrows, 1) / pairs_per_task)
-        while a * b < cells_needed and (a < lrows or b < rrows):
-            if a <= b and a < lrows:
-                a *= 2
-            elif b < rrows:
-                b *= 2
-            else:
-                a *= 2
-        plan.append((row[key], min(a, max(lrows, 1)), min(b, max(rrows, 1)), rrows))
-    sizes = {k: int(totals[k] or 0) for k in ("left", "right", "pairs")}
-    return plan, sizes
-
-
-def hot_key_plan(left: DataFrame, right: DataFrame, key: str, **budgets) -> list[tuple]:
-    """Keys too large for one task: (key, left_splits, right_splits, right_rows)."""
-    return join_plan(left, right, key, **budgets)[0]
+    counts = [side.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(n)) for side, n in ((left, "_l"), (right, "_r"))]
+    down = F.ceil(F.col("_r") / rows_per_task)
+    across = F.greatest(F.ceil(F.col("_l") / rows_per_task), F.ceil(F.col("_pairs") / pairs_per_task / F.col("_down")))
+    return (
+        counts[0].join(counts[1], key)
+        .withColumn("_pairs", F.col("_l") * F.col("_r"))
+        .withColumn("_down", down.cast("int"))
+        .select(key, across.cast("int").alias("_across"), "_down", "_pairs")
+    )
 
 
 def skew_aware_left_join(
@@ -95,82 +50,40 @@ def skew_aware_left_join(
     key: str,
     rows_per_task: int = ROWS_PER_TASK,
     pairs_per_task: int = PAIRS_PER_TASK,
-    max_hot_keys: int = MAX_HOT_KEYS,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     left_order: Sequence[str] = (),
 ) -> DataFrame:
-    """``left.join(right, key, "left")`` that stays balanced when one key dominates.
-
-    The join first counts rows per key on both sides. When the right side is
-    small (an exact row count under ``broadcast_max_rows``) it is broadcast
-    and the left side is spread round-robin over enough partitions for the
-    expected number of output pairs, so no task produces more than about
-    ``pairs_per_task`` rows and left-side expressions are computed once per
-    left row, not once per pair. With ``left_order`` the left side is
-    range-partitioned and sorted on those columns instead; a broadcast join
-    keeps that order, so a later sort on the same columns needs no exchange.
-
-    Otherwise ordinary keys take the shuffle join and each hot key is spread
-    over an a x b grid: each left row goes to one row of the grid (chosen by a
-    hash of its content, so a retried task makes the same choice) and is
-    copied across its columns; each right row goes to one column and is
-    copied down it. Every pair meets in exactly one cell. Hot keys without
-    right rows pass through once with NULLs, as a left join requires. The
-    hot-key table is bounded by ``max_hot_keys`` rows, which is what makes
-    broadcasting it safe.
+    """``left.join(right, key, "left")`` that stays balanced when keys dominate.
+
+    A small right side (an exact row count under ``broadcast_max_rows``) is
+    broadcast, and the left side is spread over enough partitions for the
+    expected output. With ``left_order`` the left side is range-partitioned and
+    sorted on those columns; a broadcast join keeps that order, so a later sort
+    on the same leading columns needs no exchange.
+
+    Otherwise every key has a grid of tasks sized by its rows and pairs: a left
+    row goes to one column of the grid, chosen by a hash of its content, and is
+    copied down it; a right row goes to one row and is copied across. Every
+    pair meets once. The grids are a table like any other, however many keys
+    are large. Left rows without a partner, NULL keys included, go around the join.
     """
-    right_cols = [c for c in right.columns if c != key]
-    plan, sizes = join_plan(left, right, key, rows_per_task, pairs_per_task, max_hot_keys)
-    spark = left.sparkSession
-    if sizes["right"] <= broadcast_max_rows:
-        parallelism = spark.sparkContext.defaultParallelism
-        parts = max(parallelism, math.ceil(sizes["pairs"] / pairs_per_task))
+    grids = key_grids(left, right, key, rows_per_task, pairs_per_task)
+    if right.count() <= broadcast_max_rows:
+        pairs = grids.agg(F.sum("_pairs")).first()[0] or 0
+        parts = max(left.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / pairs_per_task))
         if left_order:
             spread = left.repartitionByRange(parts, *left_order).sortWithinPartitions(*left_order)
         else:
             spread = left.repartition(parts)
         return spread.join(F.broadcast(right), key, "left")
-    if not plan:
-        return left.join(right, key, "left")
-
-    key_type = left.schema[key].dataType.simpleString()
-    hot = spark.createDataFrame(
-        [(k, a, b, r > 0) for k, a, b, r in plan],
-        f"{key} {key_type}, _a int, _b int, _has_right boolean",
-    )
-    hot_b = F.broadcast(hot)
-    hot_keys_b = F.broadcast(hot.select(key))
-
-    cold = left.join(hot_keys_b, key, "left_anti").join(
-        right.join(hot_keys_b, key, "left_anti"), key, "left"
-    )
-
-    left_hot = left.join(hot_b, key, "inner")
-    right_hot = right.join(hot_b.where("_has_right"), key, "inner")
-    left_cols = [c for c in left.columns]
-    grid_left = (
-        left_hot.where("_has_right")
-        .withColumn("_i", F.pmod(F.xxhash64(*[F.col(c) for c in left_cols]), F.col("_a")))
-        .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_b") - 1)))
-        .drop("_a", "_b", "_has_right")
-    )
-    grid_right = (
-        right_hot.withColumn("_j", F.pmod(F.xxhash64(*[F.col(c) for c in right.columns]), F.col("_b")))
-        .withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_a") - 1)))
-        .drop("_a", "_b", "_has_right")
-    )
-    matched = grid_left.join(grid_right, [key, "_i", "_j"], "inner").drop("_i", "_j")
-    unmatched = left_hot.where(~F.col("_has_right")).drop("_a", "_b", "_has_right")
-    for c in right_cols:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-
-    out_cols = left.columns + right_cols
-    return (
-        cold.select(*out_cols)
-        .unionByName(matched.select(*out_cols))
-        .unionByName(unmatched.select(*out_cols))
-    )
-
 
-def pair_columns(df: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame:
-    return df.select(*[F.col(c).alias(prefix + c) for c in cols])
+    grids = grids.drop("_pairs")
+    placed = left.where(F.col(key).isNotNull()).join(grids, key, "left")
+    cell = lambda side, count: F.pmod(F.xxhash64(*side.columns), F.col(count))
+    copies = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    lefts = placed.where("_across IS NOT NULL").withColumn("_i", cell(left, "_across")).withColumn("_j", copies("_down"))
+    rights = right.join(grids, key).withColumn("_j", cell(right, "_down")).withColumn("_i", copies("_across"))
+    others = [c for c in right.columns if c != key]
+    matched = lefts.drop("_across", "_down").join(rights.drop("_across", "_down"), [key, "_i", "_j"]).select(*left.columns, *others)
+    alone = placed.where("_across IS NULL").select(*left.columns).unionByName(left.where(F.col(key).isNull()))
+    return matched.unionByName(alone, allowMissingColumns=True)

@@ -2,68 +2,27 @@
 
 from __future__ import annotations
 
-import sys
-
+import math
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Functions of this module run inside Python workers; ship them by value so
-# executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _misra_gries(key: str, capacity: int):
-    def summarize(batches):
-        counters: dict = {}
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            for k, c in pdf[key].value_counts(dropna=True).items():
-                counters[k] = counters.get(k, 0) + int(c)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: c - cut for k, c in counters.items() if c > cut}
-        keys = list(counters)
-        yield pd.DataFrame(
-            {
-                key: keys + [None],
-                "_count": [counters[k] for k in keys] + [0],
-                "_rows": [0] * len(keys) + [total],
-            }
-        )
 
-    return summarize
+def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
+    """Keys holding at least ``min_share`` of the rows with a key, with estimated counts.
 
-
-def heavy_hitters(df: DataFrame, key: str, min_share: float, capacity: int = 2000) -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows, with estimated counts.
-
-    Each partition keeps a Misra-Gries summary of at most ``capacity``
-    counters; summaries are summed per key. An estimate undercounts by at
-    most N / (capacity + 1), so keys are reported when the estimate reaches
-    ``min_share`` minus that bound (never below the true share's floor). The
-    summaries, not the rows, are what gets shuffled.
+    Spark's frequent-items sketch is merged map-side and holds a fixed number
+    of counters, enough for errors far below a tenth of ``min_share``; keys
+    whose share is less than 0.95 of ``min_share`` are not reported.
     """
-    # At least 10 / min_share counters keep the undercount below a tenth of
-    # the share, so keys under 0.9 x min_share are never reported.
-    capacity = max(capacity, int(10 / min_share) + 1)
-    key_type = df.schema[key].dataType.simpleString()
-    # One pass over the rows; the summaries (at most ``capacity`` rows per
-    # partition) are checkpointed so the total and the per-key sums reuse them.
-    summaries = df.select(key).mapInPandas(
-        _misra_gries(key, capacity), f"{key} {key_type}, _count long, _rows long"
-    ).checkpoint()
-    n = summaries.agg(F.sum("_rows")).collect()[0][0] or 0
-    totals = summaries.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_count").alias("est"))
-    slack = 1.0 / (capacity + 1)
-    return totals.where(F.col("est") >= F.lit((min_share - slack) * n)).select(
-        key,
-        F.col("est").cast("double").alias("est_count"),
-        (F.col("est") / F.lit(float(max(n, 1)))).alias("est_share"),
+    counters = 1 << math.ceil(math.log2(100 / min_share))
+    top = F.expr(f"approx_top_k({key}, {math.ceil(1 / min_share) + 1}, {counters})")
+    found = df.where(F.col(key).isNotNull()).agg(F.count("*").alias("_rows"), top.alias("_top"))
+    return (
+        found.select("_rows", F.inline("_top"))
+        .select(F.col("item").alias(key), F.col("count").cast("double").alias("est_count"), (F.col("count") / F.col("_rows")).alias("est_share"))
+        .where(F.col("est_share") >= 0.95 * min_share)
     )
 
 

@@ -117,7 +117,8 @@ def curate_gps_events(raw: DataFrame, status: DataFrame, sort: bool = True, **sk
     """
     pings = valid_pings(raw)
     right = status.select("courier_id", "order_id", "status", "ts")
-    order = ["courier_id", "event_time"] if sort else []
+    # The position splits the many pings of one courier that have no time.
+    order = ["courier_id", "event_time", "lat", "lon"] if sort else []
     joined = skew_aware_left_join(pings, right, "courier_id", left_order=order, **skew).select(
         *schemas.column_names(schemas.CURATED_GPS)
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,8 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the settings every job relies on."""
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    # Python workers of a local run find the package where this process found it.
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[1]))
     return spark
 
 

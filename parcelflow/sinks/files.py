@@ -82,6 +82,13 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
         raise
 
 
+def free_stamp(spark: SparkSession, folder: str) -> str:
+    """The current second, or the one after the folder's newest entry if that is later."""
+    newest = read_manifest(spark, folder).agg(F.max(F.unix_seconds("stamp"))).first()[0]
+    now = int(dt.datetime.now(dt.timezone.utc).timestamp())
+    return utc_stamp(dt.datetime.fromtimestamp(max(now, (newest or 0) + 1), dt.timezone.utc))
+
+
 def write_snapshot(
     df: DataFrame,
     folder: str,
@@ -94,7 +101,7 @@ def write_snapshot(
     Returns (path, rows). An empty input still writes a snapshot with the header.
     """
     spark = df.sparkSession
-    stamp = stamp or utc_stamp()
+    stamp = stamp or free_stamp(spark, folder)
     path = f"{folder.rstrip('/')}/{prefix}_{stamp}"
     counted, obs = count_while_writing(df, f"snapshot_{prefix}_{stamp}")
     counted.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)

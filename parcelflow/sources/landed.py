@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.functions.times import file_stamp
+from parcelflow.session import prepare_session
 
 ORDERS = "raw_orders"
 INVENTORY = "raw_inventory"
@@ -28,7 +29,7 @@ def landed_path(tables_dir: str, name: str) -> str:
 
 def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One landed table (Parquet) from a folder of tables."""
-    return spark.read.parquet(landed_path(tables_dir, name))
+    return prepare_session(spark).read.parquet(landed_path(tables_dir, name))
 
 
 def file_ranking_key(name_col="source_file", stamp_col="stamp"):

@@ -34,8 +34,8 @@ from parcelflow.sinks.files import (
     CSV_WRITE_OPTIONS,
     count_while_writing,
     read_manifest,
+    free_stamp,
     record_manifest,
-    utc_stamp,
 )
 from parcelflow.sources import landed
 from parcelflow.sources.files import read_csv_typed
@@ -113,7 +113,7 @@ class BatchLander:
                 path = known[0]["path"]
                 stamp = path.rstrip("/").rsplit("_", 2)[-2] + "_" + path.rstrip("/").rsplit("_", 1)[-1]
             else:
-                stamp = utc_stamp()
+                stamp = free_stamp(spark, self.folder)
                 path = f"{self.folder}/{self.prefix}_{stamp}"
             counted, obs = count_while_writing(accepted, f"landed_{self.prefix}_{batch_id}_{stamp}")
             counted.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
@@ -151,18 +151,16 @@ def ingest(
 
 
 def _run_ingest(spark: SparkSession, tables_dir: str, table: str, prefix: str, decode, schema) -> DataFrame:
-    Layout.for_tables(spark, tables_dir)
-    run = fresh_folder(spark, "streams", prefix)
+    layout, job = Layout.for_tables(spark, tables_dir), f"ingest_{prefix}"
     messages = message_stream(spark, tables_dir, table)
     columns = schemas.column_names(schema)
+    landing, quarantine, checkpoint = layout.landing(job), layout.quarantine(job), layout.checkpoint(job)
 
     def start(trigger):
-        return ingest(
-            spark, messages, f"{run}/landing", f"{run}/quarantine", f"{run}/checkpoint", prefix, decode, columns, trigger
-        )
+        return ingest(spark, messages, landing, quarantine, checkpoint, prefix, decode, columns, trigger)
 
     drain(spark, start, None)
-    return landed_batches(spark, f"{run}/landing", schema)
+    return landed_batches(spark, landing, schema)
 
 
 def ingest_gps_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,9 +193,9 @@ def gps_rows(messages: DataFrame) -> DataFrame:
 
 
 def stream_gps_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode GPS messages into typed rows appended to CSV files every 10 seconds."""
-    Layout.for_tables(spark, tables_dir)
-    run = fresh_folder(spark, "streams", "gps_files")
+    """Decode GPS messages into typed rows appended to CSV files; a later call goes on with new messages."""
+    layout = Layout.for_tables(spark, tables_dir)
+    folder, checkpoint = layout.landing("gps_files"), layout.checkpoint("gps_files")
     rows = gps_rows(message_stream(spark, tables_dir, landed.GPS_MESSAGES))
 
     def start(trigger):
@@ -205,14 +203,14 @@ def stream_gps_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
             rows.writeStream.format("csv")
             .options(**CSV_WRITE_OPTIONS)
             .outputMode("append")
-            .option("path", f"{run}/out")
-            .option("checkpointLocation", f"{run}/checkpoint")
+            .option("path", folder)
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )
 
     drain(spark, start, None)
-    return read_csv_typed(spark, f"{run}/out", GPS_FILE_SCHEMA, multi_line=True)
+    return read_csv_typed(spark, folder, GPS_FILE_SCHEMA, multi_line=True)
 
 
 # --- curated status, appended per batch ----------------------------------------------
@@ -246,26 +244,23 @@ class StatusCurator:
 
 
 def stream_curate_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curate status events continuously against the curated orders."""
-    Layout.for_tables(spark, tables_dir)
-    run = fresh_folder(spark, "streams", "curated_status")
+    """Curate status events continuously against the curated orders; a later call goes on with new messages."""
+    layout, job = Layout.for_tables(spark, tables_dir), "curate_status"
+    table = ensure_folder(spark, layout.curated("status_stream"))
     order_ids = curated_orders_frame(spark, tables_dir).select("order_id").distinct().checkpoint()
-    curator = StatusCurator(f"{run}/table", f"{run}/quarantine", order_ids)
+    curator = StatusCurator(table, layout.quarantine(job), order_ids)
     messages = message_stream(spark, tables_dir, landed.STATUS_MESSAGES)
 
     def start(trigger):
         return (
             messages.writeStream.foreachBatch(curator)
-            .option("checkpointLocation", f"{run}/checkpoint")
+            .option("checkpointLocation", layout.checkpoint(job))
             .trigger(**trigger)
             .start()
         )
 
     drain(spark, start, None)
-    try:
-        return spark.read.schema(schemas.CURATED_STATUS).parquet(f"{run}/table").drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], schemas.CURATED_STATUS)
+    return spark.read.schema(schemas.CURATED_STATUS).parquet(table).drop("batch_id")
 
 
 # --- redelivery dedupe ------------------------------------------------------------------
@@ -280,9 +275,9 @@ def deduped_messages(messages: DataFrame, source: str) -> DataFrame:
 
 
 def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both subscriptions with broker redeliveries dropped (one row per message id)."""
-    Layout.for_tables(spark, tables_dir)
-    run = fresh_folder(spark, "streams", "dedupe")
+    """Both subscriptions with broker redeliveries dropped (one row per message id); a later call goes on."""
+    layout = Layout.for_tables(spark, tables_dir)
+    folder, checkpoint = layout.landing("deduped"), layout.checkpoint("deduped")
     gps = deduped_messages(message_stream(spark, tables_dir, landed.GPS_MESSAGES), "gps")
     status = deduped_messages(message_stream(spark, tables_dir, landed.STATUS_MESSAGES), "status")
     both = gps.unionByName(status).select("source", "message_id", "publish_time", "payload")
@@ -291,14 +286,14 @@ def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         return (
             both.writeStream.format("parquet")
             .outputMode("append")
-            .option("path", f"{run}/out")
-            .option("checkpointLocation", f"{run}/checkpoint")
+            .option("path", folder)
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )
 
     drain(spark, start, None)
-    return spark.read.parquet(f"{run}/out")
+    return spark.read.parquet(folder)
 
 
 # --- event-time aggregations ----------------------------------------------------------

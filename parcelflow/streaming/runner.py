@@ -27,11 +27,11 @@ FLUSH_TIME = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def message_stream(spark: SparkSession, tables_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Rows of a landed message table (``<table>.parquet`` in a folder) as a stream."""
-    options = {"pathGlobFilter": f"{table}.parquet"}
-    if max_files:
-        options["maxFilesPerTrigger"] = str(max_files)
-    return read_event_stream(spark, tables_dir, fmt="parquet", schema=MESSAGE, options=options)
+    """Rows of a landed message table (``<table>.parquet``, one file or a folder of parts) as a stream."""
+    options = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
+    # A file source takes a single file only from a pattern, so the last letter is one.
+    path = f"{tables_dir.rstrip('/')}/{table}.parque[t]"
+    return read_event_stream(spark, path, fmt="parquet", schema=MESSAGE, options=options)
 
 
 def control_stream(spark: SparkSession, folder: str) -> DataFrame:

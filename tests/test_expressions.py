@@ -155,3 +155,19 @@ def test_status_order_id_only_from_integers(spark):
     rows = df.select(decode_status_body("payload").alias("s")).collect()
     assert rows[0]["s"]["order_id"] == 7 and rows[0]["s"]["courier_id"] == "12"
     assert rows[1]["s"]["order_id"] is None and rows[2]["s"]["order_id"] is None
+
+
+def test_lenient_gps_bodies(spark):
+    from parcelflow.functions.messages import decode_gps_lenient
+
+    # Made-up bodies, some deliberately malformed.
+    none = (None, None, None, None)
+    cases = [
+        (b'\t{"courier_id": "C1", "lat": 1.5, "lon": 2, "ts": "t"}\n', ("C1", 1.5, 2.0, "t")),
+        (b'{"lat": 1.5, "debug": "\'lat\': \'x\'"}', (None, 1.5, None, None)),
+        (b"{'courier_id': 7, 'lat': '1.5', 'lon': Infinity}", ("7", None, float("inf"), None)),
+        (b'{"lat": 1}{"lat": 2}', none), (b'{"courier_id": "\xff"}', none), (b"[1]", none), (b"null", none), (b"", none), (None, none), (b'{"lat": 1', none),
+    ]
+    df = spark.createDataFrame([(k, bytearray(b) if b is not None else None) for k, (b, _) in enumerate(cases)], "k int, payload binary")
+    got = {r["k"]: tuple(r["g"]) for r in df.select("k", decode_gps_lenient("payload").alias("g")).collect()}
+    assert got == {k: want for k, (_, want) in enumerate(cases)}

@@ -19,7 +19,7 @@ def _rows(df):
 
 def test_skew_aware_left_join_matches_plain_join(spark):
     rnd = random.Random(3)
-    left = [("hot", i) for i in range(300)] + [("k%d" % (i % 7), i) for i in range(50)] + [(None, 1), ("lonely", 2)]
+    left = [("hot", i) for i in range(300)] + [("k%d" % (i % 7), i) for i in range(50)] + [(None, i) for i in range(200)] + [("lonely", 2)]
     left += [("hot", 5)] * 3
     right = [("hot", "s%d" % i) for i in range(9)] + [("k%d" % (i % 5), "r%d" % i) for i in range(20)]
     right += [("solo_right", "x"), (None, "n")]
@@ -81,7 +81,7 @@ def test_stratified_sample_quota(spark):
 def test_heavy_hitters_bounds(spark):
     rows = [("shared",)] * 3000 + [("c%d" % (i % 400),) for i in range(20000)] + [("edge",)] * 240
     df = spark.createDataFrame(rows, "k string").repartition(6)
-    got = {r["k"]: r for r in heavy_hitters(df, "k", 0.01, capacity=50).collect()}
+    got = {r["k"]: r for r in heavy_hitters(df, "k", 0.01).collect()}
     n = len(rows)
     truth = Counter(k for (k,) in rows)
     for key, c in truth.items():
@@ -90,7 +90,7 @@ def test_heavy_hitters_bounds(spark):
         if c / n < 0.009:
             assert key not in got
     for key, r in got.items():
-        assert abs(r["est_count"] - truth[key]) <= n / 51
+        assert abs(r["est_count"] - truth[key]) <= n / 1000
 
 
 def test_connected_components(spark):

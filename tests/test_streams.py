@@ -161,3 +161,26 @@ def test_stream_join_equals_batch(spark, data_root):
     cols = ["order_id", "courier_id", "status", "status_ts", "ping_time", "lat", "lon"]
     assert _bag(got, cols) == _bag(want, cols)
     assert sum(_bag(got, cols).values()) > 0
+
+
+def test_streams_go_on_after_a_stop_over_a_folder_of_parts(spark, tmp_path, sf001):
+    """Half of a table in several files, a run, the rest, a second run: nothing is lost or repeated."""
+    rows = spark.read.parquet(f"{sf001}/gps_messages.parquet")
+    halves = rows.randomSplit([0.5, 0.5], seed=3)
+    table = f"{tmp_path}/gps_messages.parquet"
+    for half in halves:
+        half.repartition(3).write.mode("append").parquet(table)
+        landed = {job: job(spark, str(tmp_path)) for job in (jobs.ingest_gps_messages, jobs.stream_gps_to_files)}
+    whole = {job: job(spark, sf001) for job in landed}
+    for job, got in landed.items():
+        assert got.count() == whole[job].count() > 0
+        assert got.exceptAll(whole[job]).isEmpty()
+    assert landed[jobs.stream_gps_to_files].count() == rows.count()
+
+
+def test_batches_of_one_second_have_their_own_paths(spark, tmp_path):
+    from parcelflow.sinks.files import read_manifest, write_snapshot
+
+    for k in range(3):
+        write_snapshot(spark.range(k, k + 1), str(tmp_path), "orders")
+    assert read_manifest(spark, str(tmp_path)).select("path").distinct().count() == 3

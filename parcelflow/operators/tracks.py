@@ -7,7 +7,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.geo import EARTH_RADIUS_KM, haversine_km
@@ -48,30 +48,40 @@ def hops(pings: DataFrame, key: str = "courier_id") -> DataFrame:
     return paired.withColumn("impossible", impossible)
 
 
-def distinct_times(pings: DataFrame, key: str = "courier_id") -> DataFrame:
-    """(key, event_time, n): distinct ping times with their multiplicity."""
-    return pings.groupBy(key, "event_time").agg(F.count(F.lit(1)).alias("n"))
-
-
 def sessions(pings: DataFrame, gap_seconds: int, key: str = "courier_id") -> DataFrame:
-    """Maximal runs of pings with consecutive times at most ``gap_seconds`` apart."""
-    times = with_previous(
-        distinct_times(pings, key), key, "event_time", ["event_time"], ["event_time"], prefix="prev_"
-    )
-    gap = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
-    starts = F.when(
-        F.col("prev_event_time").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col("event_time")
+    """Maximal runs of pings with consecutive times at most ``gap_seconds`` apart.
+
+    Runs are first built within each hour of a courier, then joined up across
+    hours. A courier has few such pieces, however many pings it sends.
+    """
+    pieces = pings.select(
+        key, F.col("event_time").alias("_start"), F.col("event_time").alias("_end"), F.lit(1).alias("_n")
+    ).withColumn("_hour", F.date_trunc("hour", "_start"))
+    pieces = _join_runs(pieces, [key, "_hour"], gap_seconds)
+    return _join_runs(pieces, [key], gap_seconds).select(
+        key,
+        F.col("_start").alias("session_start"),
+        F.col("_end").alias("session_end"),
+        F.col("_n").cast("bigint").alias("pings"),
     )
-    marked = carry_forward(times, key, "event_time", ["event_time"], starts, "session_start")
-    return marked.groupBy(key, "session_start").agg(
-        F.max("event_time").alias("session_end"), F.sum("n").cast("bigint").alias("pings")
+
+
+def _join_runs(pieces: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Pieces (_start, _end, _n) of the same keys merged where one follows another within the gap."""
+    ordered = Window.partitionBy(*keys).orderBy("_start", "_end")
+    gap = F.unix_micros("_start") - F.unix_micros(F.lag("_end").over(ordered))
+    marked = pieces.withColumn("_new", F.when(gap <= gap_seconds * 1_000_000, 0).otherwise(1))
+    return (
+        marked.withColumn("_run", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "_run")
+        .agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").alias("_n"))
     )
 
 
 def gaps(pings: DataFrame, min_gap_seconds: int, key: str = "courier_id") -> DataFrame:
-    """Consecutive distinct ping times more than ``min_gap_seconds`` apart."""
+    """Consecutive ping times more than ``min_gap_seconds`` apart."""
     times = with_previous(
-        distinct_times(pings, key), key, "event_time", ["event_time"], ["event_time"], prefix="prev_"
+        pings.select(key, "event_time"), key, "event_time", ["event_time"], ["event_time"], prefix="prev_"
     )
     seconds = (F.unix_micros("event_time") - F.unix_micros("prev_event_time")) / F.lit(1_000_000)
     return times.where(seconds > min_gap_seconds).select(
@@ -96,13 +106,14 @@ STOP_SCHEMA = (
 
 
 def _scan_stops(radius_km: float, min_seconds: int):
-    def scan_segment(seg: pd.DataFrame, out: list) -> None:
-        seg = seg.sort_values(["event_time", "lat", "lon"], kind="mergesort")
-        lat = seg["lat"].to_numpy()
-        lon = seg["lon"].to_numpy()
-        t = seg["event_time"].to_numpy()
-        courier = seg["courier_id"].iloc[0]
-        i, n = 0, len(seg)
+    def scan(segment: pd.DataFrame) -> pd.DataFrame:
+        segment = segment.sort_values(["event_time", "lat", "lon"], kind="mergesort")
+        lat = segment["lat"].to_numpy()
+        lon = segment["lon"].to_numpy()
+        t = segment["event_time"].to_numpy()
+        courier = segment["courier_id"].iloc[0]
+        out = []
+        i, n = 0, len(segment)
         while i < n:
             # Look ahead in growing blocks for the first ping beyond the radius.
             j, step = i + 1, 32
@@ -116,32 +127,21 @@ def _scan_stops(radius_km: float, min_seconds: int):
             if (t[j - 1] - t[i]) / np.timedelta64(1, "s") >= min_seconds:
                 out.append((courier, t[i], t[j - 1], lat[i], lon[i], j - i))
             i = j
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        out: list = []
-        for _, seg in pdf.groupby(["courier_id", "seg_time", "seg_lat", "seg_lon"], sort=False):
-            scan_segment(seg, out)
-        return pd.DataFrame(
-            out, columns=["courier_id", "stop_start", "stop_end", "lat", "lon", "pings"]
-        )
+        return pd.DataFrame(out, columns=["courier_id", "stop_start", "stop_end", "lat", "lon", "pings"])
 
     return scan
 
 
-def stops(
-    pings: DataFrame, radius_m: float = 50.0, min_seconds: int = 300, buckets: int | None = None
-) -> DataFrame:
+def stops(pings: DataFrame, radius_m: float = 50.0, min_seconds: int = 300) -> DataFrame:
     """Runs of pings staying within ``radius_m`` of the run's first ping for ``min_seconds``.
 
     The scan is sequential, but it restarts by itself wherever two
     consecutive pings are more than 2 x radius apart (they cannot share a
-    run), so tracks are cut there into independent segments. Segments are
-    hashed into buckets and each bucket is scanned by one Python task, so a
-    busy courier's segments are spread over many tasks.
+    run), so tracks are cut there into independent segments. Each segment is
+    a group of its own; those too short in time to hold a stop are left out
+    before any Python runs.
     """
     radius_km = radius_m / 1000.0
-    spark = pings.sparkSession
-    buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     distinct = pings.select("courier_id", "event_time", "lat", "lon").distinct()
     order = ["event_time", "lat", "lon"]
     paired = with_previous(distinct, "courier_id", "event_time", order, order, prefix="p_")
@@ -151,6 +151,7 @@ def stops(
         F.struct("event_time", "lat", "lon"),
     )
     segmented = carry_forward(paired, "courier_id", "event_time", order, starts, "_segment")
+    segment = ["courier_id", "seg_time", "seg_lat", "seg_lon"]
     rows = segmented.select(
         "courier_id",
         "event_time",
@@ -160,10 +161,11 @@ def stops(
         F.col("_segment.lat").alias("seg_lat"),
         F.col("_segment.lon").alias("seg_lon"),
     )
-    bucket = F.pmod(F.xxhash64("courier_id", "seg_time", "seg_lat", "seg_lon"), F.lit(buckets))
-    return rows.groupBy(bucket.alias("_bucket")).applyInPandas(
-        _scan_stops(radius_km, min_seconds), STOP_SCHEMA
+    until = F.max("event_time").over(Window.partitionBy(*segment))
+    lasting = rows.withColumn("_until", until).where(
+        F.unix_micros("_until") - F.unix_micros("seg_time") >= min_seconds * 1_000_000
     )
+    return lasting.drop("_until").groupBy(*segment).applyInPandas(_scan_stops(radius_km, min_seconds), STOP_SCHEMA)
 
 
 SIMPLIFY_SCHEMA = "courier_id string, session_start timestamp, event_time timestamp, lat double, lon double"
@@ -204,16 +206,11 @@ def _douglas_peucker(lat: np.ndarray, lon: np.ndarray, tolerance_km: float) -> n
     return keep
 
 
-def _simplify_chunks(tolerance_km: float):
-    def simplify(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, part in pdf.groupby(["courier_id", "session_start", "_chunk"], sort=False):
-            part = part.sort_values(["event_time", "lat", "lon"], kind="mergesort")
-            mask = _douglas_peucker(part["lat"].to_numpy(), part["lon"].to_numpy(), tolerance_km)
-            out.append(part.loc[mask, ["courier_id", "session_start", "event_time", "lat", "lon"]])
-        if not out:
-            return pd.DataFrame(columns=["courier_id", "session_start", "event_time", "lat", "lon"])
-        return pd.concat(out, ignore_index=True)
+def _simplify_chunk(tolerance_km: float):
+    def simplify(chunk: pd.DataFrame) -> pd.DataFrame:
+        chunk = chunk.sort_values(["event_time", "lat", "lon"], kind="mergesort")
+        mask = _douglas_peucker(chunk["lat"].to_numpy(), chunk["lon"].to_numpy(), tolerance_km)
+        return chunk.loc[mask, ["courier_id", "session_start", "event_time", "lat", "lon"]]
 
     return simplify
 
@@ -235,7 +232,6 @@ def simplify_tracks(
     gap_seconds: int,
     tolerance_m: float = 10.0,
     chunk_seconds: int = 3600,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Douglas-Peucker simplification of each session's track within ``tolerance_m``.
 
@@ -244,8 +240,6 @@ def simplify_tracks(
     path and no task holds more than one chunk of any courier's track.
     Consecutive chunks share an endpoint so the kept path stays connected.
     """
-    spark = pings.sparkSession
-    buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     in_session = label_sessions(pings, gap_seconds)
     chunk = F.floor(
         (F.unix_seconds("event_time") - F.unix_seconds("session_start")) / F.lit(chunk_seconds)
@@ -262,8 +256,7 @@ def simplify_tracks(
     )
     cols = ["courier_id", "session_start", "_chunk", "event_time", "lat", "lon"]
     parts = rows.select(*cols).unionByName(bridges.select(*cols))
-    bucket = F.pmod(F.xxhash64("courier_id", "session_start", "_chunk"), F.lit(buckets))
-    simplified = parts.groupBy(bucket.alias("_bucket")).applyInPandas(
-        _simplify_chunks(tolerance_m / 1000.0), SIMPLIFY_SCHEMA
+    simplified = parts.groupBy("courier_id", "session_start", "_chunk").applyInPandas(
+        _simplify_chunk(tolerance_m / 1000.0), SIMPLIFY_SCHEMA
     )
     return simplified.distinct()

@@ -1,13 +1,14 @@
 """The four curation jobs and their entry point.
 
 Each job is a pure DataFrame function (``curate_*``) plus a runner that picks
-its input, writes the curated table in place of the previous one and reads it
-back with declared types. Downstream jobs read upstream curated tables, so
+its input, writes the next version of the curated table and reads it back with declared types. Downstream jobs read upstream curated tables, so
 the order is orders -> status -> GPS; inventory is independent.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +30,13 @@ from parcelflow.layout import Layout
 from parcelflow.session import prepare_session
 from parcelflow.operators.dedupe import first_per_key
 from parcelflow.operators.joins import keep_known, skew_aware_left_join
-from parcelflow.sinks.files import count_while_writing, write_curated
+from parcelflow.sinks.files import count_while_writing
+from parcelflow.sinks.versioned import current_path, write_next
 from parcelflow.sources import landed
 from parcelflow.sources.files import read_curated
 
+log = logging.getLogger(__name__)
+
 ORDER_TIEBREAK = ["customer_id", "item_id", "quantity", "price", "status", "order_ts"]
 
 
@@ -161,47 +165,46 @@ def valid_pings_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- jobs ---------------------------------------------------------------------
 
 
-def _write_and_reload(df: DataFrame, layout: Layout, name: str, schema) -> tuple[DataFrame, int]:
+def _write_and_reload(df: DataFrame, layout: Layout, name: str, schema, rows_in: int) -> tuple[DataFrame, int, int]:
     counted, obs = count_while_writing(df, f"curated_{name}")
-    write_curated(counted, layout.curated(name), layout.curated_format)
-    rows = int(obs.get.get("rows", 0) or 0)
-    return read_curated(df.sparkSession, layout.curated(name), schema, layout.curated_format), rows
+    path = write_next(counted, layout.curated(name), layout.curated_format)
+    rows_out = int(obs.get.get("rows", 0) or 0)
+    log.info("curated %s: %d rows read, %d rows written to %s", name, rows_in, rows_out, path)
+    return read_curated(df.sparkSession, path, schema, layout.curated_format), rows_in, rows_out
+
+
+def curated_table(spark: SparkSession, layout: Layout, name: str, schema) -> DataFrame:
+    """The newest complete version of a curated table; an error if there is none yet."""
+    path = current_path(spark, layout.curated(name))
+    if path is None:
+        raise FileNotFoundError(f"no curated {name} in {layout.curated(name)}")
+    return read_curated(spark, path, schema, layout.curated_format)
 
 
 def orders_job(spark: SparkSession, layout: Layout) -> tuple[DataFrame, int, int]:
     raw = newest_orders(spark, layout.tables_dir)
-    rows_in = raw.count()
-    out, rows_out = _write_and_reload(curate_orders(raw), layout, "orders", schemas.CURATED_ORDERS)
-    return out, rows_in, rows_out
+    return _write_and_reload(curate_orders(raw), layout, "orders", schemas.CURATED_ORDERS, raw.count())
 
 
 def inventory_job(spark: SparkSession, layout: Layout) -> tuple[DataFrame, int, int]:
     raw = newest_inventory(spark, layout.tables_dir)
-    rows_in = raw.count()
-    out, rows_out = _write_and_reload(
-        curate_inventory(raw), layout, "inventory", schemas.CURATED_INVENTORY
-    )
-    return out, rows_in, rows_out
+    return _write_and_reload(curate_inventory(raw), layout, "inventory", schemas.CURATED_INVENTORY, raw.count())
 
 
 def status_job(spark: SparkSession, layout: Layout) -> tuple[DataFrame, int, int]:
     raw = landed.read_landed(spark, layout.tables_dir, landed.STATUS)
-    rows_in = raw.count()
-    orders = read_curated(spark, layout.curated("orders"), schemas.CURATED_ORDERS, layout.curated_format)
-    out, rows_out = _write_and_reload(
-        curate_status_events(raw, orders), layout, "status", schemas.CURATED_STATUS
+    orders = curated_table(spark, layout, "orders", schemas.CURATED_ORDERS)
+    return _write_and_reload(
+        curate_status_events(raw, orders), layout, "status", schemas.CURATED_STATUS, raw.count()
     )
-    return out, rows_in, rows_out
 
 
 def gps_job(spark: SparkSession, layout: Layout, **skew) -> tuple[DataFrame, int, int]:
     raw = landed.read_landed(spark, layout.tables_dir, landed.GPS)
-    rows_in = raw.count()
-    status = read_curated(spark, layout.curated("status"), schemas.CURATED_STATUS, layout.curated_format)
-    out, rows_out = _write_and_reload(
-        curate_gps_events(raw, status, **skew), layout, "gps", schemas.CURATED_GPS
+    status = curated_table(spark, layout, "status", schemas.CURATED_STATUS)
+    return _write_and_reload(
+        curate_gps_events(raw, status, **skew), layout, "gps", schemas.CURATED_GPS, raw.count()
     )
-    return out, rows_in, rows_out
 
 
 def run_curate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,22 +106,16 @@ def _merge_job(spark, layout, name, raw, to_reps, merge_state):
     if pending.limit(1).count() > 0:
         new_rows = raw.join(pending.select("source_file"), "source_file", "left_semi")
         state = merge_state(state, to_reps(new_rows))
-        write_next(state, layout.state(name), _version(spark, layout.state(name)))
+        write_next(state, layout.state(name))
         all_files = pending.select("source_file", "stamp")
         if merged is not None:
             all_files = merged.select("source_file", "stamp").unionByName(all_files)
-        write_next(all_files.distinct(), layout.state(f"{name}_files"), _version(spark, layout.state(f"{name}_files")))
+        write_next(all_files.distinct(), layout.state(f"{name}_files"))
         state = read_current(spark, layout.state(name))
     merged = read_current(spark, layout.state(f"{name}_files"))
     return state, _newest_stamped_file(merged) if merged is not None else None
 
 
-def _version(spark, base):
-    from parcelflow.sinks.versioned import current_version
-
-    return current_version(spark, base)
-
-
 def run_merge_order_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every stamped orders snapshot not merged before; return the current table."""
     layout = Layout.for_tables(spark, tables_dir)
@@ -321,8 +315,8 @@ def run_incremental_status_merge(spark: SparkSession, tables_dir: str) -> DataFr
     if pending.limit(1).count() > 0:
         new_rows = status_event_rows(raw.join(pending, "source_file", "left_semi"))
         nxt = merge_status_state(state, new_rows)
-        write_next(nxt, layout.state("status_events"), _version(spark, layout.state("status_events")))
+        write_next(nxt, layout.state("status_events"))
         all_files = pending if merged is None else merged.unionByName(pending)
-        write_next(all_files.distinct(), layout.state("status_events_files"), _version(spark, layout.state("status_events_files")))
+        write_next(all_files.distinct(), layout.state("status_events_files"))
         state = read_current(spark, layout.state("status_events"))
     return present_status(state, curated_orders_frame(spark, tables_dir))

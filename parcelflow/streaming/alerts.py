@@ -24,14 +24,15 @@ from parcelflow.streaming.runner import control_stream, drain, ensure_folder, me
 # The state function runs in Python workers; ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STALE_AFTER_SECONDS = 15 * 60
+STALE_AFTER = 15 * 60 * 1_000_000
 OPEN_STATUSES = ("picked_up", "in_transit")
 CLOSED_STATUSES = ("delivered", "cancelled")
 
 ALERT_SCHEMA = (
     "courier_id string, silent_since timestamp, alert_time timestamp, open_orders int, order_id bigint"
 )
-ALERT_STATE = "last_seen_us long, orders string"
+ALERT_STATE = "memory string"
+STATUS_ORDER = (*OPEN_STATUSES, *CLOSED_STATUSES)
 
 
 def courier_activity(gps_messages: DataFrame, status_messages: DataFrame) -> DataFrame:
@@ -51,60 +52,123 @@ def courier_activity(gps_messages: DataFrame, status_messages: DataFrame) -> Dat
         parse_event_time("ts").alias("event_time"),
         "order_id",
         canonical_event_status("status").alias("status"),
-    ).where(F.col("order_id").isNotNull())
+    ).where(F.col("order_id").isNotNull() & F.col("status").isin(*STATUS_ORDER))
     both = pings.unionByName(events)
     return both.where(F.col("courier_id").isNotNull() & F.col("event_time").isNotNull())
 
 
+class CourierWatch:
+    """What is remembered of one courier: last ping, open orders, and events still to be judged.
+
+    Times are microseconds. Events wait until the watermark has passed them
+    and are then taken in time order, so alerts do not depend on how messages
+    were batched. Of the pings of each quarter of an hour only the first and
+    the last are kept; those between cannot border a silence.
+    """
+
+    def __init__(self, memory: str | None = None):
+        known = json.loads(memory) if memory else {}
+        self.last_ping = known.get("last_ping")
+        self.alerted = known.get("alerted", False)
+        self.open_orders = {int(order): at for order, at in known.get("open_orders", {}).items()}
+        self.pings = {int(slot): times for slot, times in known.get("pings", {}).items()}
+        self.events = {tuple(event) for event in known.get("events", [])}
+
+    def memory(self) -> str:
+        return json.dumps(vars(self) | {"events": sorted(self.events)})
+
+    def add_pings(self, times) -> None:
+        for slot, group in times.groupby(times // STALE_AFTER):
+            first, last = self.pings.get(int(slot), (group.iloc[0], group.iloc[0]))
+            self.pings[int(slot)] = [int(min(first, group.min())), int(max(last, group.max()))]
+
+    def add_events(self, times, orders, statuses) -> None:
+        self.events |= {
+            (int(t), STATUS_ORDER.index(status), int(order)) for t, order, status in zip(times, orders, statuses)
+        }
+
+    def _deadline(self) -> int | None:
+        """When the present silence becomes an alert, if a courier with open orders stays silent."""
+        silent = self.last_ping is not None and not self.alerted and self.open_orders
+        return self.last_ping + STALE_AFTER if silent else None
+
+    def _alert(self, at: int) -> tuple:
+        self.alerted = True
+        newest = max(self.open_orders, key=lambda order: (self.open_orders[order], order))
+        return self.last_ping, at, len(self.open_orders), newest
+
+    def judge(self, until: int) -> list[tuple]:
+        """Alerts (silent_since, alert_time, open_orders, order_id) up to the time ``until``."""
+        ping_times = {t for times in self.pings.values() for t in times if t <= until}
+        events = sorted(event for event in self.events if event[0] <= until)
+        alerts = []
+        for now in sorted(ping_times | {event[0] for event in events}):
+            deadline = self._deadline()
+            if deadline is not None and deadline < now:
+                alerts.append(self._alert(deadline))
+            if now in ping_times:
+                self.last_ping, self.alerted = now, False
+            while events and events[0][0] == now:
+                _, status, order = events.pop(0)
+                if STATUS_ORDER[status] in OPEN_STATUSES:
+                    self.open_orders[order] = now
+                else:
+                    self.open_orders.pop(order, None)
+            deadline = self._deadline()
+            if deadline is not None and deadline <= now:
+                alerts.append(self._alert(now))
+        deadline = self._deadline()
+        if deadline is not None and deadline < until:
+            alerts.append(self._alert(deadline))
+        self.events = {event for event in self.events if event[0] > until}
+        waiting = {slot: [t for t in times if t > until] for slot, times in self.pings.items()}
+        self.pings = {slot: [times[0], times[-1]] for slot, times in waiting.items() if times}
+        return alerts
+
+    def next_look(self) -> int | None:
+        """The earliest time at which there is something to judge."""
+        times = [t for t, _ in self.pings.values()] + [event[0] for event in self.events]
+        deadline = self._deadline()
+        return min(times + ([] if deadline is None else [deadline]), default=None)
+
+
 def _watch_courier(key, batches, state):
-    """Keyed state: last activity time and the latest status of each order."""
-    courier = key[0]
-    if state.hasTimedOut:
-        last_seen, orders = state.get
-        orders = json.loads(orders)
-        open_orders = {o: v for o, v in orders.items() if v[1] in OPEN_STATUSES}
-        state.update((last_seen, json.dumps(orders)))
-        if courier is not None and open_orders:
-            latest = max(open_orders.items(), key=lambda kv: (kv[1][0], int(kv[0])))
-            yield pd.DataFrame(
-                {
-                    "courier_id": [courier],
-                    "silent_since": [pd.Timestamp(last_seen, unit="us")],
-                    "alert_time": [pd.Timestamp(last_seen + STALE_AFTER_SECONDS * 1_000_000, unit="us")],
-                    "open_orders": [len(open_orders)],
-                    "order_id": [int(latest[0])],
-                }
-            )
+    """State function: takes in new activity, then judges all that the watermark has passed."""
+    if key[0] is None:
         return
-    last_seen, orders = state.get if state.exists else (None, "{}")
-    orders = json.loads(orders)
-    for pdf in batches:
-        pdf = pdf[~pdf["_flush"].astype(bool)]
-        if pdf.empty:
-            continue
-        times = pdf["event_time"].astype("int64") // 1000
-        newest = int(times.max())
-        last_seen = newest if last_seen is None else max(last_seen, newest)
-        status_rows = pdf[pdf["kind"] == "status"]
-        for order_id, t, status in zip(
-            status_rows["order_id"], status_rows["event_time"].astype("int64") // 1000, status_rows["status"]
-        ):
-            key_o = str(int(order_id))
-            seen = orders.get(key_o)
-            rank = OPEN_STATUSES + ("unknown",) + CLOSED_STATUSES
-            candidate = [int(t), status]
-            if seen is None or (candidate[0], rank.index(status)) > (seen[0], rank.index(seen[1])):
-                orders[key_o] = candidate
-    orders = {o: v for o, v in orders.items() if v[1] not in CLOSED_STATUSES}
-    if courier is None:
-        return
-    state.update((last_seen, json.dumps(orders)))
-    if last_seen is not None and any(v[1] in OPEN_STATUSES for v in orders.values()):
-        state.setTimeoutTimestamp(last_seen // 1000 + STALE_AFTER_SECONDS * 1000)
+    watch = CourierWatch(state.get[0] if state.exists else None)
+    if not state.hasTimedOut:
+        for rows in batches:
+            times = rows["event_time"].astype("datetime64[us]").astype("int64")
+            ping = rows["kind"] == "ping"
+            watch.add_pings(times[ping])
+            watch.add_events(times[~ping], rows["order_id"][~ping], rows["status"][~ping])
+    watermark = state.getCurrentWatermarkMs()
+    alerts = watch.judge(watermark * 1000)
+    state.update((watch.memory(),))
+    look = watch.next_look()
+    if look is not None:
+        state.setTimeoutTimestamp(max(look // 1000, watermark) + 1)
+    if alerts:
+        since, at, open_orders, order_id = zip(*alerts)
+        yield pd.DataFrame(
+            {
+                "courier_id": key[0],
+                "silent_since": pd.to_datetime(since, unit="us"),
+                "alert_time": pd.to_datetime(at, unit="us"),
+                "open_orders": open_orders,
+                "order_id": order_id,
+            }
+        )
 
 
 def stream_stale_courier_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts for couriers with an open order and fifteen minutes without activity."""
+    """One alert for each silence of over fifteen minutes between pings during which an order is open.
+
+    Alerts are final: they come once pings that are ``LATENESS`` late can no
+    longer end the silence. An order picked up during a silence raises the
+    alert at its pick-up. Couriers that never sent a ping raise none.
+    """
     Layout.for_tables(spark, tables_dir)
     run = fresh_folder(spark, "streams", "stale_alerts")
     control = ensure_folder(spark, f"{run}/control")
@@ -136,6 +200,8 @@ def stream_stale_courier_alerts(spark: SparkSession, tables_dir: str) -> DataFra
 # --- late-event audit -------------------------------------------------------------------
 
 WATERMARK_DELAY_SECONDS = 600
+# A stream's messages are spread over tasks by the minute of their arrival.
+AUDIT_BUCKET_SECONDS = 60
 AUDIT_SCHEMA = "source string, hour_start timestamp, messages bigint, late_messages bigint"
 
 
@@ -158,7 +224,13 @@ def mark_late(batch: DataFrame, carried: DataFrame | None) -> DataFrame:
     minutes.
     """
     seen = running_max_before(
-        batch, "source", ["publish_time", "message_id"], "publish_time", "event_time", "_seen"
+        batch,
+        "source",
+        ["publish_time", "message_id"],
+        "publish_time",
+        "event_time",
+        "_seen",
+        bucket_seconds=AUDIT_BUCKET_SECONDS,
     )
     if carried is not None:
         seen = seen.join(F.broadcast(carried), "source", "left").withColumn(
@@ -204,22 +276,22 @@ class LateAudit:
 
 
 def stream_late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per stream and event hour: messages, and those behind the ten-minute watermark on arrival."""
-    Layout.for_tables(spark, tables_dir)
-    run = fresh_folder(spark, "streams", "late_audit")
-    audit = LateAudit(f"{run}/audit")
+    """Per stream and event hour: messages, and those behind the ten-minute watermark on arrival; a later call goes on."""
+    layout = Layout.for_tables(spark, tables_dir)
+    folder = layout.landing("late_audit")
+    audit = LateAudit(folder)
     stream = arrivals(spark, tables_dir)
 
     def start(trigger):
         return (
             stream.writeStream.foreachBatch(audit)
-            .option("checkpointLocation", f"{run}/checkpoint")
+            .option("checkpointLocation", layout.checkpoint("late_audit"))
             .trigger(**trigger)
             .start()
         )
 
     drain(spark, start, None)
-    counts = spark.read.parquet(f"{run}/audit/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
     return counts.groupBy("source", "hour_start").agg(
         F.sum("messages").cast("bigint").alias("messages"),
         F.sum("late_messages").cast("bigint").alias("late_messages"),

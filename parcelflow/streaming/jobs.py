@@ -10,7 +10,7 @@ with a watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow import schemas
@@ -37,6 +37,7 @@ from parcelflow.sinks.files import (
     free_stamp,
     record_manifest,
 )
+from parcelflow.sinks.versioned import read_current, write_next
 from parcelflow.sources import landed
 from parcelflow.sources.files import read_csv_typed
 from parcelflow.streaming.runner import (
@@ -78,9 +79,6 @@ def decoded_status(messages: DataFrame) -> DataFrame:
     return _decoded(messages, status_fields)
 
 
-
-
-
 # --- ingest: stamped CSV micro-batches plus quarantine ------------------------------
 
 
@@ -402,52 +400,46 @@ def stream_status_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFra
 # --- latest position: keyed upserts -------------------------------------------------------
 
 
+POSITION_SCHEMA = "courier_id string, event_time timestamp, lat double, lon double"
+
+
 class PositionTable:
-    """``foreachBatch`` sink keeping one current row per courier.
+    """``foreachBatch`` sink keeping a table of one current row per courier.
 
-    Each batch's candidates are written under their batch id; readers keep,
-    per courier, the greatest (event_time, lat, lon), so a late message
-    never replaces a newer fix and a replayed batch changes nothing.
+    Each batch is merged into the next version of the table: per courier the
+    greatest (event_time, lat, lon) stays, so a late message never replaces a
+    newer fix and a replayed batch changes nothing.
     """
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    def __init__(self, table: str):
+        self.table = table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        best = batch.groupBy("courier_id").agg(F.max(F.struct("event_time", "lat", "lon")).alias("_b"))
-        best.select("courier_id", "_b.event_time", "_b.lat", "_b.lon").write.mode("overwrite").parquet(
-            f"{self.folder}/batch_id={batch_id}"
-        )
-
-
-def current_positions(spark: SparkSession, folder: str) -> DataFrame:
-    rows = spark.read.parquet(folder)
-    return (
-        rows.groupBy("courier_id")
-        .agg(F.max(F.struct("event_time", "lat", "lon")).alias("_b"))
-        .select("courier_id", "_b.event_time", "_b.lat", "_b.lon")
-    )
+        current = read_current(batch.sparkSession, self.table)
+        rows = batch if current is None else batch.unionByName(current)
+        best = rows.groupBy("courier_id").agg(F.max(F.struct("event_time", "lat", "lon")).alias("best"))
+        write_next(best.select("courier_id", "best.*"), self.table)
 
 
 def stream_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each courier's latest valid position, maintained continuously."""
-    Layout.for_tables(spark, tables_dir)
-    run = fresh_folder(spark, "streams", "latest_position")
+    """Each courier's latest valid position, maintained continuously; a later call goes on with new messages."""
+    layout = Layout.for_tables(spark, tables_dir)
     pings = decoded_gps(message_stream(spark, tables_dir, landed.GPS_MESSAGES)).select(
         "courier_id", "lat", "lon", parse_event_time("ts").alias("event_time")
     ).where(F.col("courier_id").isNotNull() & F.col("event_time").isNotNull() & valid_coordinates("lat", "lon"))
-    table = PositionTable(f"{run}/table")
+    table = PositionTable(layout.state("latest_position"))
 
     def start(trigger):
         return (
             pings.writeStream.foreachBatch(table)
-            .option("checkpointLocation", f"{run}/checkpoint")
+            .option("checkpointLocation", layout.checkpoint("latest_position"))
             .trigger(**trigger)
             .start()
         )
 
     drain(spark, start, None)
-    return current_positions(spark, f"{run}/table")
+    positions = read_current(spark, table.table)
+    return spark.createDataFrame([], POSITION_SCHEMA) if positions is None else positions
 
 
 # --- stream-stream join ----------------------------------------------------------------------
@@ -455,10 +447,19 @@ def stream_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 JOIN_SECONDS = 300
 
 
+def _slot(time_col: str) -> Column:
+    return F.floor(F.unix_micros(time_col) / F.lit(JOIN_SECONDS * 1_000_000))
+
+
 def stream_gps_status_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every ping of the same courier within five minutes of a status event."""
-    Layout.for_tables(spark, tables_dir)
-    run = fresh_folder(spark, "streams", "gps_status_join")
+    """Every ping of the same courier within five minutes of a status event; a later call goes on.
+
+    Both sides also meet on five-minute slots of time, so that a busy
+    courier's rows are spread over tasks. A ping has one slot, an event its
+    own and both neighbours, so each pair meets once.
+    """
+    layout = Layout.for_tables(spark, tables_dir)
+    folder, checkpoint = layout.landing("gps_status_join"), layout.checkpoint("gps_status_join")
     status = (
         decoded_status(message_stream(spark, tables_dir, landed.STATUS_MESSAGES))
         .select(
@@ -472,6 +473,7 @@ def stream_gps_status_join(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withWatermark("status_ts", LATENESS)
         .dropDuplicatesWithinWatermark(["message_id"])
         .drop("message_id")
+        .withColumn("s_slot", F.explode(F.sequence(_slot("status_ts") - 1, _slot("status_ts") + 1)))
     )
     pings = (
         decoded_gps(message_stream(spark, tables_dir, landed.GPS_MESSAGES))
@@ -486,9 +488,11 @@ def stream_gps_status_join(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withWatermark("ping_time", LATENESS)
         .dropDuplicatesWithinWatermark(["message_id"])
         .drop("message_id")
+        .withColumn("p_slot", _slot("ping_time"))
     )
     cond = (
         (F.col("s_courier") == F.col("p_courier"))
+        & (F.col("s_slot") == F.col("p_slot"))
         & (F.col("ping_time") >= F.col("status_ts") - F.expr(f"INTERVAL {JOIN_SECONDS} SECONDS"))
         & (F.col("ping_time") <= F.col("status_ts") + F.expr(f"INTERVAL {JOIN_SECONDS} SECONDS"))
     )
@@ -500,11 +504,11 @@ def stream_gps_status_join(spark: SparkSession, tables_dir: str) -> DataFrame:
         return (
             joined.writeStream.format("parquet")
             .outputMode("append")
-            .option("path", f"{run}/out")
-            .option("checkpointLocation", f"{run}/checkpoint")
+            .option("path", folder)
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )
 
     drain(spark, start, None)
-    return spark.read.schema(joined.schema).parquet(f"{run}/out")
+    return spark.read.schema(joined.schema).parquet(folder)

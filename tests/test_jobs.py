@@ -7,6 +7,7 @@ import pytest
 
 from parcelflow.layout import Layout
 from parcelflow.plans import curation, snapshots
+from parcelflow.sinks.versioned import read_current, write_next
 
 ORDERS = "order_id bigint, customer_id string, item_id bigint, quantity int, price double, status string, order_ts string, source_file string"
 INVENTORY = "_id string, item_id bigint, name string, category string, warehouse string, stock_level int, last_update string, tags array<string>, source_file string"
@@ -35,9 +36,19 @@ def test_curate_all_stops_at_first_failure(spark):
     with pytest.raises(Exception):
         curation.curate_all(spark, layout)
     # orders and inventory finished and were written; status failed, so GPS never ran
-    assert spark.read.parquet(layout.curated("orders")).count() == 2
+    assert read_current(spark, layout.curated("orders")).count() == 2
+    assert read_current(spark, layout.curated("gps")) is None
+
+
+def test_a_failed_write_leaves_the_table_and_earlier_frames(spark, tmp_path):
+    table = str(tmp_path / "table")
+    write_next(spark.range(3), table)
+    earlier = read_current(spark, table)
     with pytest.raises(Exception):
-        spark.read.parquet(layout.curated("gps")).count()
+        write_next(spark.range(9).selectExpr("if(id = 8, raise_error('stop'), id) AS id"), table)
+    assert read_current(spark, table).count() == 3
+    write_next(spark.range(5), table)
+    assert (earlier.count(), read_current(spark, table).count()) == (3, 5)
 
 
 def test_curate_all_reports_counts(spark):

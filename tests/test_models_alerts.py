@@ -1,8 +1,10 @@
 """Model, clustering and alert outputs checked by held-out accuracy and batch recomputation."""
 
+import datetime as dt
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,28 +50,85 @@ def test_hotspots_cover_every_located_delivery(spark, tables):
         assert -90 <= r["center_lat"] <= 90 and -180 <= r["center_lon"] <= 180
 
 
-def test_alerts_match_final_open_orders(spark, tables):
-    got = {r["courier_id"]: r for r in alerts.stream_stale_courier_alerts(spark, tables).collect()}
+def test_eta_history_holds_only_deliveries_before_the_pick_up(spark):
+    """Order 1 is delivered at 10:30, order 2 is under way from 10:10 to 12:00; order 3 starts at 11:00."""
+    times = "first_pickup timestamp, first_transit timestamp, first_delivered timestamp"
+    life = spark.createDataFrame(
+        [
+            (1, _at(10, 0), None, _at(10, 30), 30.0),
+            (2, _at(10, 10), None, _at(12, 0), 110.0),
+            (3, _at(11, 0), None, None, None),
+        ],
+        f"order_id bigint, {times}, delivery_minutes double",
+    )
+    events = life.selectExpr("order_id", "'C1' AS courier_id", "'picked_up' AS status", "first_pickup AS ts")
+    pings = spark.createDataFrame([], "courier_id string, event_time timestamp, lat double, lon double")
+    rows = {r["order_id"]: r for r in models.eta_features(life, events, pings).collect()}
+    assert [rows[i]["prior_deliveries"] for i in (1, 2, 3)] == [0, 0, 1]
+    assert rows[3]["prior_mean_minutes"] == 30.0
+
+
+def _at(hour, minute):
+    return dt.datetime(2026, 3, 2, hour, minute, tzinfo=dt.timezone.utc)
+
+
+def _minutes(*values):
+    return pd.Series([v * 60_000_000 for v in values], dtype="int64")
+
+
+def test_one_alert_for_a_silence_however_messages_are_batched():
+    """Pings until minute 20, none for two hours, then pings again; order 7 is open all the time."""
+    pings = [*range(0, 21, 5), *range(140, 161, 5)]
+    whole = alerts.CourierWatch()
+    whole.add_events(_minutes(1), [7], ["picked_up"])
+    whole.add_pings(_minutes(*pings))
+    want = [(20 * 60_000_000, 35 * 60_000_000, 1, 7)]
+    assert whole.judge(160 * 60_000_000) == want
+
+    got, memory = [], None
+    for k, minute in enumerate(reversed(pings)):
+        watch = alerts.CourierWatch(memory)
+        watch.add_pings(_minutes(minute))
+        if k == 3:
+            watch.add_events(_minutes(1), [7], ["picked_up"])
+        memory = watch.memory()
+    for until in range(0, 161, 7):
+        watch = alerts.CourierWatch(memory)
+        got += watch.judge(until * 60_000_000)
+        memory = watch.memory()
+    assert got == want
+
+
+def test_closed_orders_stay_closed_and_late_pick_ups_raise_the_alert():
+    watch = alerts.CourierWatch()
+    watch.add_pings(_minutes(0))
+    watch.add_events(_minutes(5, 2, 40), [1, 1, 2], ["delivered", "picked_up", "picked_up"])
+    assert watch.judge(600 * 60_000_000) == [(0, 40 * 60_000_000, 1, 2)]
+
+
+def test_alerts_match_a_search_of_every_silence(spark, tables):
+    got = Counter(tuple(r) for r in alerts.stream_stale_courier_alerts(spark, tables).collect())
     activity = alerts.courier_activity(
         landed.read_landed(spark, tables, landed.GPS_MESSAGES), landed.read_landed(spark, tables, landed.STATUS_MESSAGES)
     )
-    from parcelflow.functions.status import event_stage_rank
-
-    last_seen = activity.groupBy("courier_id").agg(F.max("event_time").alias("last_seen"))
-    latest = (
-        activity.where(F.col("kind") == "status")
-        .groupBy("courier_id", "order_id")
-        .agg(F.max(F.struct("event_time", event_stage_rank("status").alias("r"), "status")).alias("l"))
-        .where(F.col("l.status").isin("picked_up", "in_transit"))
-        .groupBy("courier_id")
-        .agg(F.count(F.lit(1)).alias("open_orders"), F.max(F.struct("l.event_time", "order_id")).alias("newest"))
-    )
-    want = {
-        r["courier_id"]: r
-        for r in latest.join(last_seen, "courier_id").collect()
-    }
-    assert set(got) == set(want)
-    for courier, r in want.items():
-        assert got[courier]["silent_since"] == r["last_seen"]
-        assert got[courier]["open_orders"] == r["open_orders"]
-        assert got[courier]["order_id"] == r["newest"]["order_id"]
+    pings, events = defaultdict(set), defaultdict(set)
+    for r in activity.collect():
+        if r["kind"] == "ping":
+            pings[r["courier_id"]].add(r["event_time"])
+        else:
+            rank = alerts.STATUS_ORDER.index(r["status"])
+            events[r["courier_id"]].add((r["event_time"], rank, r["order_id"]))
+    want, wait = Counter(), dt.timedelta(minutes=15)
+    for courier, times in pings.items():
+        times = sorted(times)
+        for last, following in zip(times, [*times[1:], dt.datetime.max]):
+            if following - last <= wait:
+                continue
+            changes = {t for t, _, _ in events[courier] if last + wait < t < following}
+            for moment in sorted(changes | {last + wait}):
+                latest = {order: (t, rank) for t, rank, order in sorted(events[courier]) if t <= moment}
+                still_open = {(t, order) for order, (t, rank) in latest.items() if rank < len(alerts.OPEN_STATUSES)}
+                if still_open:
+                    want[(courier, last, moment, len(still_open), max(still_open)[1])] += 1
+                    break
+    assert got == want and want

@@ -153,7 +153,7 @@ def test_stops_match_sequential_scan(spark):
 
     rows = _track(spark)
     df = spark.createDataFrame(rows, "courier_id string, event_time timestamp, lat double, lon double")
-    got = sorted(tuple(r) for r in tracks.stops(df, buckets=3).collect())
+    got = sorted(tuple(r) for r in tracks.stops(df).collect())
     want = []
     for courier in ("A", "B"):
         pts = sorted((t, la, lo) for c, t, la, lo in rows if c == courier)
@@ -175,7 +175,7 @@ def test_simplified_track_stays_within_tolerance(spark):
 
     rows = _track(spark)
     df = spark.createDataFrame(rows, "courier_id string, event_time timestamp, lat double, lon double")
-    kept = tracks.simplify_tracks(df, 1800, tolerance_m=10.0, chunk_seconds=600, buckets=4).collect()
+    kept = tracks.simplify_tracks(df, 1800, tolerance_m=10.0, chunk_seconds=600).collect()
     for courier in ("A", "B"):
         path = sorted((r["event_time"], r["lat"], r["lon"]) for r in kept if r["courier_id"] == courier)
         pts = sorted((t, la, lo) for c, t, la, lo in rows if c == courier)

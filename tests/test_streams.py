@@ -170,7 +170,10 @@ def test_streams_go_on_after_a_stop_over_a_folder_of_parts(spark, tmp_path, sf00
     table = f"{tmp_path}/gps_messages.parquet"
     for half in halves:
         half.repartition(3).write.mode("append").parquet(table)
-        landed = {job: job(spark, str(tmp_path)) for job in (jobs.ingest_gps_messages, jobs.stream_gps_to_files)}
+        landed = {
+            job: job(spark, str(tmp_path))
+            for job in (jobs.ingest_gps_messages, jobs.stream_gps_to_files, jobs.stream_latest_position)
+        }
     whole = {job: job(spark, sf001) for job in landed}
     for job, got in landed.items():
         assert got.count() == whole[job].count() > 0

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.llm.bloom import might_contain, seen_filters
+from parcelflow.session import stored
 
 KEY_CHARS = 10
 # 8 MB a filter. More distinct lines than about ten million only mean more suspects.
@@ -77,10 +78,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         .where("found.suspected")
         .select("doc", "text_hash", "line", "found.marks.a", "found.marks.b")
     )
-    holders = (
+    # Read from a table of its own, this side lets the join split a line that very many documents hold.
+    holders = stored(
         suspects.groupBy("a", "b")
         .agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-        .where(F.col("first") < F.col("last"))
+        .where(F.col("first") < F.col("last")),
+        "repeated_lines",
     )
     drops = (
         suspects.join(holders, ["a", "b"])

@@ -163,6 +163,9 @@ def valid_pings_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- jobs ---------------------------------------------------------------------
+#
+# Each takes the rows to curate, e.g. ``read_newest`` of a landing folder; without
+# them it reads the landed tables of the layout.
 
 
 def _write_and_reload(df: DataFrame, layout: Layout, name: str, schema, rows_in: int) -> tuple[DataFrame, int, int]:
@@ -181,26 +184,34 @@ def curated_table(spark: SparkSession, layout: Layout, name: str, schema) -> Dat
     return read_curated(spark, path, schema, layout.curated_format)
 
 
-def orders_job(spark: SparkSession, layout: Layout) -> tuple[DataFrame, int, int]:
-    raw = newest_orders(spark, layout.tables_dir)
+def orders_job(
+    spark: SparkSession, layout: Layout, raw: DataFrame | None = None
+) -> tuple[DataFrame, int, int]:
+    raw = newest_orders(spark, layout.tables_dir) if raw is None else raw
     return _write_and_reload(curate_orders(raw), layout, "orders", schemas.CURATED_ORDERS, raw.count())
 
 
-def inventory_job(spark: SparkSession, layout: Layout) -> tuple[DataFrame, int, int]:
-    raw = newest_inventory(spark, layout.tables_dir)
+def inventory_job(
+    spark: SparkSession, layout: Layout, raw: DataFrame | None = None
+) -> tuple[DataFrame, int, int]:
+    raw = newest_inventory(spark, layout.tables_dir) if raw is None else raw
     return _write_and_reload(curate_inventory(raw), layout, "inventory", schemas.CURATED_INVENTORY, raw.count())
 
 
-def status_job(spark: SparkSession, layout: Layout) -> tuple[DataFrame, int, int]:
-    raw = landed.read_landed(spark, layout.tables_dir, landed.STATUS)
+def status_job(
+    spark: SparkSession, layout: Layout, raw: DataFrame | None = None
+) -> tuple[DataFrame, int, int]:
+    raw = landed.read_landed(spark, layout.tables_dir, landed.STATUS) if raw is None else raw
     orders = curated_table(spark, layout, "orders", schemas.CURATED_ORDERS)
     return _write_and_reload(
         curate_status_events(raw, orders), layout, "status", schemas.CURATED_STATUS, raw.count()
     )
 
 
-def gps_job(spark: SparkSession, layout: Layout, **skew) -> tuple[DataFrame, int, int]:
-    raw = landed.read_landed(spark, layout.tables_dir, landed.GPS)
+def gps_job(
+    spark: SparkSession, layout: Layout, raw: DataFrame | None = None, **skew
+) -> tuple[DataFrame, int, int]:
+    raw = landed.read_landed(spark, layout.tables_dir, landed.GPS) if raw is None else raw
     status = curated_table(spark, layout, "status", schemas.CURATED_STATUS)
     return _write_and_reload(
         curate_gps_events(raw, status, **skew), layout, "gps", schemas.CURATED_GPS, raw.count()

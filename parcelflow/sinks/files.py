@@ -12,9 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
 
-from parcelflow.sources.files import CSV_READ_OPTIONS
+from parcelflow.sources.files import CSV_READ_OPTIONS, MANIFEST_SCHEMA, manifest_path, read_manifest
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -24,15 +24,6 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-MANIFEST_SCHEMA = StructType(
-    [
-        StructField("stamp", TimestampType(), True),
-        StructField("batch_id", LongType(), True),
-        StructField("path", StringType(), True),
-        StructField("rows", LongType(), True),
-    ]
-)
-
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
 
@@ -56,10 +47,6 @@ def utc_stamp(moment: dt.datetime | None = None) -> str:
     return moment.astimezone(dt.timezone.utc).strftime(STAMP_FORMAT)
 
 
-def manifest_path(folder: str) -> str:
-    return f"{folder.rstrip('/')}/_manifest"
-
-
 def record_manifest(
     spark: SparkSession, folder: str, stamp: str, batch_id: int, path: str, rows: int
 ) -> None:
@@ -71,17 +58,6 @@ def record_manifest(
     )
 
 
-def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path(folder)).select(
-            "stamp", F.col("batch_id").cast("long"), "path", "rows"
-        )
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], MANIFEST_SCHEMA)
-        raise
-
-
 def free_stamp(spark: SparkSession, folder: str) -> str:
     """The current second, or the one after the folder's newest entry if that is later."""
     newest = read_manifest(spark, folder).agg(F.max(F.unix_seconds("stamp"))).first()[0]

@@ -5,9 +5,12 @@ from collections import Counter
 
 import pytest
 
+from parcelflow import schemas
 from parcelflow.layout import Layout
 from parcelflow.plans import curation, snapshots
+from parcelflow.plans.extracts import extract_orders
 from parcelflow.sinks.versioned import read_current, write_next
+from parcelflow.sources.files import read_newest
 
 ORDERS = "order_id bigint, customer_id string, item_id bigint, quantity int, price double, status string, order_ts string, source_file string"
 INVENTORY = "_id string, item_id bigint, name string, category string, warehouse string, stock_level int, last_update string, tags array<string>, source_file string"
@@ -40,6 +43,19 @@ def test_curate_all_stops_at_first_failure(spark):
     assert read_current(spark, layout.curated("gps")) is None
 
 
+def test_curation_takes_the_newest_landed_snapshot(spark, tmp_path):
+    folder = str(tmp_path / "landing")
+    orders = _orders(spark).drop("source_file")
+    for stamp, rows in (("20260309_020000", orders), ("20260302_020000", orders.where("order_id = 1"))):
+        extract_orders(rows, folder, stamp)
+    layout = Layout.for_tables(spark, str(tmp_path))
+    curated, rows_in, rows_out = curation.orders_job(spark, layout, read_newest(spark, folder, schemas.RAW_ORDERS))
+    assert (rows_in, rows_out) == (3, 2)
+    assert {(r["order_id"], r["source_file"]) for r in curated.collect()} == {
+        (1, "orders_data_20260309_020000"), (2, "orders_data_20260309_020000")
+    }
+
+
 def test_a_failed_write_leaves_the_table_and_earlier_frames(spark, tmp_path):
     table = str(tmp_path / "table")
     write_next(spark.range(3), table)

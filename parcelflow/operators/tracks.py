@@ -31,7 +31,11 @@ def hops(pings: DataFrame, key: str = "courier_id") -> DataFrame:
     distinct = pings.select(key, "event_time", "lat", "lon").distinct()
     order = ["event_time", "lat", "lon"]
     paired = with_previous(distinct, key, "event_time", order, order, prefix="from_")
-    paired = paired.where(F.col("from_event_time").isNotNull())
+    return measured_hops(paired.where(F.col("from_event_time").isNotNull()))
+
+
+def measured_hops(paired: DataFrame) -> DataFrame:
+    """Distance, gap and speed from (from_event_time, from_lat, from_lon) to (event_time, lat, lon)."""
     gap = (F.unix_micros("event_time") - F.unix_micros("from_event_time")) / F.lit(1_000_000)
     dist = haversine_km("from_lat", "from_lon", "lat", "lon")
     paired = (

@@ -52,6 +52,9 @@ CHECKED_REPORTS = [
     "delivery_grid_heatmap",
     "category_sales",
     "courier_handover_groups",
+    "stock_reconciliation",
+    "delivery_trips",
+    "compact_landed_events",
 ]
 
 # Query names whose reference SQL file is named for what it computes.

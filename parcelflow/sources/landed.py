@@ -19,6 +19,7 @@ ORDERS = "raw_orders"
 INVENTORY = "raw_inventory"
 STATUS = "raw_status"
 GPS = "raw_gps"
+TRIP_GPS = "trip_gps"
 GPS_MESSAGES = "gps_messages"
 STATUS_MESSAGES = "status_messages"
 

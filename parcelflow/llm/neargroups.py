@@ -36,7 +36,8 @@ def near_groups(sketches: DataFrame, threshold: float) -> DataFrame:
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(members.join(sizes, "bucket"), "shared")
     partners, _ = seen_filters(shared.select(F.array("node").alias("nodes")), FILTER_BITS)
-    shingles = stored(filtered(sketches.select(F.col("row").alias("node"), "shingles"), "node", partners), "shingles")
+    sets = sketches.select(F.col("row").alias("node"), "shingles", F.size("shingles").alias("size"))
+    shingles = stored(filtered(sets, "node", partners), "shingles")
 
     meetings = shared.groupBy("node").agg(F.sum("size").alias("meetings"))
     leaders = shared.join(meetings, "node").groupBy("bucket").agg(F.max(F.struct("meetings", "node"))["node"].alias("leader"))
@@ -66,12 +67,13 @@ def _pairs_apart(shared: DataFrame, groups: DataFrame, shingles: DataFrame, thre
     placed = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"))
     ends = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     mixed = stored(placed.join(ends.where("low < high").select("bucket"), "bucket"), "mixed")
-    own = mixed.select("node").distinct().join(shingles, "node")
-    lone = own.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+    nodes = mixed.select("node").distinct()
+    lone = nodes.join(shingles, "node").select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
         F.count("*").alias("texts"), F.min("node").alias("node")
     )
     lone = lone.where("texts = 1").groupBy("node").agg(F.count("*").alias("lone"))
-    facts = own.select("node", F.size("shingles").alias("size")).join(lone, "node", "left")
+    # The stored sizes are read without the shingles, which need not move again.
+    facts = nodes.join(shingles.select("node", "size"), "node").join(lone, "node", "left")
     facts = facts.join(mixed.groupBy("node").agg(F.collect_set("bucket").alias("buckets")), "node")
     facts = facts.select("node", "buckets", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common"))
     # A text whose common part is too small even for the shortest partner has none.

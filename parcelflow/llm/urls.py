@@ -6,17 +6,17 @@ calibration run inside Spark's own operators.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.session import stored
 
 LONGEST_GRAM = 5
-# An n-gram is kept if it makes up this share of all n-grams of its length, so a model has at most 50,000.
-LEAST_SHARE = 1e-4
 SMOOTHING = 4.0
 # Of every five training URLs, the one that sets the threshold instead.
 FOLDS = 5
+# Counts of the model of accepted URLs and of that of rejected ones.
+SIDES = ("yes", "no")
 
 
 class Rule(NamedTuple):
@@ -48,63 +48,56 @@ def longest_rule(rules: list[Rule], host: Column, path: Column, value: str) -> C
     return found
 
 
-def _grams(url: Column) -> Column:
-    """For each character after the scheme: the n-grams that end there, shortest first."""
-    text = F.concat(F.lit("^"), F.lower(F.regexp_replace(url, r"(?s)^.*?://", "")), F.lit("$"))
-    at = F.sequence(F.lit(2), F.char_length(text))
-    return F.transform(
-        at, lambda i: F.array(*[F.when(i >= n, F.substring(text, i - n + 1, F.lit(n))) for n in range(1, LONGEST_GRAM + 1)])
-    )
+def _grams(urls: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns and, for each character after the scheme, the ``gram`` of up to five characters that ends there."""
+    text = F.concat(F.lit("^"), F.lower(F.regexp_replace("url", r"(?s)^.*?://", "")), F.lit("$"))
+    at = F.sequence(F.lit(2), F.char_length("_text"))
+    gram = F.transform(at, lambda i: F.substring("_text", F.greatest(i - LONGEST_GRAM + 1, F.lit(1)), F.least(i, F.lit(LONGEST_GRAM))))
+    return urls.withColumn("_text", text).select(*kept, F.explode(gram).alias("gram"))
+
+
+def _endings(gram: str) -> Column:
+    """The gram's last character, its last two, and so on up to the whole gram."""
+    return F.transform(F.sequence(F.lit(1), F.char_length(gram)), lambda n: F.right(F.col(gram), n))
+
+
+def gram_counts(urls: DataFrame) -> DataFrame:
+    """(gram, yes, no, yes_all, no_all): how often accepted and rejected URLs hold each n-gram, and its context.
+
+    ``urls`` has ``url`` and ``accepted`` (boolean). Every n-gram of up to five
+    characters is kept, so the models grow with the URLs they learn from.
+    """
+    longest = _grams(urls, "accepted").groupBy("gram").agg(F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no"))
+    grams = longest.select("yes", "no", F.explode(_endings("gram")).alias("gram")).groupBy("gram")
+    same_context = Window.partitionBy(F.expr("left(gram, char_length(gram) - 1)"))
+    return grams.agg(*[F.sum(s).alias(s) for s in SIDES]).withColumns({f"{s}_all": F.sum(s).over(same_context) for s in SIDES})
 
 
-def log_ratios(urls: DataFrame) -> DataFrame:
+def log_ratios(grams: DataFrame, counts: DataFrame) -> DataFrame:
     """(gram, ratio): how much likelier the gram's last character is in accepted URLs than in rejected ones.
 
-    ``urls`` has ``url`` and ``accepted`` (boolean). Each model's probability of a
-    character after its context is smoothed towards that after the next shorter
-    context. Rare n-grams are left out, which makes the order variable: a
-    character is judged in the longest context that is frequent enough.
+    Each model's probability of a character after its context is smoothed
+    towards that after the next shorter context. A character is judged in the
+    longest context in which it was seen; grams whose last character is new are left out.
     """
-    grams = urls.select("accepted", F.explode(_grams(F.col("url"))).alias("ends")).select("accepted", F.explode("ends").alias("gram"))
-    sides = {"yes": F.col("accepted"), "no": ~F.col("accepted")}
-    counts = grams.where(F.col("gram").isNotNull()).groupBy("gram").agg(*[F.count_if(c).alias(s) for s, c in sides.items()])
-    size = F.char_length("gram")
-    totals = counts.groupBy(size.alias("size")).agg(F.sum(F.col("yes") + F.col("no")).alias("all"))
-    common = stored(
-        counts.withColumn("size", size)
-        .join(F.broadcast(totals), "size")
-        .where(F.col("yes") + F.col("no") >= LEAST_SHARE * F.col("all"))
-        .select("gram", "size", "yes", "no"),
-        "grams",
-    )
-    context = F.expr("left(gram, size - 1)")
-    sums = common.groupBy("size", context.alias("context")).agg(*[F.sum(s).alias(f"{s}_all") for s in sides])
-    known = common.withColumn("context", context).join(sums, ["size", "context"])
-    models = None
-    for n in range(1, LONGEST_GRAM + 1):
-        level = known.where(F.col("size") == n)
-        if models is None:
-            shorter = {s: F.lit(1 / 256) for s in sides}
-        else:
-            lower = last.select(F.col("gram").alias("_shorter"), *[F.col(f"p_{s}").alias(f"q_{s}") for s in sides])
-            level = level.join(F.broadcast(lower), F.expr("substring(gram, 2)") == F.col("_shorter"), "left")
-            shorter = {s: F.coalesce(f"q_{s}", F.lit(1 / 256)) for s in sides}
-        last = level.select(
-            "gram", *[((F.col(s) + SMOOTHING * shorter[s]) / (F.col(f"{s}_all") + SMOOTHING)).alias(f"p_{s}") for s in sides]
-        )
-        models = last if models is None else models.unionByName(last)
-    return stored(models.select("gram", F.log(F.col("p_yes") / F.col("p_no")).alias("ratio")), "ratios")
-
-
-def url_scores(urls: DataFrame, ratios: DataFrame) -> DataFrame:
+    endings = grams.select(F.col("gram").alias("whole"), F.explode(_endings("gram")).alias("gram"))
+    known = F.struct(F.char_length("gram").alias("size"), *[c for s in SIDES for c in (s, f"{s}_all")])
+    found = endings.join(counts, "gram").groupBy("whole").agg(F.array_sort(F.collect_list(known)).alias("found"))
+
+    def chance(side: str) -> Column:
+        longer = lambda shorter, x: (x[side] + SMOOTHING * shorter) / (x[f"{side}_all"] + SMOOTHING)
+        return F.aggregate("found", F.lit(1 / 256), longer)
+
+    return found.select(F.col("whole").alias("gram"), F.log(chance("yes") / chance("no")).alias("ratio"))
+
+
+def url_scores(urls: DataFrame, counts: DataFrame) -> DataFrame:
     """(url, score): the mean log ratio over the characters of each distinct URL."""
-    rows = urls.select("url").distinct().select("url", F.explode(_grams(F.col("url"))).alias("ends"))
-    found = []
-    for n in range(LONGEST_GRAM, 0, -1):
-        model = ratios.where(F.char_length("gram") == n).select(F.col("gram").alias(f"_g{n}"), F.col("ratio").alias(f"_r{n}"))
-        rows = rows.join(F.broadcast(model), F.col("ends")[n - 1] == F.col(f"_g{n}"), "left")
-        found.append(F.col(f"_r{n}"))
-    return rows.groupBy("url").agg(F.avg(F.coalesce(*found, F.lit(0.0))).alias("score"))
+    numbered = stored(urls.select("url").distinct().withColumn("number", F.monotonically_increasing_id()), "urls")
+    rows = _grams(numbered, "number")
+    ratios = log_ratios(rows.select("gram").distinct(), counts)
+    means = rows.join(ratios, "gram", "left").groupBy("number").agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("score"))
+    return numbered.join(means, "number").select("url", "score")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -123,8 +116,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     judged = judged.withColumns({"rule": rule["text"], "ruled": rule["verdict"]})
     known = judged.where("ruled IS NOT NULL").select("url", (F.col("ruled") == "allow").alias("accepted")).distinct()
     held_out = F.pmod(F.crc32("url"), F.lit(FOLDS)) == 0
-    ratios = log_ratios(known.where(~held_out))
-    scores = stored(url_scores(judged.where("url IS NOT NULL"), ratios), "scores")
+    counts = gram_counts(known.where(~held_out))
+    scores = stored(url_scores(judged.where("url IS NOT NULL"), counts), "scores")
     checked = scores.join(known.where(held_out), "url")
     good, bad = F.when(F.col("accepted"), F.col("score")), F.when(~F.col("accepted"), F.col("score"))
     spread = [F.stddev_pop(side) + 1e-6 for side in (good, bad)]

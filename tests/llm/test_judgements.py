@@ -86,6 +86,17 @@ def test_url_models_tell_held_out_urls_apart(spark):
     assert sum(verdicts[k] == "allow" for k in range(600, 650)) >= 46 and sum(verdicts[k] == "block" for k in range(650, 700)) >= 46
 
 
+def test_rare_words_count_among_many_urls(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdeinrst", k=30))
+    # Two words of the same letters, each in ten URLs of one side.
+    rows = [f"http://{host}/{rare if k < 10 else ''}/{word()}" for host, rare in (("a.org", "tradesin"), ("b.org", "nidesart")) for k in range(4000)]
+    pages = spark.createDataFrame(list(enumerate([*rows, "http://x/tradesin", "http://x/nidesart"])), "page_id long, url string")
+    rules = [Rule("allow", "a.org", "/"), Rule("block", "b.org", "/")]
+    good, bad = (r["score"] for r in judge_urls(pages, rules).where("page_id >= 8000").orderBy("page_id").collect())
+    assert good - bad > 0.5
+
+
 def test_quality_on_held_out_documents(spark, make_docs, odd_rows):
     rng = random.Random(6)
     text = lambda good: " ".join("".join(rng.choices("abcdefgh", k=6)) + ("" if good else "!!") for _ in range(40))

@@ -1,9 +1,9 @@
 """Benchmark questions in documents, also with other numbers, names and units.
 
 Texts become templates: numbers, names and units turn into typed placeholders.
-Windows of template words are joined by hash, and a match counts only if the
-placeholders' values correspond: each value of the question must stand for one
-value in the document wherever it occurs.
+Windows of template words are joined by hash. Numbers and units may change
+freely, as equal ones in a question are often unrelated, but each name must
+stand for one name in the document wherever it occurs.
 """
 
 from collections.abc import Sequence
@@ -22,6 +22,7 @@ LEAST_WINDOWS = 6
 LEAST_LITERALS = 4
 FILTER_BITS = 1 << 24
 
+# A value's two lowest bits.
 NUMBER, NAME, UNIT = 1, 2, 3
 UNITS = (
     "mm cm m km inch inches ft feet yard yards mile miles mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound "
@@ -63,7 +64,8 @@ def template_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.nda
     after_number = np.zeros(len(starts), bool)
     after_number[1:] = types[:-1] == NUMBER
     types[after_number & ~opens & np.isin(literal, _unit_hashes())] = UNIT
-    return np.where(types > 0, ta.mixed(types), literal), np.where(types > 0, literal, 0).astype(np.uint64), at
+    values = np.where(types > 0, literal & ~np.uint64(3) | types, 0).astype(np.uint64)
+    return np.where(types > 0, ta.mixed(types), literal), values, at
 
 
 def windows(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -115,8 +117,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An item (item_id, text) is in a document (doc_id, text) if at least six of
     its windows of eight template words, or all if it has fewer, occur there at
-    one distance from their places in the item, and if the values of its
-    numbers, names and units correspond. ``same_values`` tells a literal copy
+    one distance from their places in the item, and if its names correspond
+    one to one to those of the document. ``same_values`` tells a literal copy
     from a question with new values. Items of fewer than eight words, items
     without an id and NULL texts match nothing. Documents are told apart by
     doc_id and the text's hash, so repeated rows have one result.
@@ -137,8 +139,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     aligned = pairs.groupBy(
         "doc_id", "text_hash", "item_id", "_all", (F.col("doc.first") - F.col("item.first")).alias("_shift")
     ).agg(F.countDistinct("item.first").alias("windows"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
-    # Neither value of a pair may occur in another pair.
-    steady = (F.size(F.array_distinct("values.old")) == F.size("values")) & (F.size(F.array_distinct("values.new")) == F.size("values"))
+    # Neither name of a pair may occur in another pair.
+    names = F.filter("values", lambda v: v["old"].bitwiseAND(3) == NAME)
+    steady = F.size(names) == F.least(*[F.size(F.array_distinct(names[side])) for side in ("old", "new")])
     return (
         aligned.where((F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), "_all")) & steady)
         .withColumn("same", F.forall("values", lambda v: v["old"] == v["new"]))

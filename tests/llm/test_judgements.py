@@ -124,6 +124,13 @@ def test_benchmark_passages(spark, make_docs, odd_rows):
     assert benchmark_matches(make_docs(rows), items.limit(0)).collect() == []
 
 
+def test_benchmark_numbers_may_coincide_or_part(spark, make_docs):
+    text = "the farmer keeps {} hens and {} ducks in the barn and then buys {} geese at the old market in town".format
+    items = spark.createDataFrame([(1, text(3, 4, 3))], "item_id long, text string")
+    docs = make_docs([(1, text(5, 5, 5)), (2, text(6, 7, 8)), (3, text(3, 4, 9))])
+    assert {r["doc_id"]: r["same_values"] for r in benchmark_matches(docs, items).collect()} == {1: False, 2: False, 3: False}
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are joined by hash. Numbers and units may change
 freely, as equal ones in a question are often unrelated, but each name must
-stand for one name in the document wherever it occurs.
+stand for one name in the document wherever it occurs. Runs of plain words are
+joined as well, whatever their case, and need no such check.
 """
 
 from collections.abc import Sequence
@@ -19,11 +20,15 @@ from parcelflow.llm.bloom import might_contain, seen_filters
 WINDOW_WORDS = 8
 # Thirteen words in a row are as many windows of eight words.
 LEAST_WINDOWS = 6
+RUN_WORDS = 13
 LEAST_LITERALS = 4
 FILTER_BITS = 1 << 24
 
 # A value's two lowest bits.
 NUMBER, NAME, UNIT = 1, 2, 3
+# Kinds of template windows by what a capitalised word that opens a sentence is; a run's kind is its number of words.
+OPENERS_LITERAL, OPENERS_NAMES = 0, -1
+ITEM_RUNS = (RUN_WORDS,)
 UNITS = (
     "mm cm m km inch inches ft feet yard yards mile miles mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound "
     "pounds ton tons ml l liter liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day "
@@ -36,15 +41,16 @@ def _unit_hashes() -> np.ndarray:
     return ta.span_hashes(points, bounds[:-1], bounds[1:])
 
 
-def template_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(template hash, value hash, offsets) of the words of all texts; the value is 0 for literal words.
+def typed_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(lower-case hash, type, opener, offsets) of the words of all texts; the type is 0 for literal words.
 
     A word that starts with a digit is a number, and a unit word after it a
-    unit. A capital letter inside a sentence begins a name.
+    unit. A capital letter inside a sentence begins a name. At a sentence's
+    start it may or may not; such words are marked as openers.
     """
     points, bounds = ta.code_points(texts)
     if not len(points):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), bounds * 0
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint8), np.zeros(0, bool), bounds * 0
     low, kind = ta.lower_case()[points], ta.kinds()[points]
     inside = (kind == ta.LETTER) | (kind == ta.NUMBER)
     digit = kind == ta.NUMBER
@@ -60,52 +66,71 @@ def template_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.nda
     opens = np.ones(len(starts), bool)
     opens[1:] = passed[starts[1:]] > passed[ends[:-1]]
     opens[at[:-1][at[:-1] < len(starts)]] = True
-    types[(low[starts] != points[starts]) & ~opens] = NAME
+    capital = low[starts] != points[starts]
+    types[capital & ~opens] = NAME
     after_number = np.zeros(len(starts), bool)
     after_number[1:] = types[:-1] == NUMBER
     types[after_number & ~opens & np.isin(literal, _unit_hashes())] = UNIT
-    values = np.where(types > 0, literal & ~np.uint64(3) | types, 0).astype(np.uint64)
-    return np.where(types > 0, ta.mixed(types), literal), values, at
+    return literal, types, capital & opens, at
 
 
-def windows(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, first word, text) of every window with enough literal words, and all words' values."""
-    template, values, at = template_words(texts)
-    counts = np.maximum(np.diff(at) - WINDOW_WORDS + 1, 0)
-    owner = np.repeat(np.arange(len(texts)), counts)
+def _spans(words: np.ndarray, at: np.ndarray, size: int, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, first word, text) of every ``size`` consecutive words."""
+    counts = np.maximum(np.diff(at) - size + 1, 0)
+    owner = np.repeat(np.arange(len(counts)), counts)
     first = np.arange(counts.sum()) - np.repeat(ta.offsets(counts)[:-1], counts)
-    literals = np.concatenate([[0], np.cumsum(values == 0)])
     begin = at[owner] + first
-    full = literals[begin + WINDOW_WORDS] - literals[begin] >= LEAST_LITERALS
-    owner, first, begin = owner[full], first[full], begin[full]
-    hashes = np.zeros(len(begin), np.uint64)
-    for k in range(WINDOW_WORDS):
-        hashes = ta.mixed(hashes + template[begin + k])
-    return hashes, first, owner, values[begin[:, None] + np.arange(WINDOW_WORDS)]
+    return ta.mixed(ta.span_hashes(words, begin, begin + size) + np.uint64(kind % 256)), first, owner
 
 
-_WINDOWS = "array<struct<hash: bigint, first: int, values: array<bigint>>>"
+def windows(texts: Sequence[str], sizes: Sequence[int] | None = None, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """(hash, first word, text, kind, values) of the texts' windows, text by text.
 
-
-def _window_column(text: Column, wanted=None) -> Column:
-    """The text's windows; only those that the filter ``wanted`` may contain, if one is given."""
+    These are the template windows with enough literal words, and the runs of
+    as many plain words as ``sizes`` has; without ``sizes``, of as many as an
+    item is found by. Only those that the filter ``wanted`` may contain, if given.
+    """
+    literal, types, openers, at = typed_words(texts)
+    parts = []
+    for kind, typed in ((OPENERS_LITERAL, types), (OPENERS_NAMES, np.where(openers, NAME, types).astype(np.uint8))):
+        hashes, first, owner = _spans(np.where(typed > 0, ta.mixed(typed), literal), at, WINDOW_WORDS, kind)
+        begin, literals = at[owner] + first, ta.offsets(typed == 0)
+        near = literals[begin + WINDOW_WORDS] - literals[begin] >= LEAST_LITERALS
+        if wanted is not None:
+            near &= might_contain(wanted, hashes)
+        values = np.where(typed > 0, literal & ~np.uint64(3) | typed, 0).astype(np.uint64)
+        parts.append((hashes[near], first[near], owner[near], kind, values[begin[near][:, None] + np.arange(WINDOW_WORDS)]))
+    for size in ITEM_RUNS if sizes is None else sizes:
+        hashes, first, owner = _spans(literal, at, size, size)
+        near = might_contain(wanted, hashes) if wanted is not None else np.ones(len(hashes), bool)
+        if sizes is None:
+            near &= np.minimum(np.diff(at), RUN_WORDS)[owner] == size
+        parts.append((hashes[near], first[near], owner[near], size, np.zeros((near.sum(), WINDOW_WORDS), np.uint64)))
+    kinds = np.repeat([p[3] for p in parts], [len(p[0]) for p in parts]).astype(np.int32)
+    hashes, first, owner, values = (np.concatenate([p[k] for p in parts]) for k in (0, 1, 2, 4))
+    order = np.argsort(owner, kind="stable")
+    return hashes[order], first[order], owner[order], kinds[order], values[order]
+
+
+_WINDOWS = "array<struct<hash: bigint, first: int, kind: int, values: array<bigint>>>"
+
+
+def _window_column(text: Column, sizes: Sequence[int] | None = None, wanted=None) -> Column:
+    """The text's windows; only those that the broadcast filter ``wanted`` may contain, if one is given."""
 
     @F.arrow_udf(_WINDOWS)
     def found(texts: pa.Array) -> pa.Array:
         all_texts, parts, counts = texts.fill_null("").to_pylist(), [], [np.zeros(0, np.int64)]
         for begin, end in ta.slices(all_texts):
-            hashes, first, owner, values = windows(all_texts[begin:end])
-            if wanted is not None:
-                near = might_contain(wanted.value, hashes)
-                hashes, first, owner, values = hashes[near], first[near], owner[near], values[near]
-            parts.append((hashes, first, values))
+            hashes, first, owner, kinds, values = windows(all_texts[begin:end], sizes, wanted and wanted.value)
+            parts.append((hashes, first, kinds, values))
             counts.append(np.bincount(owner, minlength=end - begin))
-        empty = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, WINDOW_WORDS), np.uint64))]
-        hashes, first, values = (np.concatenate(x) for x in zip(*(parts or empty), strict=True))
+        empty = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros((0, WINDOW_WORDS), np.uint64))]
+        hashes, first, kinds, values = (np.concatenate(x) for x in zip(*(parts or empty), strict=True))
         ends = np.arange(len(hashes) + 1, dtype=np.int32) * WINDOW_WORDS
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel().view(np.int64)))
         rows = pa.StructArray.from_arrays(
-            [pa.array(hashes.view(np.int64)), pa.array(first.astype(np.int32)), lists], ["hash", "first", "values"]
+            [pa.array(hashes.view(np.int64)), pa.array(first.astype(np.int32)), pa.array(kinds), lists], ["hash", "first", "kind", "values"]
         )
         return pa.ListArray.from_arrays(pa.array(ta.offsets(np.concatenate(counts)).astype(np.int32)), rows)
 
@@ -118,7 +143,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     An item (item_id, text) is in a document (doc_id, text) if at least six of
     its windows of eight template words, or all if it has fewer, occur there at
     one distance from their places in the item, and if its names correspond
-    one to one to those of the document. ``same_values`` tells a literal copy
+    one to one to those of the document. Thirteen plain words in a row are
+    enough, whatever their case. ``same_values`` tells a literal copy
     from a question with new values. Items of fewer than eight words, items
     without an id and NULL texts match nothing. Documents are told apart by
     doc_id and the text's hash, so repeated rows have one result.
@@ -128,23 +154,29 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hashes = F.transform("found", lambda w: w["hash"])
     once, _ = seen_filters(items.select(hashes.alias("hashes")), FILTER_BITS)
     wanted = docs.sparkSession.sparkContext.broadcast(once)
-    questions = items.select("item_id", F.size("found").alias("_all"), F.explode("found").alias("item"))
+    questions = items.select("item_id", "found", F.explode("found").alias("item"))
+    alike = F.size(F.filter("found", lambda w: w["kind"] == F.col("item.kind")))
+    least = F.when(F.col("item.kind") > 0, 1).otherwise(F.least(F.lit(LEAST_WINDOWS), alike))
+    questions = questions.select("item_id", "item", least.alias("_least"))
     passages = docs.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.explode(_window_column(F.col("text"), wanted)).alias("doc")
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.explode(_window_column(F.col("text"), ITEM_RUNS, wanted)).alias("doc")
     )
     pairs = passages.join(questions, F.col("doc.hash") == F.col("item.hash"))
     # Of each window, the pairs of values at its placeholders.
     both = F.zip_with("item.values", "doc.values", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
     values = F.filter(both, lambda v: v["old"] != 0)
     aligned = pairs.groupBy(
-        "doc_id", "text_hash", "item_id", "_all", (F.col("doc.first") - F.col("item.first")).alias("_shift")
+        "doc_id", "text_hash", "item_id", "item.kind", "_least", (F.col("doc.first") - F.col("item.first")).alias("_shift")
     ).agg(F.countDistinct("item.first").alias("windows"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
     # Neither name of a pair may occur in another pair.
     names = F.filter("values", lambda v: v["old"].bitwiseAND(3) == NAME)
     steady = F.size(names) == F.least(*[F.size(F.array_distinct(names[side])) for side in ("old", "new")])
+    same = F.forall("values", lambda v: v["old"] == v["new"])
+    found = F.when((F.col("windows") >= F.col("_least")) & steady, F.col("windows"))
+    # A run can match where template windows around it show a changed value.
+    places = aligned.groupBy("doc_id", "text_hash", "item_id", "_shift").agg(F.max(found).alias("windows"), F.min(same).alias("same"))
     return (
-        aligned.where((F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), "_all")) & steady)
-        .withColumn("same", F.forall("values", lambda v: v["old"] == v["new"]))
+        places.where("windows IS NOT NULL")
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(F.max("windows").alias("windows"), F.max("same").alias("same_values"))
     )

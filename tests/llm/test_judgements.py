@@ -131,6 +131,15 @@ def test_benchmark_numbers_may_coincide_or_part(spark, make_docs):
     assert {r["doc_id"]: r["same_values"] for r in benchmark_matches(docs, items).collect()} == {1: False, 2: False, 3: False}
 
 
+def test_benchmark_names_that_open_sentences_and_other_case(spark, make_docs):
+    text = "Tom has 3 red apples today. Tom gives 2 to his sister. Tom eats one on the way. Tom keeps the rest at home."
+    names = "we saw that Anna and Bob and Carl and Dora went to Rome with Emil and then Fred and Gina came"
+    items = spark.createDataFrame([(1, text), (2, names)], "item_id long, text string")
+    docs = make_docs([(1, text.replace("Tom", "Sam").replace("3", "8")), (2, names.lower()), (3, names + " home"), (4, "Tom has 3 red apples today.")])
+    found = {(r["doc_id"], r["item_id"]): r["same_values"] for r in benchmark_matches(docs, items).collect()}
+    assert found == {(1, 1): False, (2, 2): True, (3, 2): True}
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

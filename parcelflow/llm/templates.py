@@ -28,7 +28,7 @@ FILTER_BITS = 1 << 24
 NUMBER, NAME, UNIT = 1, 2, 3
 # Kinds of template windows by what a capitalised word that opens a sentence is; a run's kind is its number of words.
 OPENERS_LITERAL, OPENERS_NAMES = 0, -1
-ITEM_RUNS = (RUN_WORDS,)
+ITEM_RUNS = range(1, RUN_WORDS + 1)
 UNITS = (
     "mm cm m km inch inches ft feet yard yards mile miles mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound "
     "pounds ton tons ml l liter liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day "
@@ -105,6 +105,11 @@ def windows(texts: Sequence[str], sizes: Sequence[int] | None = None, wanted: np
         near = might_contain(wanted, hashes) if wanted is not None else np.ones(len(hashes), bool)
         if sizes is None:
             near &= np.minimum(np.diff(at), RUN_WORDS)[owner] == size
+        elif size < RUN_WORDS:
+            # A whole item; one place in each text is enough.
+            places = np.flatnonzero(near)
+            near[:] = False
+            near[places[np.unique(hashes[places] + ta.mixed(owner[places]), return_index=True)[1]]] = True
         parts.append((hashes[near], first[near], owner[near], size, np.zeros((near.sum(), WINDOW_WORDS), np.uint64)))
     kinds = np.repeat([p[3] for p in parts], [len(p[0]) for p in parts]).astype(np.int32)
     hashes, first, owner, values = (np.concatenate([p[k] for p in parts]) for k in (0, 1, 2, 4))
@@ -144,8 +149,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     its windows of eight template words, or all if it has fewer, occur there at
     one distance from their places in the item, and if its names correspond
     one to one to those of the document. Thirteen plain words in a row are
-    enough, whatever their case. ``same_values`` tells a literal copy
-    from a question with new values. Items of fewer than eight words, items
+    enough, whatever their case, and so are all words of a shorter item, even
+    if it has only one. ``same_values`` tells a literal copy
+    from a question with new values. Items without words or
     without an id and NULL texts match nothing. Documents are told apart by
     doc_id and the text's hash, so repeated rows have one result.
     """
@@ -153,13 +159,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = items.where(F.size("found") > 0)
     hashes = F.transform("found", lambda w: w["hash"])
     once, _ = seen_filters(items.select(hashes.alias("hashes")), FILTER_BITS)
+    sizes = [row[0] for row in items.select(F.explode("found.kind").alias("kind")).where("kind > 0").distinct().collect()]
     wanted = docs.sparkSession.sparkContext.broadcast(once)
     questions = items.select("item_id", "found", F.explode("found").alias("item"))
     alike = F.size(F.filter("found", lambda w: w["kind"] == F.col("item.kind")))
     least = F.when(F.col("item.kind") > 0, 1).otherwise(F.least(F.lit(LEAST_WINDOWS), alike))
     questions = questions.select("item_id", "item", least.alias("_least"))
     passages = docs.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.explode(_window_column(F.col("text"), ITEM_RUNS, wanted)).alias("doc")
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.explode(_window_column(F.col("text"), sizes, wanted)).alias("doc")
     )
     pairs = passages.join(questions, F.col("doc.hash") == F.col("item.hash"))
     # Of each window, the pairs of values at its placeholders.

@@ -140,6 +140,14 @@ def test_benchmark_names_that_open_sentences_and_other_case(spark, make_docs):
     assert found == {(1, 1): False, (2, 2): True, (3, 2): True}
 
 
+def test_short_benchmark_items_match_whole(spark, make_docs):
+    texts = ["What is 17 times 23?", "1 + 2 + 3 + 4 + 5 + 6 + 7 + 8 + 9 = 45", "Paris"]
+    items = spark.createDataFrame(list(enumerate([*texts, "?!"])), "item_id long, text string")
+    docs = make_docs([(k, f"Asked: {t} Then {t} again") for k, t in enumerate(texts)] + [(9, "What is 17 times 24? Parish 1 + 2 + 3")])
+    found = [(r["doc_id"], r["item_id"], r["same_values"]) for r in benchmark_matches(docs, items).collect()]
+    assert sorted(found) == [(0, 0, True), (1, 1, True), (2, 2, True)]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

@@ -7,7 +7,7 @@ cells of a table stand in columns.
 """
 
 import re
-from html import unescape
+from html import escape, unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,13 +20,25 @@ _BLANKS = re.compile(r"[ \t\r\n\f]+")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head title template noscript object iframe audio video canvas svg math datalist select".split())
+UNSEEN = frozenset("head title template noscript object iframe audio video canvas datalist".split())
 RAW_TEXT = frozenset(["script", "style", "textarea", "xmp", "noembed", "noframes"])
+SHOWN_RAW = frozenset(["textarea", "xmp"])
+# In drawings and formulas: what is not shown, what holds text, and the HTML tags that end them.
+FOREIGN = frozenset(["svg", "math"])
+FOREIGN_UNSEEN = frozenset("defs desc metadata symbol clippath mask pattern annotation annotation-xml".split())
+FOREIGN_TEXT = frozenset("text foreignobject desc title mi mo mn ms mtext annotation-xml".split())
+FOREIGN_ENDS = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre "
+    "ruby s small span strong strike sub sup table tt u ul var".split()
+)
 # Blocks with an empty line around them, and blocks that only begin a new line.
-SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl menu pre blockquote table figure fieldset hr".split())
+SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl menu pre xmp blockquote table figure fieldset hr".split())
 PLAIN_BLOCKS = frozenset(
     "html body div section article header footer nav main aside address form details summary figcaption legend center dt dd caption".split()
 )
+# These begin a new line too, but end no paragraph; "text" does so in drawings only.
+LINES = frozenset(["option", "optgroup", "textarea", "text"])
+PREFORMATTED = frozenset(["pre", "xmp", "textarea"])
 LISTS = frozenset(["ul", "ol", "menu"])
 ROWS, CELLS = frozenset(["tr"]), frozenset(["td", "th"])
 GROUPS = frozenset(["thead", "tbody", "tfoot"])
@@ -34,6 +46,7 @@ GROUPS = frozenset(["thead", "tbody", "tfoot"])
 IMPLIED_ENDS = (
     {t: ({"p"}, CELLS | {"table", "button", "li"}) for t in SPACED | PLAIN_BLOCKS - {"html", "body", "caption"}}
     | {"li": ({"li"}, LISTS)}
+    | {"option": ({"option"}, {"select", "optgroup"}), "optgroup": ({"optgroup", "option"}, {"select"})}
     | {t: ({"dt", "dd"}, {"dl"}) for t in ("dt", "dd")}
     | {t: (CELLS, {"tr", "table"}) for t in CELLS}
     | {"tr": (ROWS, {"table"})}
@@ -106,6 +119,8 @@ class PageText:
         return self._boxes[0].text()
 
     def _say(self, text: str) -> None:
+        if self._count.get("svg") and not (self._count.get("text") or self._count.get("foreignobject")):
+            return
         if text:
             text = unescape(text) if "&" in text else text
             if self._pre:
@@ -133,26 +148,39 @@ class PageText:
             self._end(name)
         elif name in RAW_TEXT:
             end = re.compile(f"</{name}[\\s/>]", re.I).search(page, tag.end())
+            if name in SHOWN_RAW:
+                self._start(name, tag[3])
+                text = page[tag.end() : end.start() if end else len(page)].removeprefix("\n")
+                self._say(escape(text) if name == "xmp" else text)
+                self._end(name)
             return page.find(">", end.start()) + 1 or len(page) if end else len(page)
         else:
             self._start(name, tag[3])
         return tag.end()
 
+    def _breaks(self, name: str) -> bool:
+        return name in SPACED or name in PLAIN_BLOCKS or name in LINES and (name != "text" or bool(self._count.get("svg")))
+
     def _start(self, name: str, attributes: str) -> None:
+        if name in FOREIGN_ENDS:
+            self._close_nearest(FOREIGN, FOREIGN_TEXT)
+        foreign = any(self._count.get(n) for n in FOREIGN)
+        if (foreign or name in FOREIGN) and attributes.endswith("/"):
+            return
         if name in IMPLIED_ENDS:
             closed, limits = IMPLIED_ENDS[name]
             self._close_nearest(closed, limits)
         box = self._boxes[-1]
         if name == "br":
             box.parts.append(LINE)
-        elif name in SPACED or name in PLAIN_BLOCKS:
+        elif self._breaks(name):
             box.parts.append(self._gap(name))
         if name in VOID:
             return
         self._open.append(name)
         self._count[name] = self._count.get(name, 0) + 1
         values = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
-        if name in UNSEEN or "hidden" in values or _UNSEEN_STYLE.search(values.get("style", "")):
+        if name in UNSEEN or foreign and name in FOREIGN_UNSEEN or "hidden" in values or _UNSEEN_STYLE.search(values.get("style", "")):
             self._open[-1] = f"{name} unseen"
             self._boxes.append(_Box(self._open[-1]))
         elif name in ("li", "table", "tr") or name in CELLS:
@@ -160,7 +188,7 @@ class PageText:
             if name in CELLS:
                 span = values.get("colspan", "1")
                 self._boxes[-1].items = min(int(span), 1000) if span.isdecimal() and len(span) < 5 else 1
-        self._pre += name == "pre"
+        self._pre += name in PREFORMATTED
 
     def _gap(self, name: str) -> int:
         """A list inside a list item has no empty lines around it."""
@@ -187,10 +215,10 @@ class PageText:
             entry = self._open.pop()
             name = entry.partition(" ")[0]
             self._count[name] -= 1
-            self._pre -= name == "pre" and entry == name
+            self._pre -= name in PREFORMATTED
             if self._boxes[-1].tag == entry:
                 self._fold(self._boxes.pop())
-            if name in SPACED or name in PLAIN_BLOCKS:
+            if self._breaks(name):
                 self._boxes[-1].parts.append(self._gap(name))
 
     def _fold(self, box: _Box) -> None:

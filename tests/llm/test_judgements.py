@@ -157,6 +157,11 @@ def test_short_benchmark_items_match_whole(spark, make_docs):
         ("<table><tr><th>name<th>n<tr><td>apple<td>12</table>", "name   n\napple  12"),
         ("a &lt; b &amp;amp; c < d<!-- <p>no --> e", "a < b &amp; c < d e"),
         ("x<!-- open", "x"), ("", ""), ("<a title='>'>link</a", "link"), ("<pre>a  b\n  c</pre>d", "a  b\n  c\n\nd"),
+        ("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds", "so x=2 holds"),
+        ("a<svg>no<title>t</title><defs/><path d='M0'/><text>left</text><text>right</text></svg>b", "a\nleft\nright\nb"),
+        ("<svg><g><p>shown", "shown"), ("<select><option>one<option selected>two</select>", "one\ntwo"),
+        ("<textarea>\na  &lt;b>\n c</textarea>d", "a  <b>\n c\nd"), ("<xmp><b>  &lt;</xmp>e", "<b>  &lt;\n\ne"),
+        ("<xmp hidden>x</xmp>a  b", "a b"),
     ],
 )
 def test_page_text(html, text):

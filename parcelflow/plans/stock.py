@@ -15,7 +15,7 @@ from parcelflow.sources import landed
 WEEK_MICROS = 7 * 86400 * 1_000_000
 # Demand this many weeks old counts half as much as that of today.
 HALF_LIFE_WEEKS = 4.0
-# Orders of more units than this share of all orders have are bulk orders.
+# Orders of more units than this share of the item's orders have are bulk orders.
 USUAL_SHARE = 0.99
 
 
@@ -78,7 +78,7 @@ def forecast_demand(orders: DataFrame) -> DataFrame:
 
     A forecast is the item's mean weekly units so far, older weeks counting
     less. Rare bulk orders do not recur, so an order counts with no more units
-    than ``USUAL_SHARE`` of all orders have. The forecast for the last week
+    than ``USUAL_SHARE`` of the item's orders have. The forecast for the last week
     (``tested_units``) sees only what was ordered before it.
     """
     wanted = (F.col("status") != "cancelled") & F.col("item_id").isNotNull() & F.col("order_ts").isNotNull()
@@ -91,23 +91,23 @@ def forecast_demand(orders: DataFrame) -> DataFrame:
     last = demand.agg(F.max("at")).first()[0] or 0
     weeks_ago = (F.lit(last) - F.col("at")) / F.lit(WEEK_MICROS)
     earlier = weeks_ago >= 1
-    first, usual_before, usual = demand.agg(
-        F.max(weeks_ago),
-        F.percentile_approx(F.when(earlier, F.col("units")), USUAL_SHARE),
-        F.percentile_approx("units", USUAL_SHARE),
-    ).first()
+    first = demand.agg(F.max(weeks_ago)).first()[0]
+    usual = demand.groupBy("item_id").agg(
+        F.percentile_approx(F.when(earlier, F.col("units")), USUAL_SHARE).alias("usual_before"),
+        F.percentile_approx("units", USUAL_SHARE).alias("usual"),
+    )
 
-    def weekly(known: F.Column, most: int | None, since: int) -> F.Column:
+    def weekly(known: F.Column, most: str, since: int) -> F.Column:
         """Discounted units of the ``known`` orders per discounted week, from ``since`` weeks ago back to the first order."""
-        discounted = F.least("units", F.lit(most)) * F.pow(F.lit(0.5), (weeks_ago - since) / HALF_LIFE_WEEKS)
+        discounted = F.least("units", most) * F.pow(F.lit(0.5), (weeks_ago - since) / HALF_LIFE_WEEKS)
         span = max((first or 0) - since, 1)
         weeks = (1 - 0.5 ** (span / HALF_LIFE_WEEKS)) * HALF_LIFE_WEEKS / math.log(2)
         return F.greatest(F.coalesce(F.sum(F.when(known, discounted)), F.lit(0.0)) / weeks, F.lit(0.0))
 
-    return demand.groupBy("item_id").agg(
+    return demand.join(usual, "item_id").groupBy("item_id").agg(
         F.coalesce(F.sum(F.when(~earlier, F.col("units"))), F.lit(0)).cast("bigint").alias("last_week_units"),
-        weekly(earlier, usual_before, since=1).alias("tested_units"),
-        weekly(F.lit(True), usual, since=0).alias("next_week_units"),
+        weekly(earlier, "usual_before", since=1).alias("tested_units"),
+        weekly(F.lit(True), "usual", since=0).alias("next_week_units"),
     )
 
 

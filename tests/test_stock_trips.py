@@ -35,6 +35,14 @@ def test_forecast_of_few_orders(spark):
     assert {r.item_id: r.next_week_units > 0 for r in found} == {1: True, 2: False}
 
 
+def test_forecast_of_an_item_ordered_in_bulk(spark):
+    moment = dt.datetime(2026, 3, 9, 12)
+    rows = [(1, moment, "pending", 500)] * 3 + [(2, moment, "pending", 5)] * 999 + [(2, moment, "pending", 10**6)]
+    found = forecast_demand(spark.createDataFrame(rows, "item_id bigint, order_ts timestamp, status string, quantity int")).collect()
+    units = {r.item_id: r.next_week_units for r in found}
+    assert round(units[1] / units[2], 6) == 0.3
+
+
 def test_a_trip_follows_the_order_to_its_second_courier(spark):
     at = lambda minute: dt.datetime(2026, 3, 2, 10, minute)
     events = [

@@ -14,7 +14,7 @@ from parcelflow.session import stored
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 REGISTERS = 128
-# Two texts of similarity J share one of the 25 buckets with probability 1 - (1 - J^5)^25: 0.9999 at 0.8.
+# Two texts of similarity J share one of the 25 buckets with equal weights with probability 1 - (1 - J^5)^25: 0.9999 at 0.8.
 BAND_REGISTERS = 5
 _STEP = 0x9E3779B97F4A7C15
 _EMPTY = np.iinfo(np.uint64).max
@@ -81,15 +81,32 @@ def band_keys(found: np.ndarray, width: int = BAND_REGISTERS) -> np.ndarray:
 SKETCH = "struct<bands: array<bigint>, shingles: array<int>>"
 
 
+def _buckets(shingles: np.ndarray, bounds: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct bucket keys of all texts, and how many each text has.
+
+    Links are verified without regard to repeats, so a text that repeats
+    shingles is also put where it belongs with equal weights. Any other text
+    has the same buckets either way.
+    """
+    weighted = band_keys(registers(shingles, bounds, 1 + np.log(times)))
+    equal = weighted.copy()
+    repeating = np.flatnonzero(np.diff(ta.offsets(times > 1)[bounds]))
+    if len(repeating):
+        own, at = ta.ragged_take(shingles, bounds, repeating)
+        equal[repeating] = band_keys(registers(own, at, np.ones(len(own))))
+    full = (np.diff(bounds) > 0)[:, None]
+    used = np.concatenate([np.broadcast_to(full, weighted.shape), full & (equal != weighted)], axis=1)
+    return np.concatenate([weighted, equal], axis=1)[used], used.sum(axis=1)
+
+
 def _sketch(texts: pa.Array) -> pa.Array:
     all_texts = texts.to_pylist()
     bands, sizes, sets, counts = [np.zeros(0, np.int64)], [], [np.zeros(0, np.int32)], []
     for first, end in ta.slices(all_texts):
         shingles, bounds, times = weighted_shingles(all_texts[first:end], SHINGLE_WORDS)
-        keys = band_keys(registers(shingles, bounds, 1 + np.log(times)))
-        full = np.diff(bounds) > 0
-        bands.append(keys[full].ravel())
-        sizes.append(full * keys.shape[1])
+        keys, each = _buckets(shingles, bounds, times)
+        bands.append(keys)
+        sizes.append(each)
         sets.append(shingles.astype(np.uint32).view(np.int32))
         counts.append(np.diff(bounds))
     lists = [

@@ -59,6 +59,18 @@ def test_classes_equal_brute_force(make_docs):
     assert {r["doc_id"]: r["class_id"] for r in fingerprints.duplicate_groups(make_docs(rows)).collect()} == expected
 
 
+def test_pages_that_repeat_a_passage_meet_their_copies(make_docs):
+    rng, rows = random.Random(5), []
+    for k in range(12):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+        changed = [*words[:70], *words[10:70] * 100, *words[70:]]
+        for at in (-100, -60, -20):
+            changed[at] = "other"
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(changed))]
+    found = {r["doc_id"]: r["class_id"] for r in neardup.near_duplicates(make_docs(rows)).collect()}
+    assert found == {k: k - k % 2 for k in range(24)}
+
+
 def test_classes_of_odd_rows(make_docs, odd_rows):
     found = neardup.near_duplicates(make_docs(odd_rows)).collect()
     assert len(found) == len(odd_rows)

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from parcelflow.llm import fingerprints, personal
 from parcelflow.llm.bpe import RankTokenizer
+from parcelflow.llm.divergence import source_divergence
 from parcelflow.llm.lines import drop_repeated_lines
 from parcelflow.llm.neardup import near_duplicates
 from parcelflow.llm.pagetext import page_text
+from parcelflow.llm.periodicity import periodic_runs
 from parcelflow.llm.quality import quality_score, train_quality
+from parcelflow.llm.sentencebpe import SentenceTokenizer
 from parcelflow.llm.templates import benchmark_matches
 from parcelflow.llm.tokenfiles import read_token_files, write_token_files
 from parcelflow.llm.urls import Rule, judge_urls
@@ -21,6 +24,7 @@ from parcelflow.sources.landed import read_landed
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
 LOW_QUALITY_SCORE = 0.3
 URL_RULES = [
     Rule("block", "net", "/"),
@@ -145,3 +149,44 @@ def group_near_duplicates(spark: SparkSession, d: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, d: str) -> DataFrame:
     """The visible text of every page."""
     return read_landed(spark, d, "pages").select("page_id", page_text("html").alias("text"))
+
+
+def report_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Every document's runs of words that repeat with a period: how many, the one with most periods, and checksums.
+
+    Of runs with equally many periods, the first counts. A document without runs has NULLs there.
+    """
+
+    def more_periods(best, run):
+        more = best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+        return F.when(more, run).otherwise(best)
+
+    found = docs.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    none = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.reduce("runs", none, more_periods)
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def encode_sentence_pieces(spark: SparkSession, d: str) -> DataFrame:
+    """Checksums of every document's SentencePiece ids, and of the text that they decode to."""
+    tokenizer = SentenceTokenizer(spark, tokenizer_path(PIECE_FILE))
+    rows = read_landed(spark, d, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+    return rows.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def audit_sources(spark: SparkSession, d: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and by which terms each stands out."""
+    return source_divergence(read_landed(spark, d, "documents"))

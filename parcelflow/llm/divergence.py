@@ -25,7 +25,7 @@ from parcelflow.session import stored
 LEAST_DOCS = 10
 TOP_TERMS = 10
 # Counts that a task holds at most, over all sources of a language, as long as one term has fewer sources.
-CELLS = 1 << 21
+CELLS = 1 << 18
 # Distinct terms that a task gathers before it hands on their counts.
 GATHERED = 300_000
 ABSENT = -1  # count of leaves that stand for no term
@@ -89,7 +89,7 @@ class SharedTrees:
         leaves = np.full((len(counts), width), ABSENT, np.int64)
         leaves[:, : counts.shape[1]] = counts
         self.values, nodes = np.unique(leaves, return_inverse=True)
-        self.leaves = nodes = nodes.reshape(leaves.shape)
+        nodes = nodes.reshape(leaves.shape)
         self._children = []
         while nodes.shape[1] > 1:
             pairs = nodes[:, ::2] << 32 | nodes[:, 1::2]

@@ -14,7 +14,7 @@ text as it is but for marked spaces, and fall back to bytes.
 import functools
 import re
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -147,6 +147,14 @@ def merge(vocabulary: Vocabulary, points: np.ndarray, bounds: np.ndarray) -> np.
     return final
 
 
+class Numbers(dict):
+    """Gives each new key the next number from 0."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 def marked(text: str) -> str:
     """The text as pieces spell it: with a space before its first word, and all spaces marked."""
     return SPACE + text.replace(" ", SPACE) if text else ""
@@ -171,7 +179,7 @@ class SentenceCodec:
         return bool(most) and all(rests[most + k] == rests[most - 1] + rests[k] for k in range(most))
 
     def _forget(self) -> None:
-        self._rows: dict[str, int] = {}
+        self._rows = Numbers()
         self._ids, self._bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -204,14 +212,15 @@ class SentenceCodec:
         """Ids of all words end to end, and how many each list has."""
         if len(self._rows) > REMEMBERED:
             self._forget()
-        if new := set().union(*lists) - self._rows.keys():
-            self._learn(list(new))
-        bounds = ta.offsets([len(words) for words in lists])
+        known, bounds = len(self._rows), ta.offsets([len(words) for words in lists])
         rows = np.fromiter(map(self._rows.__getitem__, chain.from_iterable(lists)), np.int64, bounds[-1])
+        if new := list(islice(reversed(self._rows), len(self._rows) - known)):
+            self._learn(new[::-1])
         ids, at = ta.ragged_take(self._ids, self._bounds, rows)
         return ids, np.diff(at[bounds])
 
     def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words, in the order of their numbers."""
         vocabulary = self._vocabulary
         points, bounds = ta.code_points(words)
         symbols = merge(vocabulary, points, bounds)
@@ -225,7 +234,6 @@ class SentenceCodec:
         ids = np.repeat(symbols, lengths)
         ids[np.repeat(spelt, lengths)] = vocabulary.of_byte[np.frombuffer(b"".join(letters), np.uint8)]
         ends = ta.offsets(lengths)[np.searchsorted(begins, bounds[1:])]
-        self._rows.update(zip(words, range(len(self._bounds) - 1, len(self._bounds) - 1 + len(words)), strict=True))
         self._bounds = np.concatenate([self._bounds, self._bounds[-1] + ends])
         self._ids = np.concatenate([self._ids, ids])
 

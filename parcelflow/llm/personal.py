@@ -55,7 +55,9 @@ def pattern_spans(text: str) -> list[Span]:
     if "@" in text:
         found += [(a, b, "email") for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        # Leading zeros may be many; the rest has three digits at most.
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append((*m.span(), "ip"))
     for m in _CARD.finditer(text):
         if 14 <= len(digits := _digits(m[0])) <= 19 and passes_luhn(digits):

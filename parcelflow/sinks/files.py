@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelflow.sources.files import CSV_READ_OPTIONS, MANIFEST_SCHEMA, manifest_path, read_manifest
+from parcelflow.sources.files import CSV_READ_OPTIONS, MANIFEST_SCHEMA, manifest_entry_path, read_manifest
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -53,16 +53,21 @@ def record_manifest(
     """One manifest entry per batch id; re-recording a batch id replaces it."""
     when = dt.datetime.strptime(stamp, STAMP_FORMAT).replace(tzinfo=dt.timezone.utc)
     entry = spark.createDataFrame([(when, int(batch_id), path, int(rows))], MANIFEST_SCHEMA)
-    entry.coalesce(1).write.mode("overwrite").parquet(
-        f"{manifest_path(folder)}/batch_id={int(batch_id):012d}"
-    )
+    entry.coalesce(1).write.mode("overwrite").parquet(manifest_entry_path(folder, int(batch_id)))
 
 
-def free_stamp(spark: SparkSession, folder: str) -> str:
-    """The current second, or the one after the folder's newest entry if that is later."""
+def newest_stamp(spark: SparkSession, folder: str) -> str:
+    """The greatest stamp in a folder's manifest; an empty string if there is none."""
     newest = read_manifest(spark, folder).agg(F.max(F.unix_seconds("stamp"))).first()[0]
-    now = int(dt.datetime.now(dt.timezone.utc).timestamp())
-    return utc_stamp(dt.datetime.fromtimestamp(max(now, (newest or 0) + 1), dt.timezone.utc))
+    return utc_stamp(dt.datetime.fromtimestamp(newest, dt.timezone.utc)) if newest is not None else ""
+
+
+def stamp_after(used: str) -> str:
+    """The current second, or the one after the stamp ``used`` if that is later."""
+    now = utc_stamp()
+    if now > used:
+        return now
+    return utc_stamp(dt.datetime.strptime(used, STAMP_FORMAT).replace(tzinfo=dt.timezone.utc) + dt.timedelta(seconds=1))
 
 
 def write_snapshot(
@@ -77,7 +82,7 @@ def write_snapshot(
     Returns (path, rows). An empty input still writes a snapshot with the header.
     """
     spark = df.sparkSession
-    stamp = stamp or free_stamp(spark, folder)
+    stamp = stamp or stamp_after(newest_stamp(spark, folder))
     path = f"{folder.rstrip('/')}/{prefix}_{stamp}"
     counted, obs = count_while_writing(df, f"snapshot_{prefix}_{stamp}")
     counted.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)

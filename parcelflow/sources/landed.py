@@ -22,6 +22,7 @@ GPS = "raw_gps"
 TRIP_GPS = "trip_gps"
 GPS_MESSAGES = "gps_messages"
 STATUS_MESSAGES = "status_messages"
+TRIP_GPS_MESSAGES = "trip_gps_messages"
 
 
 def landed_path(tables_dir: str, name: str) -> str:

@@ -16,15 +16,15 @@ from parcelflow.functions.status import canonical_event_status
 from parcelflow.functions.times import parse_event_time
 from parcelflow.layout import Layout
 from parcelflow.operators.sequences import running_max_before
-from parcelflow.session import fresh_folder
 from parcelflow.sources import landed
-from parcelflow.streaming.jobs import LATENESS, decoded_gps, decoded_status
-from parcelflow.streaming.runner import control_stream, drain, ensure_folder, message_stream, with_control
+from parcelflow.streaming.jobs import LATENESS, decoded_gps, decoded_status, run_with_open_groups
+from parcelflow.streaming.runner import message_stream, run_bounded
 
 # The state function runs in Python workers; ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STALE_AFTER = 15 * 60 * 1_000_000
+END_OF_TIME = 1 << 62  # in microseconds, after every event
 OPEN_STATUSES = ("picked_up", "in_transit")
 CLOSED_STATUSES = ("delivered", "cancelled")
 
@@ -150,51 +150,53 @@ def _watch_courier(key, batches, state):
     if look is not None:
         state.setTimeoutTimestamp(max(look // 1000, watermark) + 1)
     if alerts:
-        since, at, open_orders, order_id = zip(*alerts)
-        yield pd.DataFrame(
-            {
-                "courier_id": key[0],
-                "silent_since": pd.to_datetime(since, unit="us"),
-                "alert_time": pd.to_datetime(at, unit="us"),
-                "open_orders": open_orders,
-                "order_id": order_id,
-            }
-        )
+        yield _alert_rows(key[0], alerts)
+
+
+def _alert_rows(courier_id: str, alerts: list[tuple]) -> pd.DataFrame:
+    since, at, open_orders, order_id = zip(*alerts)
+    return pd.DataFrame(
+        {
+            "courier_id": courier_id,
+            "silent_since": pd.to_datetime(since, unit="us"),
+            "alert_time": pd.to_datetime(at, unit="us"),
+            "open_orders": open_orders,
+            "order_id": order_id,
+        }
+    )
+
+
+def _judge_open(batches):
+    """Alerts that remembered couriers would raise if nothing more came from them."""
+    for couriers in batches:
+        for courier_id, memory in zip(couriers["courier_id"], couriers["memory"]):
+            if alerts := CourierWatch(memory).judge(END_OF_TIME):
+                yield _alert_rows(courier_id, alerts)
 
 
 def stream_stale_courier_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert for each silence of over fifteen minutes between pings during which an order is open.
 
-    Alerts are final: they come once pings that are ``LATENESS`` late can no
-    longer end the silence. An order picked up during a silence raises the
-    alert at its pick-up. Couriers that never sent a ping raise none.
+    The job appends alerts that are final, once pings that are ``LATENESS`` late
+    can no longer end the silence. Those that would follow if no more messages
+    came are returned too, but not stored; a later call goes on and judges them
+    anew. An order picked up during a silence raises the alert at its pick-up.
+    Couriers that never sent a ping raise none.
     """
-    Layout.for_tables(spark, tables_dir)
-    run = fresh_folder(spark, "streams", "stale_alerts")
-    control = ensure_folder(spark, f"{run}/control")
-    messages = courier_activity(
+    activity = courier_activity(
         message_stream(spark, tables_dir, landed.GPS_MESSAGES),
         message_stream(spark, tables_dir, landed.STATUS_MESSAGES),
-    )
-    activity = with_control(messages, control_stream(spark, control), "event_time", fill={"kind": "flush"}).withWatermark(
-        "event_time", LATENESS
-    )
+    ).withWatermark("event_time", LATENESS)
     alerts = activity.groupBy("courier_id").applyInPandasWithState(
         _watch_courier, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
-    def start(trigger):
-        return (
-            alerts.writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", f"{run}/out")
-            .option("checkpointLocation", f"{run}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+    def read_open(groups):
+        return groups.select("key.courier_id", "value.groupState.memory").mapInPandas(_judge_open, ALERT_SCHEMA)
 
-    drain(spark, start, control)
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{run}/out")
+    return run_with_open_groups(
+        spark, tables_dir, "stale_alerts", alerts, "applyInPandasWithState", read_open
+    )
 
 
 # --- late-event audit -------------------------------------------------------------------
@@ -290,7 +292,7 @@ def stream_late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
             .start()
         )
 
-    drain(spark, start, None)
+    run_bounded(start)
     counts = spark.read.parquet(f"{folder}/counts")
     return counts.groupBy("source", "hour_start").agg(
         F.sum("messages").cast("bigint").alias("messages"),

@@ -10,8 +10,12 @@ with a watermark.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelflow import schemas
 from parcelflow.functions.geo import valid_coordinates
@@ -29,29 +33,24 @@ from parcelflow.functions.status import canonical_event_status
 from parcelflow.functions.times import parse_event_time, parse_iso_timestamp
 from parcelflow.layout import Layout
 from parcelflow.plans.curation import curated_orders_frame
-from parcelflow.session import fresh_folder
 from parcelflow.sinks.files import (
     CSV_WRITE_OPTIONS,
     count_while_writing,
     read_manifest,
-    free_stamp,
+    newest_stamp,
     record_manifest,
+    stamp_after,
 )
-from parcelflow.sinks.versioned import read_current, write_next
+from parcelflow.sinks.versioned import VersionedTable
 from parcelflow.sources import landed
 from parcelflow.sources.files import read_csv_typed
-from parcelflow.streaming.runner import (
-    control_stream,
-    drain,
-    ensure_folder,
-    message_stream,
-    with_control,
-)
+from parcelflow.sources.streams import as_messages
+from parcelflow.streaming.runner import ensure_folder, message_stream, open_groups, run_bounded
 
 LATENESS = "7 hours"
 REDELIVERY_WINDOW = "10 minutes"
-GPS_FLUSH_SECONDS = 30
-STATUS_FLUSH_SECONDS = 30
+FLUSH_SECONDS = 30
+FILE_FLUSH_SECONDS = 10
 
 
 # --- decoding -----------------------------------------------------------------------
@@ -79,6 +78,19 @@ def decoded_status(messages: DataFrame) -> DataFrame:
     return _decoded(messages, status_fields)
 
 
+@dataclass(frozen=True)
+class MessageKind:
+    """What a subscription carries: name of its landed files, decoder and landed columns."""
+
+    prefix: str
+    decode: Callable[[DataFrame], DataFrame]
+    schema: StructType
+
+
+GPS = MessageKind("gps", decoded_gps, schemas.RAW_GPS)
+STATUS = MessageKind("status", decoded_status, schemas.RAW_STATUS)
+
+
 # --- ingest: stamped CSV micro-batches plus quarantine ------------------------------
 
 
@@ -87,12 +99,21 @@ class BatchLander:
 
     A batch id already recorded in the manifest reuses its path and stamp, so
     a replayed batch overwrites its own files. Empty batches write nothing.
-    Rejected messages go to the quarantine folder under their batch id.
+    Rejected messages go to the quarantine folder under their batch id. A batch
+    looks up only its own entry, however many there are.
     """
 
-    def __init__(self, folder: str, quarantine: str, prefix: str, decode, columns: list[str]):
-        self.folder, self.quarantine, self.prefix = folder, quarantine, prefix
-        self.decode, self.columns = decode, columns
+    def __init__(self, folder: str, quarantine: str, kind: MessageKind):
+        self.folder, self.quarantine, self.kind = folder, quarantine, kind
+        self.last_stamp: str | None = None
+
+    def _stamp(self, spark: SparkSession, batch_id: int) -> str:
+        if known := read_manifest(spark, self.folder, batch_id).first():
+            return known["path"].rstrip("/").removeprefix(f"{self.folder}/{self.kind.prefix}_")
+        if self.last_stamp is None:
+            self.last_stamp = newest_stamp(spark, self.folder)
+        self.last_stamp = stamp_after(self.last_stamp)
+        return self.last_stamp
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -103,17 +124,13 @@ class BatchLander:
             )
             if not rejected.isEmpty():
                 rejected.write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
-            accepted = self.decode(batch.where(F.col("reason").isNull())).select(*self.columns)
+            accepted = self.kind.decode(batch.where(F.col("reason").isNull()))
+            accepted = accepted.select(*schemas.column_names(self.kind.schema))
             if accepted.isEmpty():
                 return
-            known = read_manifest(spark, self.folder).where(F.col("batch_id") == batch_id).collect()
-            if known:
-                path = known[0]["path"]
-                stamp = path.rstrip("/").rsplit("_", 2)[-2] + "_" + path.rstrip("/").rsplit("_", 1)[-1]
-            else:
-                stamp = free_stamp(spark, self.folder)
-                path = f"{self.folder}/{self.prefix}_{stamp}"
-            counted, obs = count_while_writing(accepted, f"landed_{self.prefix}_{batch_id}_{stamp}")
+            stamp = self._stamp(spark, batch_id)
+            path = f"{self.folder}/{self.kind.prefix}_{stamp}"
+            counted, obs = count_while_writing(accepted, f"landed_{self.kind.prefix}_{batch_id}_{stamp}")
             counted.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
             record_manifest(spark, self.folder, stamp, batch_id, path, int(obs.get.get("rows", 0) or 0))
         finally:
@@ -128,47 +145,44 @@ def landed_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
     return read_csv_typed(spark, paths, schema, multi_line=True)
 
 
-def ingest(
-    spark: SparkSession,
-    messages: DataFrame,
-    folder: str,
-    quarantine: str,
-    checkpoint: str,
-    prefix: str,
-    decode,
-    columns: list[str],
-    trigger: dict,
-):
-    lander = BatchLander(folder, quarantine, prefix, decode, columns)
-    return (
-        messages.writeStream.foreachBatch(lander)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
-
+def land_messages(
+    layout: Layout, messages: DataFrame, kind: MessageKind, seconds: float | None = None, flush_seconds: int = FLUSH_SECONDS
+) -> str:
+    """Land a subscription's messages and return the landing folder; a later call goes on with new ones.
 
-def _run_ingest(spark: SparkSession, tables_dir: str, table: str, prefix: str, decode, schema) -> DataFrame:
-    layout, job = Layout.for_tables(spark, tables_dir), f"ingest_{prefix}"
-    messages = message_stream(spark, tables_dir, table)
-    columns = schemas.column_names(schema)
-    landing, quarantine, checkpoint = layout.landing(job), layout.quarantine(job), layout.checkpoint(job)
+    ``messages`` is a stream with the names of ``schemas.MESSAGE`` or a broker's
+    own (see ``as_messages``). With ``seconds`` the job first runs that long,
+    with a flush every ``flush_seconds``; it always ends by draining what is pending.
+    """
+    job = f"ingest_{kind.prefix}"
+    lander = BatchLander(layout.landing(job), layout.quarantine(job), kind)
 
     def start(trigger):
-        return ingest(spark, messages, landing, quarantine, checkpoint, prefix, decode, columns, trigger)
+        return (
+            as_messages(messages)
+            .writeStream.foreachBatch(lander)
+            .option("checkpointLocation", layout.checkpoint(job))
+            .trigger(**trigger)
+            .start()
+        )
+
+    run_bounded(start, seconds, flush_seconds)
+    return lander.folder
 
-    drain(spark, start, None)
-    return landed_batches(spark, landing, schema)
 
+def _ingest(spark: SparkSession, tables_dir: str, table: str, kind: MessageKind, seconds: float | None) -> DataFrame:
+    folder = land_messages(Layout.for_tables(spark, tables_dir), message_stream(spark, tables_dir, table), kind, seconds)
+    return landed_batches(spark, folder, kind.schema)
 
-def ingest_gps_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def ingest_gps_messages(spark: SparkSession, tables_dir: str, seconds: float | None = None) -> DataFrame:
     """Land GPS messages as stamped CSV micro-batches; return everything landed."""
-    return _run_ingest(spark, tables_dir, landed.GPS_MESSAGES, "gps", decoded_gps, schemas.RAW_GPS)
+    return _ingest(spark, tables_dir, landed.GPS_MESSAGES, GPS, seconds)
 
 
-def ingest_status_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_status_messages(spark: SparkSession, tables_dir: str, seconds: float | None = None) -> DataFrame:
     """Land status messages as stamped CSV micro-batches; return everything landed."""
-    return _run_ingest(spark, tables_dir, landed.STATUS_MESSAGES, "status", decoded_status, schemas.RAW_STATUS)
+    return _ingest(spark, tables_dir, landed.STATUS_MESSAGES, STATUS, seconds)
 
 
 # --- GPS to CSV files (file sink, exactly once through its metadata log) -------------
@@ -190,8 +204,11 @@ def gps_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def stream_gps_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode GPS messages into typed rows appended to CSV files; a later call goes on with new messages."""
+def stream_gps_to_files(spark: SparkSession, tables_dir: str, seconds: float | None = None) -> DataFrame:
+    """Decode GPS messages into typed rows appended to CSV files; a later call goes on with new messages.
+
+    With ``seconds`` the job first runs that long, with a flush every ten seconds, and then drains what is pending.
+    """
     layout = Layout.for_tables(spark, tables_dir)
     folder, checkpoint = layout.landing("gps_files"), layout.checkpoint("gps_files")
     rows = gps_rows(message_stream(spark, tables_dir, landed.GPS_MESSAGES))
@@ -207,7 +224,7 @@ def stream_gps_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
             .start()
         )
 
-    drain(spark, start, None)
+    run_bounded(start, seconds, FILE_FLUSH_SECONDS)
     return read_csv_typed(spark, folder, GPS_FILE_SCHEMA, multi_line=True)
 
 
@@ -257,7 +274,7 @@ def stream_curate_status(spark: SparkSession, tables_dir: str) -> DataFrame:
             .start()
         )
 
-    drain(spark, start, None)
+    run_bounded(start)
     return spark.read.schema(schemas.CURATED_STATUS).parquet(table).drop("batch_id")
 
 
@@ -290,111 +307,115 @@ def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
             .start()
         )
 
-    drain(spark, start, None)
+    run_bounded(start)
     return spark.read.parquet(folder)
 
 
 # --- event-time aggregations ----------------------------------------------------------
 
 
-def timed_pings(spark: SparkSession, tables_dir: str, control: DataFrame, check_coordinates: bool) -> DataFrame:
+def timed_pings(messages: DataFrame) -> DataFrame:
     """Accepted GPS messages with courier and strict event time, one per message id."""
-    pings = decoded_gps(message_stream(spark, tables_dir, landed.GPS_MESSAGES)).select(
-        "message_id", "courier_id", "lat", "lon", parse_event_time("ts").alias("event_time")
+    pings = decoded_gps(messages).select("message_id", "courier_id", parse_event_time("ts").alias("event_time"))
+    return (
+        pings.where(F.col("courier_id").isNotNull() & F.col("event_time").isNotNull())
+        .withWatermark("event_time", LATENESS)
+        .dropDuplicatesWithinWatermark(["message_id"])
+    )
+
+
+def timed_statuses(messages: DataFrame) -> DataFrame:
+    """Accepted status messages with canonical status and strict event time, one per message id."""
+    events = decoded_status(messages).select(
+        "message_id", canonical_event_status("status").alias("status"), parse_event_time("ts").alias("event_time")
     )
-    pings = pings.where(F.col("courier_id").isNotNull() & F.col("event_time").isNotNull())
-    if check_coordinates:
-        pings = pings.where(valid_coordinates("lat", "lon"))
     return (
-        with_control(pings, control, "event_time")
+        events.where(F.col("event_time").isNotNull())
         .withWatermark("event_time", LATENESS)
         .dropDuplicatesWithinWatermark(["message_id"])
     )
 
 
-def _event_time_job(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
-    Layout.for_tables(spark, tables_dir)
-    run = fresh_folder(spark, "streams", name)
-    control = ensure_folder(spark, f"{run}/control")
-    result = build(control_stream(spark, control))
+def run_with_open_groups(
+    spark: SparkSession, tables_dir: str, name: str, closed: DataFrame, operator: str, read_open
+) -> DataFrame:
+    """Run an event-time query; return the groups it has closed so far, and those still open as they stand.
+
+    Closed groups are final and appended to the job's folder once. Open ones
+    stay in the query's state, where a later call goes on with them;
+    ``read_open`` gives them the columns of ``closed``.
+    """
+    layout = Layout.for_tables(spark, tables_dir)
+    folder, checkpoint = layout.landing(name), layout.checkpoint(name)
 
     def start(trigger):
         return (
-            result.writeStream.format("parquet")
+            closed.writeStream.format("parquet")
             .outputMode("append")
-            .option("path", f"{run}/out")
-            .option("checkpointLocation", f"{run}/checkpoint")
+            .option("path", folder)
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )
 
-    drain(spark, start, control)
-    return spark.read.schema(result.schema).parquet(f"{run}/out")
+    run_bounded(start)
+    done = spark.read.schema(closed.schema).parquet(folder)
+    return done.unionByName(read_open(open_groups(spark, checkpoint, operator)))
 
 
 def stream_ping_counts_5min(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pings per courier in tumbling five-minute event-time windows."""
+    """Pings per courier in tumbling five-minute event-time windows; a later call goes on with new messages."""
+    pings = timed_pings(message_stream(spark, tables_dir, landed.GPS_MESSAGES))
+    counted = pings.groupBy(F.window("event_time", "5 minutes"), "courier_id").agg(F.count("*").alias("pings"))
 
-    def build(control):
-        pings = timed_pings(spark, tables_dir, control, check_coordinates=False)
-        counted = (
-            pings.groupBy(F.window("event_time", "5 minutes"), "courier_id")
-            .agg(F.count(F.when(~F.col("_flush"), F.lit(1))).alias("pings"))
-        )
-        return counted.where(F.col("pings") > 0).select(
-            "courier_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "pings",
-        )
+    def columns(window, courier, pings):
+        window = F.col(window)
+        return [courier, window["start"].alias("window_start"), window["end"].alias("window_end"), F.col(pings).alias("pings")]
 
-    return _event_time_job(spark, tables_dir, "ping_counts", build)
+    return run_with_open_groups(
+        spark, tables_dir, "ping_counts", counted.select(*columns("window", "courier_id", "pings")), "stateStoreSave",
+        lambda groups: groups.select(*columns("key.window", "key.courier_id", "value.count")),
+    )
 
 
 SESSION_GAP = "1800001 milliseconds"
 
 
 def stream_courier_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Courier sessions closed after thirty minutes without pings.
+    """Courier sessions closed after thirty minutes without pings; a later call goes on with new messages.
 
     Event times are whole seconds, so a gap of 1800 s plus one millisecond
     keeps pings exactly 1800 s apart in one session.
     """
+    pings = timed_pings(message_stream(spark, tables_dir, landed.GPS_MESSAGES))
+    sessions = pings.groupBy(F.session_window("event_time", SESSION_GAP), "courier_id").agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), F.count("*").alias("pings")
+    )
 
-    def build(control):
-        pings = timed_pings(spark, tables_dir, control, check_coordinates=False)
-        sessions = pings.groupBy(F.session_window("event_time", SESSION_GAP), "courier_id").agg(
-            F.min(F.when(~F.col("_flush"), F.col("event_time"))).alias("session_start"),
-            F.max(F.when(~F.col("_flush"), F.col("event_time"))).alias("session_end"),
-            F.count(F.when(~F.col("_flush"), F.lit(1))).alias("pings"),
+    def read_open(groups):
+        start, end, pings = (F.col(f"value.{name}") for name in ("min", "max", "count"))
+        return groups.select(
+            "value.courier_id", start.alias("session_start"), end.alias("session_end"), pings.alias("pings")
         )
-        return sessions.where(F.col("pings") > 0).select("courier_id", "session_start", "session_end", "pings")
 
-    return _event_time_job(spark, tables_dir, "sessions", build)
+    columns = ["courier_id", "session_start", "session_end", "pings"]
+    return run_with_open_groups(
+        spark, tables_dir, "sessions", sessions.select(*columns), "sessionWindowStateStoreSave", read_open
+    )
 
 
 def stream_status_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status events per UTC hour and canonical status."""
+    """Status events per UTC hour and canonical status; a later call goes on with new messages."""
+    events = timed_statuses(message_stream(spark, tables_dir, landed.STATUS_MESSAGES))
+    counted = events.groupBy(F.window("event_time", "1 hour"), "status").agg(F.count("*").alias("events"))
 
-    def build(control):
-        events = decoded_status(message_stream(spark, tables_dir, landed.STATUS_MESSAGES)).select(
-            "message_id",
-            canonical_event_status("status").alias("status"),
-            parse_event_time("ts").alias("event_time"),
-        ).where(F.col("event_time").isNotNull())
-        events = (
-            with_control(events, control, "event_time", fill={"status": "unknown", "message_id": ""})
-            .withWatermark("event_time", LATENESS)
-            .dropDuplicatesWithinWatermark(["message_id"])
-        )
-        counted = events.groupBy(F.window("event_time", "1 hour"), "status").agg(
-            F.count(F.when(~F.col("_flush"), F.lit(1))).alias("events")
-        )
-        return counted.where(F.col("events") > 0).select(
-            F.col("window.start").alias("hour_start"), "status", "events"
-        )
+    def columns(window, status, events):
+        return [F.col(f"{window}.start").alias("hour_start"), status, F.col(events).alias("events")]
 
-    return _event_time_job(spark, tables_dir, "status_hourly", build)
+    return run_with_open_groups(
+        spark, tables_dir, "status_hourly", counted.select(*columns("window", "status", "events")), "stateStoreSave",
+        lambda groups: groups.select(*columns("key.window", "key.status", "value.count")),
+    )
 
 
 # --- latest position: keyed upserts -------------------------------------------------------
@@ -403,7 +424,7 @@ def stream_status_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFra
 POSITION_SCHEMA = "courier_id string, event_time timestamp, lat double, lon double"
 
 
-class PositionTable:
+class PositionTable(VersionedTable):
     """``foreachBatch`` sink keeping a table of one current row per courier.
 
     Each batch is merged into the next version of the table: per courier the
@@ -411,14 +432,10 @@ class PositionTable:
     newer fix and a replayed batch changes nothing.
     """
 
-    def __init__(self, table: str):
-        self.table = table
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        current = read_current(batch.sparkSession, self.table)
-        rows = batch if current is None else batch.unionByName(current)
+        rows = batch.unionByName(self.read(batch.sparkSession, POSITION_SCHEMA))
         best = rows.groupBy("courier_id").agg(F.max(F.struct("event_time", "lat", "lon")).alias("best"))
-        write_next(best.select("courier_id", "best.*"), self.table)
+        self.replace(best.select("courier_id", "best.*"))
 
 
 def stream_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -437,9 +454,8 @@ def stream_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
             .start()
         )
 
-    drain(spark, start, None)
-    positions = read_current(spark, table.table)
-    return spark.createDataFrame([], POSITION_SCHEMA) if positions is None else positions
+    run_bounded(start)
+    return table.read(spark, POSITION_SCHEMA)
 
 
 # --- stream-stream join ----------------------------------------------------------------------
@@ -510,5 +526,5 @@ def stream_gps_status_join(spark: SparkSession, tables_dir: str) -> DataFrame:
             .start()
         )
 
-    drain(spark, start, None)
+    run_bounded(start)
     return spark.read.schema(joined.schema).parquet(folder)

@@ -1,31 +1,23 @@
 """Starting, bounding and draining streaming queries.
 
-A deployment runs a query with a processing-time trigger; a bounded run
-stops after a given time and then drains what is pending with one
-``availableNow`` pass on the same checkpoint. Event-time state (windows,
-sessions) only closes when the watermark passes it, so a run that ends for
-good also drops a flush marker on the query's control stream: a single row
-with an event time beyond any data, which moves the watermark past every open
-window. The marker never reaches an output.
+A job runs for a given time with a flush every few seconds, and then drains
+what is pending with one ``availableNow`` pass on the same checkpoint; without
+a time it only drains. Its next run goes on from that checkpoint. Windows,
+sessions and other groups that are still open when a run ends stay in the
+query's state, and ``open_groups`` reads them from there.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from parcelflow.schemas import MESSAGE
 from parcelflow.sources.streams import read_event_stream
 
-CONTROL_SCHEMA = "flush_time timestamp"
-# Far beyond any event, yet inside the range pandas timestamps can hold.
-FLUSH_TIME = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
-
-
 def message_stream(spark: SparkSession, tables_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """Rows of a landed message table (``<table>.parquet``, one file or a folder of parts) as a stream."""
     options = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
@@ -34,67 +26,28 @@ def message_stream(spark: SparkSession, tables_dir: str, table: str, max_files:
     return read_event_stream(spark, path, fmt="parquet", schema=MESSAGE, options=options)
 
 
-def control_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Flush markers written by ``drain`` (parquet files with one timestamp)."""
-    return spark.readStream.schema(CONTROL_SCHEMA).parquet(folder)
-
-
-def write_flush_marker(spark: SparkSession, folder: str) -> None:
-    spark.createDataFrame([(FLUSH_TIME,)], CONTROL_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
-
-
-def with_control(
-    data: DataFrame, control: DataFrame, time_col: str, fill: dict | None = None
-) -> DataFrame:
-    """Union of data rows (``_flush`` false) and flush markers (``_flush`` true).
-
-    Marker columns are NULL unless ``fill`` gives a value; grouping keys that
-    are never NULL in the data should be filled so state keys keep their type.
-    """
-    fill = fill or {}
-    marks = control.select(F.col("flush_time").alias(time_col), F.lit(True).alias("_flush"))
-    for c in data.columns:
-        if c != time_col:
-            value = F.lit(fill[c]) if c in fill else F.lit(None)
-            marks = marks.withColumn(c, value.cast(data.schema[c].dataType))
-    return data.withColumn("_flush", F.lit(False)).unionByName(marks.select(*data.columns, "_flush"))
-
-
-def flush_every(writer: DataStreamWriter, seconds: int) -> DataStreamWriter:
-    return writer.trigger(processingTime=f"{seconds} seconds")
-
-
-def with_checkpoint(writer: DataStreamWriter, path: str) -> DataStreamWriter:
-    return writer.option("checkpointLocation", path)
-
-
 def run_bounded(
-    start: Callable[[dict], StreamingQuery],
-    seconds: float | None = None,
-    flush_every_seconds: int | None = None,
+    start: Callable[[dict], StreamingQuery], seconds: float | None = None, flush_seconds: int = 30
 ) -> None:
-    """Run for ``seconds`` (or only drain when None), then drain with availableNow.
+    """Run for ``seconds`` with a flush every ``flush_seconds``, then drain what is pending; without ``seconds`` only drain.
 
     ``start`` receives trigger keyword arguments and returns the started query.
     """
     if seconds:
-        query = start({"processingTime": f"{flush_every_seconds or 10} seconds"})
+        query = start({"processingTime": f"{flush_seconds} seconds"})
         query.awaitTermination(seconds)
         query.stop()
-    query = start({"availableNow": True})
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+    start({"availableNow": True}).awaitTermination()
 
 
-def drain(
-    spark: SparkSession, start: Callable[[dict], StreamingQuery], control_folder: str | None
-) -> None:
-    """Process everything pending; with a control folder, close all event-time state."""
-    run_bounded(start)
-    if control_folder is not None:
-        write_flush_marker(spark, control_folder)
-        run_bounded(start)
+def open_groups(spark: SparkSession, checkpoint: str, operator: str) -> DataFrame:
+    """(key, value) of all groups that a stopped query still holds in the state of one operator.
+
+    ``operator`` begins the operator's name as Spark's state metadata gives it.
+    """
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    number = operators.where(F.col("operatorName").startswith(operator)).select("operatorId").first()[0]
+    return spark.read.format("statestore").option("operatorId", number).load(checkpoint).select("key", "value")
 
 
 def ensure_folder(spark: SparkSession, path: str) -> str:

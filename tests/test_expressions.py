@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from parcelflow.functions.messages import decode_gps_body, decode_status_body, rejection_reason
+from parcelflow.functions.messages import decode_gps_body, decode_gps_lenient, decode_status_body, rejection_reason
 from parcelflow.plans.curation import (
     curate_gps_events,
     curate_inventory,
@@ -171,3 +171,18 @@ def test_lenient_gps_bodies(spark):
     df = spark.createDataFrame([(k, bytearray(b) if b is not None else None) for k, (b, _) in enumerate(cases)], "k int, payload binary")
     got = {r["k"]: tuple(r["g"]) for r in df.select("k", decode_gps_lenient("payload").alias("g")).collect()}
     assert got == {k: want for k, (_, want) in enumerate(cases)}
+
+
+def test_numbers_in_text_fields_stay_as_written(spark):
+    # Made up for the test: numbers where text is expected, beside strings that look like parts of a body.
+    bodies = {
+        '{"courier_id": 7.10, "lat": 7.10, "ts": 1e3}': ("7.10", "1e3"),
+        '{"courier_id": 1.0, "ts": -0.50, "debug": "a\\"9, \\"ts\\": 5", "more": [{"ts": 8}]}': ("1.0", "-0.50"),
+        '{"ts": 1.0, "courier_id": "7", "ts": 2.00}': ("7", "2.00"),
+        '{"courier_id": 123456789012345678901234567890}': ("123456789012345678901234567890", None),
+    }
+    df = spark.createDataFrame([(bytearray(body, "utf-8"),) for body in bodies], "payload binary")
+    for decode in (decode_gps_body, decode_gps_lenient):
+        rows = df.select(decode("payload").alias("row")).select("row.*").collect()
+        assert [(r["courier_id"], r["ts"]) for r in rows] == list(bodies.values())
+    assert rows[0]["lat"] == 7.1

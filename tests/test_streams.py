@@ -1,7 +1,6 @@
 """Streams over the message tables give the same rows as batch, and survive restarts."""
 
 import os
-import tempfile
 from collections import Counter
 
 import pytest
@@ -10,10 +9,16 @@ from pyspark.sql import functions as F
 from parcelflow import schemas
 from parcelflow.functions.geo import valid_coordinates
 from parcelflow.functions.times import parse_event_time
+from parcelflow.layout import Layout
 from parcelflow.operators import tracks
 from parcelflow.session import prepare_session
+from parcelflow.sinks.files import write_snapshot
+from parcelflow.sinks.versioned import VersionedTable, write_next
 from parcelflow.sources import landed
+from parcelflow.sources.files import read_manifest
+from parcelflow.sources.streams import as_messages, read_event_stream
 from parcelflow.streaming import jobs
+from parcelflow.streaming.alerts import stream_stale_courier_alerts
 from parcelflow.streaming.runner import message_stream
 
 
@@ -45,23 +50,39 @@ def test_ingest_status_equals_batch_decode(spark, tables):
     assert _bag(got, cols) == _bag(want, cols)
 
 
-def test_ingest_restart_adds_nothing(spark, tables):
-    run = tempfile.mkdtemp(prefix="ingest-restart-")
+def test_ingest_restart_adds_nothing(spark, tables, tmp_path):
+    layout = Layout(tables, str(tmp_path))
     messages = message_stream(spark, tables, landed.GPS_MESSAGES)
     cols = schemas.column_names(schemas.RAW_GPS)
-
-    def start():
-        q = jobs.ingest(spark, messages, f"{run}/landing", f"{run}/quarantine", f"{run}/checkpoint",
-                        "gps", jobs.decoded_gps, cols, {"availableNow": True})
-        q.awaitTermination()
-
-    start()
-    first = _bag(jobs.landed_batches(spark, f"{run}/landing", schemas.RAW_GPS), cols)
-    start()
-    again = _bag(jobs.landed_batches(spark, f"{run}/landing", schemas.RAW_GPS), cols)
-    assert first == again and sum(first.values()) > 0
-    quarantined = spark.read.parquet(f"{run}/quarantine").count()
-    assert quarantined > 0
+    runs = [_bag(jobs.landed_batches(spark, jobs.land_messages(layout, messages, jobs.GPS), schemas.RAW_GPS), cols) for _ in range(2)]
+    assert runs[0] == runs[1] and sum(runs[0].values()) > 0
+    assert spark.read.parquet(layout.quarantine("ingest_gps")).count() > 0
+
+
+def test_timed_flushes_write_a_file_each_and_none_when_nothing_came(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/status_messages.parquet").repartition(3).write.parquet(f"{tmp_path}/in/status_messages.parquet")
+    messages = message_stream(spark, f"{tmp_path}/in", landed.STATUS_MESSAGES, max_files=1)
+    folder = jobs.land_messages(Layout("", str(tmp_path)), messages, jobs.STATUS, seconds=15, flush_seconds=2)
+    flushes = read_manifest(spark, folder).collect()
+    assert len(flushes) == 3 and len({f["stamp"] for f in flushes}) == 3
+    assert sum(f["rows"] for f in flushes) == jobs.decoded_status(_static(spark, sf001, landed.STATUS_MESSAGES)).count()
+
+
+def test_a_brokers_column_names(spark, tables, tmp_path):
+    """Both ingest jobs take frames with a broker's own columns."""
+    for table, kind in ((landed.GPS_MESSAGES, jobs.GPS), (landed.STATUS_MESSAGES, jobs.STATUS)):
+        rows = _static(spark, tables, table).select(
+            F.col("message_id").cast("binary").alias("key"), F.col("payload").alias("value"), F.lit(0).alias("partition"),
+            F.col("publish_time").alias("timestamp"),
+        )
+        rows.write.parquet(f"{tmp_path}/{kind.prefix}")
+        stream = read_event_stream(spark, f"{tmp_path}/{kind.prefix}", schema=rows.schema)
+        folder = jobs.land_messages(Layout("", str(tmp_path)), stream, kind)
+        cols = schemas.column_names(kind.schema)
+        assert _bag(jobs.landed_batches(spark, folder, kind.schema), cols) == _bag(kind.decode(_static(spark, tables, table)), cols)
+    with pytest.raises(ValueError, match="publish_time"):
+        as_messages(rows.drop("timestamp"))
+    assert as_messages(rows.withColumnRenamed("timestamp", "at"), {"publish_time": "at"}).columns == ["message_id", "publish_time", "payload"]
 
 
 def _timed_pings(spark, tables):
@@ -181,9 +202,35 @@ def test_streams_go_on_after_a_stop_over_a_folder_of_parts(spark, tmp_path, sf00
     assert landed[jobs.stream_gps_to_files].count() == rows.count()
 
 
-def test_batches_of_one_second_have_their_own_paths(spark, tmp_path):
-    from parcelflow.sinks.files import read_manifest, write_snapshot
+def test_event_time_streams_go_on_after_a_stop(spark, tmp_path, sf001):
+    """Messages up to some time, a run, the later ones, a second run: the same as one run, open groups included."""
+    names = [landed.GPS_MESSAGES, landed.STATUS_MESSAGES]
+    tables = {name: spark.read.parquet(f"{sf001}/{name}.parquet") for name in names}
+    middle = tables[names[0]].agg(F.percentile_approx(F.unix_micros("publish_time"), 0.5)).first()[0]
+    counted = (jobs.stream_ping_counts_5min, jobs.stream_courier_sessions, jobs.stream_status_counts_hourly, stream_stale_courier_alerts)
+    first = {}
+    for early in (True, False):
+        for name, rows in tables.items():
+            rows.where((F.unix_micros("publish_time") <= middle) == early).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+        for job in counted:
+            got = job(spark, str(tmp_path))
+            if early:
+                first[job] = got.count()
+            else:
+                assert 0 < first[job] < got.count()
+                assert _bag(got, got.columns) == _bag(job(spark, sf001), got.columns)
+
+
+def test_a_continuous_table_keeps_its_last_versions(spark, tmp_path):
+    write_next(spark.range(1), f"{tmp_path}/t")
+    table = VersionedTable(f"{tmp_path}/t", kept=2)
+    for n in range(2, 6):
+        assert table.replace(spark.range(n)).count() == n
+    assert sorted(os.listdir(f"{tmp_path}/t")) == ["v=1", "v=4", "v=5"]
+    assert table.read(spark, "id bigint").count() == 5
 
+
+def test_batches_of_one_second_have_their_own_paths(spark, tmp_path):
     for k in range(3):
         write_snapshot(spark.range(k, k + 1), str(tmp_path), "orders")
     assert read_manifest(spark, str(tmp_path)).select("path").distinct().count() == 3

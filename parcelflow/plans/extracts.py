@@ -8,6 +8,7 @@ ones, records a manifest entry, and returns the snapshot as read back.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -18,6 +19,8 @@ from parcelflow.sinks.files import write_snapshot
 from parcelflow.sources.documents import drop_internal_id
 from parcelflow.sources.files import read_csv_typed
 
+log = logging.getLogger(__name__)
+
 ORDERS_PREFIX = "orders_data"
 INVENTORY_PREFIX = "inventory_data"
 
@@ -46,12 +49,18 @@ def conform_columns(df: DataFrame, schema) -> DataFrame:
     )
 
 
+def _shown(path: str, rows: int, snapshot: DataFrame, preview_rows: int) -> Extract:
+    """The finished extract, with its first rows in the log."""
+    preview = snapshot.limit(preview_rows).collect()
+    log.info("extracted %d rows to %s, for example:\n%s", rows, path, "\n".join(map(str, preview)))
+    return Extract(path, rows, preview, snapshot)
+
+
 def extract_orders(source: DataFrame, folder: str, stamp: str | None = None, preview_rows: int = 5) -> Extract:
     """Snapshot every row and column of the orders table."""
     table = conform_columns(source, schemas.RAW_ORDERS)
     path, rows = write_snapshot(table, folder, ORDERS_PREFIX, stamp)
-    snapshot = read_csv_typed(source.sparkSession, path, schemas.RAW_ORDERS, multi_line=True)
-    return Extract(path, rows, snapshot.limit(preview_rows).collect(), snapshot)
+    return _shown(path, rows, read_csv_typed(source.sparkSession, path, schemas.RAW_ORDERS, multi_line=True), preview_rows)
 
 
 def extract_inventory(
@@ -63,5 +72,4 @@ def extract_inventory(
         docs = docs.withColumn("tags", F.when(F.col("tags").isNotNull(), F.to_json("tags")))
     table = conform_columns(docs, INVENTORY_SNAPSHOT)
     path, rows = write_snapshot(table, folder, INVENTORY_PREFIX, stamp)
-    snapshot = read_csv_typed(source.sparkSession, path, INVENTORY_SNAPSHOT, multi_line=True)
-    return Extract(path, rows, snapshot.limit(preview_rows).collect(), snapshot)
+    return _shown(path, rows, read_csv_typed(source.sparkSession, path, INVENTORY_SNAPSHOT, multi_line=True), preview_rows)

@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Per-task budgets for the skew-aware join: a key whose input rows on either
-# side, or whose output pairs, exceed these is split over a grid of tasks.
+from parcelflow.session import stored
+
+# What one task of the skew-aware join takes: rows of one key, and pairs of all keys.
 ROWS_PER_TASK = 2_000_000
 PAIRS_PER_TASK = 20_000_000
-# A right side with at most this many rows, counted before the join, is
-# broadcast; it bounds what every executor holds.
-BROADCAST_MAX_ROWS = 1_000_000
+# Right rows of a key that travel together.
+BLOCK_ROWS = 100
 
 
 def keep_known(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -27,63 +27,49 @@ def drop_known(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return df.join(keys.select(key).where(F.col(key).isNotNull()), key, "left_anti")
 
 
-def key_grids(left: DataFrame, right: DataFrame, key: str, rows_per_task: int, pairs_per_task: int) -> DataFrame:
-    """(key, _across, _down, _pairs) of every key on both sides: the grid of tasks that its pairs need.
-
-    Left rows are dealt over ``_across`` tasks and right rows over ``_down``;
-    both are 1 for a key within the budgets. Counting combines map-side.
-    """
-    counts = [side.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(n)) for side, n in ((left, "_l"), (right, "_r"))]
-    down = F.ceil(F.col("_r") / rows_per_task)
-    across = F.greatest(F.ceil(F.col("_l") / rows_per_task), F.ceil(F.col("_pairs") / pairs_per_task / F.col("_down")))
-    return (
-        counts[0].join(counts[1], key)
-        .withColumn("_pairs", F.col("_l") * F.col("_r"))
-        .withColumn("_down", down.cast("int"))
-        .select(key, across.cast("int").alias("_across"), "_down", "_pairs")
-    )
-
-
 def skew_aware_left_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
+    left_order: Sequence[str],
     rows_per_task: int = ROWS_PER_TASK,
     pairs_per_task: int = PAIRS_PER_TASK,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-    left_order: Sequence[str] = (),
 ) -> DataFrame:
-    """``left.join(right, key, "left")`` that stays balanced when keys dominate.
-
-    A small right side (an exact row count under ``broadcast_max_rows``) is
-    broadcast, and the left side is spread over enough partitions for the
-    expected output. With ``left_order`` the left side is range-partitioned and
-    sorted on those columns; a broadcast join keeps that order, so a later sort
-    on the same leading columns needs no exchange.
-
-    Otherwise every key has a grid of tasks sized by its rows and pairs: a left
-    row goes to one column of the grid, chosen by a hash of its content, and is
-    copied down it; a right row goes to one row and is copied across. Every
-    pair meets once. The grids are a table like any other, however many keys
-    are large. Left rows without a partner, NULL keys included, go around the join.
+    """``left.join(right, key, "left")`` in the order of ``left_order``, its output dealt evenly over tasks.
+
+    The right rows of a key travel in blocks of about ``BLOCK_ROWS``. A left row
+    first meets the blocks of its key; a key with more left rows than a task
+    takes is split for that by their content, with the blocks copied to each
+    part. Then left rows and blocks are dealt in order, and only there does a
+    block unfold into its pairs. So no task has many more than
+    ``pairs_per_task`` pairs, whichever keys they belong to, and the pairs
+    themselves are neither shuffled nor sorted.
     """
-    grids = key_grids(left, right, key, rows_per_task, pairs_per_task)
-    if right.count() <= broadcast_max_rows:
-        pairs = grids.agg(F.sum("_pairs")).first()[0] or 0
-        parts = max(left.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / pairs_per_task))
-        if left_order:
-            spread = left.repartitionByRange(parts, *left_order).sortWithinPartitions(*left_order)
-        else:
-            spread = left.repartition(parts)
-        return spread.join(F.broadcast(right), key, "left")
-
-    grids = grids.drop("_pairs")
-    placed = left.where(F.col(key).isNotNull()).join(grids, key, "left")
-    cell = lambda side, count: F.pmod(F.xxhash64(*side.columns), F.col(count))
-    copies = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    lefts = placed.where("_across IS NOT NULL").withColumn("_i", cell(left, "_across")).withColumn("_j", copies("_down"))
-    rights = right.join(grids, key).withColumn("_j", cell(right, "_down")).withColumn("_i", copies("_across"))
     others = [c for c in right.columns if c != key]
-    matched = lefts.drop("_across", "_down").join(rights.drop("_across", "_down"), [key, "_i", "_j"]).select(*left.columns, *others)
-    alone = placed.where("_across IS NULL").select(*left.columns).unionByName(left.where(F.col(key).isNull()))
-    return matched.unionByName(alone, allowMissingColumns=True)
+    known = F.col(key).isNotNull()
+    lefts = left.where(known).groupBy(key).agg(F.count("*").alias("_lefts"))
+    rights = right.where(known).groupBy(key).agg(F.count("*").alias("_rights"))
+    blocks = F.ceil(F.col("_rights") / BLOCK_ROWS)
+    # Keys beyond a task's rows are few: at most one for every ``rows_per_task`` left rows.
+    large = lefts.where(F.col("_lefts") > rows_per_task).select(
+        key, F.ceil(F.col("_lefts") / rows_per_task).cast("int").alias("_parts")
+    )
+    large = stored(large, "large_keys")
+    parts = F.coalesce("_parts", F.lit(1))
+    packed = (
+        right.join(rights, key)
+        .withColumn("_block", F.pmod(F.xxhash64(*right.columns), blocks))
+        .groupBy(key, "_block")
+        .agg(F.collect_list(F.struct(*others)).alias("_rows"))
+        .join(F.broadcast(large), key, "left")
+        .select(key, "_rows", F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"))
+    )
+    placed = left.join(F.broadcast(large), key, "left").withColumn("_part", F.pmod(F.xxhash64(*left.columns), parts).cast("int"))
+    met = placed.drop("_parts").join(packed, [key, "_part"], "left").drop("_part")
+
+    row_blocks = lefts.join(rights, key, "left").agg(F.sum(F.col("_lefts") * F.coalesce(blocks, F.lit(1)))).first()[0] or 0
+    tasks = max(left.sparkSession.sparkContext.defaultParallelism, math.ceil(row_blocks * BLOCK_ROWS / pairs_per_task))
+    dealt = met.repartitionByRange(tasks, *left_order).sortWithinPartitions(*left_order)
+    return dealt.select(*left.columns, F.explode_outer("_rows").alias("_right")).select(
+        *left.columns, *[F.col("_right")[c].alias(c) for c in others]
+    )

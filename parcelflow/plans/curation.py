@@ -113,20 +113,18 @@ def valid_pings(raw: DataFrame) -> DataFrame:
     )
 
 
-def curate_gps_events(raw: DataFrame, status: DataFrame, sort: bool = True, **skew) -> DataFrame:
-    """Valid pings paired with every status row of the same courier, whatever the time.
+def curate_gps_events(raw: DataFrame, status: DataFrame, **skew) -> DataFrame:
+    """Valid pings paired with every status row of the same courier, whatever the time, by courier and time.
 
     An unmatched ping (NULL courier included) appears once with NULL status
     columns. The join is many-to-many, so a busy courier is split over tasks.
     """
-    pings = valid_pings(raw)
     right = status.select("courier_id", "order_id", "status", "ts")
     # The position splits the many pings of one courier that have no time.
-    order = ["courier_id", "event_time", "lat", "lon"] if sort else []
-    joined = skew_aware_left_join(pings, right, "courier_id", left_order=order, **skew).select(
+    order = ["courier_id", "event_time", "lat", "lon"]
+    return skew_aware_left_join(valid_pings(raw), right, "courier_id", order, **skew).select(
         *schemas.column_names(schemas.CURATED_GPS)
     )
-    return joined.orderBy("courier_id", "event_time") if sort else joined
 
 
 # --- lazily composed inputs for reports ---------------------------------------

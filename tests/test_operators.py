@@ -27,14 +27,21 @@ def test_skew_aware_left_join_matches_plain_join(spark):
     l = spark.createDataFrame(left, "k string, a int")
     r = spark.createDataFrame(right, "k string, b string")
     expected = _rows(l.join(r, "k", "left"))
-    got = skew_aware_left_join(l, r, "k", rows_per_task=40, pairs_per_task=200, broadcast_max_rows=0)
-    assert _rows(got.select("k", "a", "b")) == expected
-    broadcast = skew_aware_left_join(l, r, "k", pairs_per_task=200)
-    assert _rows(broadcast.select("k", "a", "b")) == expected
-    hot_only_left = [("big", i) for i in range(100)]
-    l2 = spark.createDataFrame(hot_only_left, "k string, a int")
-    got2 = skew_aware_left_join(l2, r, "k", rows_per_task=10, pairs_per_task=10, broadcast_max_rows=0)
-    assert _rows(got2.select("k", "a", "b")) == _rows(l2.join(r, "k", "left"))
+    for limits in ({"rows_per_task": 40, "pairs_per_task": 200}, {}):
+        assert _rows(skew_aware_left_join(l, r, "k", ["k", "a"], **limits).select("k", "a", "b")) == expected
+
+
+def test_skew_aware_left_join_spreads_a_dominant_key_in_order(spark):
+    left = spark.range(20_000).select(F.when(F.col("id") % 3 > 0, "busy").otherwise(F.concat(F.lit("k"), F.col("id") % 50)).alias("k"), "id")
+    right = spark.range(700).select(F.when(F.col("id") < 600, "busy").otherwise(F.concat(F.lit("k"), F.col("id") % 50)).alias("k"), F.col("id").alias("b"))
+    joined = skew_aware_left_join(left, right, "k", ["k", "id"], rows_per_task=3000, pairs_per_task=500_000)
+    tasks = joined.groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count("*").alias("pairs"), F.min(F.struct("k", "id")).alias("low"), F.max(F.struct("k", "id")).alias("high")
+    ).orderBy("task").collect()
+    assert sum(t["pairs"] for t in tasks) == left.join(right, "k", "left").count() > 8_000_000
+    # Ranges are drawn from a sample, so tasks differ a little.
+    assert max(t["pairs"] for t in tasks) < 1.5 * 500_000
+    assert all(a["high"] <= b["low"] for a, b in zip(tasks, tasks[1:]))
 
 
 def test_asof_join_matches_brute_force(spark):

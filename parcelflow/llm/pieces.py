@@ -67,6 +67,20 @@ def _cut_contractions(points: np.ndarray, kind: np.ndarray, first: np.ndarray, b
                 break
 
 
+def piece_hashes(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each piece; ``starts`` are the pieces' starts, and every character is in one.
+
+    Each character's part is mixed with its place in the piece before the parts
+    are added, so that no words are built alike enough to cancel out.
+    """
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    lengths = np.diff(np.append(starts, len(points)))
+    places = np.arange(len(points)) - np.repeat(starts, lengths)
+    sums = np.add.reduceat(ta.mixed(places << 21 | points), starts)
+    return ta.mixed(sums + lengths.astype(np.uint64))
+
+
 class PieceEncoder:
     """Encodes batches of texts with ``encode_pieces``, remembering the pieces met.
 
@@ -92,7 +106,7 @@ class PieceEncoder:
         points, bounds = ta.code_points(texts)
         starts = piece_starts(points, bounds)
         ends = np.append(starts[1:], len(points)).astype(np.int64)
-        codes, distinct = pd.factorize(ta.span_hashes(points, starts, ends))
+        codes, distinct = pd.factorize(piece_hashes(points, starts))
         where = np.zeros(len(distinct), np.int64)
         where[codes] = np.arange(len(codes))
         if len(self._rows) > self._remembered:

@@ -37,6 +37,17 @@ def test_encoding_equals_the_library(rank_file):
     assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [library.encode_ordinary(t) for t in long]
 
 
+def test_words_that_polynomial_hashes_confuse(rank_file):
+    """Words of two letters in the order of the Thue-Morse sequence and its opposite get their own ids."""
+    own, library = codec(open(rank_file, "rb").read()), library_encoder(rank_file)
+    word = "a"
+    for _ in range(11):
+        word += word.translate({97: "b", 98: "a"})
+    texts = [word, word.translate({97: "b", 98: "a"})]
+    ids, bounds = own.encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [library.encode_ordinary(t) for t in texts]
+
+
 def test_columns_round_trip(spark, make_docs, odd_rows, rank_file):
     tokenizer = RankTokenizer(spark, rank_file)
     ids = tokenizer.encode(F.col("text"))

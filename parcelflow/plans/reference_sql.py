@@ -55,6 +55,8 @@ CHECKED_REPORTS = [
     "stock_reconciliation",
     "delivery_trips",
     "compact_landed_events",
+    "allocate_stock",
+    "courier_workload",
 ]
 
 # Query names whose reference SQL file is named for what it computes.

@@ -57,6 +57,7 @@ CHECKED_REPORTS = [
     "compact_landed_events",
     "allocate_stock",
     "courier_workload",
+    "delivery_facts",
 ]
 
 # Query names whose reference SQL file is named for what it computes.

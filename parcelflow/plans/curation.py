@@ -155,10 +155,6 @@ def curated_status_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curate_status_events(raw, curated_orders_frame(spark, tables_dir), sort=False)
 
 
-def valid_pings_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare_session(spark)
-    return valid_pings(landed.read_landed(spark, tables_dir, landed.GPS))
-
 
 # --- jobs ---------------------------------------------------------------------
 #

@@ -126,13 +126,6 @@ def run_merge_order_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame
     return present_orders(state, newest)
 
 
-def merged_orders_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The merged orders table computed in one pass, without stored state."""
-    prepare_session(spark)
-    raw = landed.read_landed(spark, tables_dir, landed.ORDERS)
-    newest = _newest_stamped_file(landed.stamped_files(raw))
-    return present_orders(merge_order_state(None, order_representatives(raw)), newest)
-
 
 def snapshot_changes(raw: DataFrame) -> DataFrame:
     """Inserted, updated and deleted orders between consecutive stamped snapshots."""

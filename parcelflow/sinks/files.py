@@ -12,9 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from parcelflow.sources.files import CSV_READ_OPTIONS, MANIFEST_SCHEMA, manifest_entry_path, read_manifest
+from parcelflow.sources.files import MANIFEST_SCHEMA, manifest_entry_path, read_manifest
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -91,12 +90,3 @@ def write_snapshot(
         batch_id = int(stamp.replace("_", ""))
     record_manifest(spark, folder, stamp, batch_id, path, rows)
     return path, rows
-
-
-def read_snapshots(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All recorded snapshots of a folder as one typed DataFrame with ``source_file``."""
-    paths = [r["path"] for r in read_manifest(spark, folder).select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], schema).withColumn("source_file", F.lit(None).cast("string"))
-    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(paths)
-    return df.withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)/[^/]*$", 1))

@@ -64,8 +64,3 @@ def newest_snapshot(df: DataFrame, name_col: str = "source_file") -> DataFrame:
     """Rows of the newest snapshot file only."""
     latest, _ = latest_file_of(df, name_col)
     return df.where(F.col(name_col) == F.lit(latest))
-
-
-def valid_stamp_rows(df: DataFrame, name_col: str = "source_file") -> DataFrame:
-    """Rows whose file name carries a valid stamp, with that stamp as ``file_stamp``."""
-    return df.withColumn("file_stamp", file_stamp(name_col)).where(F.col("file_stamp").isNotNull())

@@ -11,6 +11,7 @@ from parcelflow.functions.geo import valid_coordinates
 from parcelflow.functions.times import parse_event_time
 from parcelflow.layout import Layout
 from parcelflow.operators import tracks
+from parcelflow.plans.audits import gps_as_messages, in_publish_order
 from parcelflow.session import prepare_session
 from parcelflow.sinks.files import write_snapshot
 from parcelflow.sinks.versioned import VersionedTable, write_next
@@ -234,3 +235,14 @@ def test_batches_of_one_second_have_their_own_paths(spark, tmp_path):
     for k in range(3):
         write_snapshot(spark.range(k, k + 1), str(tmp_path), "orders")
     assert read_manifest(spark, str(tmp_path)).select("path").distinct().count() == 3
+
+
+def test_replayed_pings_are_published_in_time_order(spark, sf001):
+    bodies = gps_as_messages(_static(spark, sf001, landed.GPS)).where("event_time IS NOT NULL")
+    rows = in_publish_order(bodies, 4).select(F.spark_partition_id().alias("task"), "courier_id", "event_time").collect()
+    last, tasks = {}, {}
+    for row in rows:
+        assert last.get(row["courier_id"], row["event_time"]) <= row["event_time"]
+        assert tasks.setdefault(row["courier_id"], row["task"]) == row["task"]
+        last[row["courier_id"]] = row["event_time"]
+    assert len(last) > 10

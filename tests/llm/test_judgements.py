@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,8 +46,8 @@ def test_field_finds_held_out_segments():
     right = found = true = 0
     for _ in range(400):
         text, truth = personal.made_up_example(rng)
-        for before, run in personal.hot_runs(text):
-            best = set(field.best(run, text, before))
+        for run in personal.candidate_runs(text):
+            best = set(field.best(run, text))
             right, found, true = right + len(best & set(truth)), found + len(best), true + len(truth)
     assert right / found > 0.9 and right / true > 0.9
 
@@ -59,6 +60,31 @@ def test_added_spans_overlap_no_pattern_span():
     assert [text[a:b] for a, b, k in spans if k == "key"] == ["9f8e7d6c5b4a39281706f5e4d3c2b1a0f9e8d7c6"] and len(spans) == 2
 
 
+def test_field_reads_plain_words_where_they_matter():
+    field = personal.trained_field()
+    # All values are made up.
+    expected = {
+        "password: hunterSecretWord today": ["hunterSecretWord"], "?a=1&api_key=qwhzkfplmvnbtrsd&b=2": ["qwhzkfplmvnbtrsd"],
+        "call 555-010-9999 now": ["555-010-9999"], "at 555 - 010 - 9999 - or later": ["555 - 010 - 9999"],
+        'token = "24be64439e3e49cf46b2d7c90f3602a3d0b907ff"### 47853': ["24be64439e3e49cf46b2d7c90f3602a3d0b907ff"],
+        "Password: required, the secret: never give up": [], "from 1999 - 2004 and 10 - 12 - 1999": [], "the key to 2019 2020 2021": [],
+        "password:": [], "": [], None: [],
+    }
+    for text, values in expected.items():
+        assert [text[a:b] for a, b, _ in personal.personal_spans(text, field)[1]] == values
+
+
+def test_long_runs_of_numbers_need_little_memory():
+    text = " ".join(str(n * 7919 % 100_003) for n in range(60_000))
+    field = personal.trained_field()
+    tracemalloc.start()
+    try:
+        personal.personal_spans(text, field)
+        assert tracemalloc.get_traced_memory()[1] < 20 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 RULES = [Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/")]
 
 

@@ -8,6 +8,7 @@ cells of a table stand in columns.
 
 import re
 from html import escape, unescape
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -18,6 +19,9 @@ _PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 _ATTRIBUTE = re.compile(r"""([^\s"'=/>]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++))?""")
 _BLANKS = re.compile(r"[ \t\r\n\f]+")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+_SEEN_STYLE = re.compile(r"\b(display|visibility)\s*:", re.I)
+_COMMENT = re.compile(r"/\*[^*]*+(?:\*(?!/)[^*]*+)*+(?:\*/|$)")
+_BRACES = re.compile("[{}]|[^{}]+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = frozenset("head title template noscript object iframe audio video canvas datalist".split())
@@ -60,7 +64,7 @@ class _Box:
     """What an element gathers that is laid out as a whole: a page, list item, cell, table or unseen element."""
 
     def __init__(self, tag: str):
-        self.tag, self.parts, self.rows, self.items = tag, [], [], 0
+        self.tag, self.parts, self.rows, self.items, self.spans = tag, [], [], 0, (1, 1)
 
     def text(self) -> str:
         """Inline text with single spaces, and the line breaks asked for between it."""
@@ -89,15 +93,54 @@ class _Box:
         return "".join(out)
 
 
-def _table(rows: list[list[str]]) -> str:
-    """Cells in columns as wide as their widest cell; longer ones than ``COLUMN_CHARS`` reach over."""
+def _number(text: str, most: int) -> int:
+    """A cell's span in columns or rows; 1 if it is no number."""
+    return min(int(text), most) if text.isascii() and text.isdigit() and len(text) < 6 else 1
+
+
+def _grid(rows: list[list[tuple[str, int]]]) -> list[list[str]]:
+    """The rows' cells (text, rows that it spans) in their columns; below a spanning cell the column is empty."""
+    out = []
+    taken: dict[int, int] = {}
+    for k, row in enumerate(rows):
+        cells: list[str] = []
+        for text, span in row:
+            while taken.get(len(cells), 0) > k:
+                cells.append("")
+            if span > 1:
+                taken[len(cells)] = k + span
+            cells.append(text)
+        out.append(cells)
+    return out
+
+
+def _table(rows: list[list[tuple[str, int]]]) -> str:
+    """Cells in columns as wide as their widest line; longer ones than ``COLUMN_CHARS`` reach over."""
+    # A row is as high as the lines of its highest cell.
+    lines = [line for row in _grid(rows) for line in zip_longest(*(cell.split("\n") for cell in row), fillvalue="")]
     widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], min(len(cell), COLUMN_CHARS))
-    lines = ("  ".join(c.ljust(w) for c, w in zip(row, widths, strict=False)).rstrip() for row in rows)
-    return "\n".join(line for line in lines if line)
+    for line in lines:
+        widths += [0] * (len(line) - len(widths))
+        for k, part in enumerate(line):
+            widths[k] = max(widths[k], min(len(part), COLUMN_CHARS))
+    shown = ("  ".join(part.ljust(w) for part, w in zip(line, widths, strict=False)).rstrip() for line in lines)
+    return "\n".join(line for line in shown if line)
+
+
+def _style_rules(css: str) -> dict[str, bool]:
+    """Whether rules hide what their selectors name; rules for some media only are left out."""
+    rules: dict[str, bool] = {}
+    opened: list[str] = []
+    last = ""
+    for piece in _BRACES.findall(_COMMENT.sub("", css)):
+        if piece == "{":
+            opened.append(last.rpartition(";")[2].strip())
+        elif piece == "}":
+            if len(opened) == 1 and not opened[0].startswith("@") and _SEEN_STYLE.search(last):
+                rules |= dict.fromkeys((s.strip() for s in opened[0].split(",")), bool(_UNSEEN_STYLE.search(last)))
+            del opened[-1:]
+        last = "" if piece in "{}" else piece
+    return rules
 
 
 class PageText:
@@ -108,6 +151,7 @@ class PageText:
         self._open: list[str] = []
         self._count: dict[str, int] = {}
         self._pre = 0
+        self._rules: dict[str, bool] = {}
 
     def render(self, page: str) -> str:
         at = 0
@@ -148,6 +192,8 @@ class PageText:
             self._end(name)
         elif name in RAW_TEXT:
             end = re.compile(f"</{name}[\\s/>]", re.I).search(page, tag.end())
+            if name == "style" and "media" not in tag[3].lower():
+                self._rules |= _style_rules(page[tag.end() : end.start() if end else len(page)])
             if name in SHOWN_RAW:
                 self._start(name, tag[3])
                 text = page[tag.end() : end.start() if end else len(page)].removeprefix("\n")
@@ -180,16 +226,32 @@ class PageText:
         self._open.append(name)
         self._count[name] = self._count.get(name, 0) + 1
         values = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
-        if name in UNSEEN or foreign and name in FOREIGN_UNSEEN or "hidden" in values or _UNSEEN_STYLE.search(values.get("style", "")):
+        if name in UNSEEN or foreign and name in FOREIGN_UNSEEN or "hidden" in values or self._styled_away(name, values):
             self._open[-1] = f"{name} unseen"
             self._boxes.append(_Box(self._open[-1]))
+        elif name == "details" and "open" not in values or name == "summary" and self._open[-2:-1] == ["details closed"]:
+            self._open[-1] = f"{name} closed"
+            self._boxes.append(_Box(self._open[-1]))
         elif name in ("li", "table", "tr") or name in CELLS:
             self._boxes.append(_Box(name))
             if name in CELLS:
-                span = values.get("colspan", "1")
-                self._boxes[-1].items = min(int(span), 1000) if span.isdecimal() and len(span) < 5 else 1
+                self._boxes[-1].spans = _number(values.get("colspan", ""), 1000), _number(values.get("rowspan", ""), 65534) or 65534
         self._pre += name in PREFORMATTED
 
+    def _styled_away(self, name: str, values: dict[str, str]) -> bool:
+        """Whether the element's own style or a rule for its tag, class or id hides it."""
+        style = values.get("style", "")
+        if _SEEN_STYLE.search(style):
+            return bool(_UNSEEN_STYLE.search(style))
+        if not self._rules:
+            return False
+        classes = values.get("class", "").split()
+        # A rule for an id outweighs those for classes, and these one for the tag.
+        for names in ([f"#{values.get('id')}"], [f"{name}.{c}" for c in classes], [f".{c}" for c in classes], [name]):
+            if known := [self._rules[n] for n in names if n in self._rules]:
+                return any(known)
+        return False
+
     def _gap(self, name: str) -> int:
         """A list inside a list item has no empty lines around it."""
         return LINE if name not in SPACED or name in LISTS and self._count.get("li") else SPACE_LINE
@@ -225,15 +287,17 @@ class PageText:
         """Lay out a finished box in the one around it."""
         around = self._boxes[-1]
         if box.tag in CELLS:
-            cell = " ".join(box.text().split("\n")).strip()
+            cell = re.sub("\n+", "\n", box.text()).strip()
             if around.tag == "tr":
-                around.rows += [[cell]] + [[""]] * (box.items - 1)
+                columns, rows = box.spans
+                # Spans add no columns beyond the thousandth.
+                around.rows += [(cell, rows)] + [("", rows)] * min(columns - 1, max(0, 1000 - len(around.rows)))
             else:
                 around.parts += [LINE, cell, LINE]
         elif box.tag == "tr":
-            row = [cell for part in box.rows for cell in part]
+            row = box.rows
             if loose := box.text():
-                row.append(loose.replace("\n", " "))
+                row.append((loose.replace("\n", " "), 1))
             if around.tag == "table":
                 around.rows.append(row)
             else:
@@ -241,6 +305,11 @@ class PageText:
         elif box.tag == "table":
             # Text outside the cells, such as a caption, stands above the rows.
             around.parts += [(t,) for t in (box.text(), _table(box.rows)) if t]
+        elif box.tag == "summary closed":
+            # Of a closed element only the first summary is shown.
+            around.rows = around.rows or [box.text()]
+        elif box.tag == "details closed":
+            around.parts += [(text,) for text in box.rows if text]
         elif box.tag == "li":
             lists = [t for t in self._open if t in LISTS]
             around.items += 1

@@ -194,6 +194,24 @@ def test_page_text(html, text):
     assert PageText().render(html) == text
 
 
+LAYOUTS = {
+    "<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f</table>": "a  b  c\n   d  e\nf",
+    "<table><tr><td rowspan=0>a<td colspan=2>b<td>c<tr><td>1<td>2<td>3</table>": "a  b     c\n   1  2  3",
+    "<table><tr><td>1<td><ul><li>x<li>y</ul><td>z<tr><td>2<td>q<td>w</table>": "1  - x  z\n   - y\n2  q    w",
+    "<details><summary>More</summary>unseen <p>x</details>after": "More\nafter",
+    "<details open><summary>More</summary>seen</details>": "More\nseen",
+    "<style>/* .q{} */ .h, #i {display: none} .q{display:none} .q{display:block} @media print {.p {display: none}}</style>"
+    "<p class='a h'>no<p class=p>paper<p class=q>seen<div id=i>no</div>": "paper\n\nseen",
+    "<style>b{display:none} b.s{display:inline}</style>a <b>no</b> <b class=s>c</b> <b style='display:inline'>d</b>": "a c d",
+    "<style>}{;@media{.x{": "",
+}
+
+
+@pytest.mark.parametrize(("html", "text"), LAYOUTS.items())
+def test_spanning_cells_closed_parts_and_page_styles(html, text):
+    assert PageText().render(html) == text
+
+
 def test_page_text_of_deep_and_missing_pages(spark):
     rows = [(1, "<div>" * 20_000 + "deep"), (2, None), (3, "<li>" * 5000 + "</b>" * 5000)]
     found = {r[0]: r[1] for r in spark.createDataFrame(rows, "page_id long, html string").select("page_id", page_text("html")).collect()}

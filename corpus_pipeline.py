@@ -14,9 +14,12 @@ from parcelflow.llm.neardup import near_duplicates, text_key
 from parcelflow.llm.quality import quality_score, train_quality
 from parcelflow.llm.queries import LOW_QUALITY_SCORE, RANK_FILE, tokenizer_path
 from parcelflow.llm.templates import benchmark_matches
-from parcelflow.session import stored
+from parcelflow.session import release_finished, stored
 from parcelflow.sources.landed import read_landed
 
+# Shorter benchmark items, such as "Yes" or a name, are phrases that any text may hold.
+LEAST_ITEM_BYTES = 40
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality model does not reject."""
@@ -34,6 +37,7 @@ def keep_first_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates, that with the least doc_id."""
+    release_finished(spark)
     keepers = near_duplicates(docs).where("keep").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
     keyed = docs.select(F.struct("*").alias("row"), text_key(F.coalesce("text", F.lit(""))).alias("key"))
     same = keyed["row.doc_id"].eqNullSafe(keepers["_id"]) & (keyed["key"] == keepers["_key"])
@@ -43,8 +47,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = benchmark_matches(docs, read_landed(spark, tables_dir, "benchmark")).select("doc_id", "text_hash").distinct()
+    """Documents that hold no benchmark item of at least ``LEAST_ITEM_BYTES`` bytes."""
+    release_finished(spark)
+    items = read_landed(spark, tables_dir, "benchmark").where(F.octet_length("text") >= LEAST_ITEM_BYTES)
+    found = benchmark_matches(docs, items).select("doc_id", "text_hash").distinct()
     same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
     return docs.join(found, same, "left_anti")
 

@@ -68,3 +68,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, "steps", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_finished(spark: SparkSession) -> None:
+    """Let Spark remove shuffle files and broadcasts of jobs that are over.
+
+    Spark does so once the driver's JVM has collected the frames that used
+    them, by itself only every half an hour. Between the steps of a long job
+    this keeps the driver's heap and the executors' disks small.
+    """
+    spark.sparkContext._jvm.System.gc()

@@ -221,7 +221,8 @@ def test_page_text_of_deep_and_missing_pages(spark):
 def test_pipeline_stages_keep_columns(spark, tmp_path, make_docs, odd_rows):
     folder = str(tmp_path)
     spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    # The second item is a word that any text may hold.
+    spark.createDataFrame([(1, QUESTION), (2, "clean")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     for rows in (odd_rows + [(20, QUESTION), (21, "a clean text of its own")], []):
         docs = make_docs(rows)
         for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -44,6 +44,17 @@ def test_skew_aware_left_join_spreads_a_dominant_key_in_order(spark):
     assert all(a["high"] <= b["low"] for a, b in zip(tasks, tasks[1:]))
 
 
+def test_skew_aware_left_join_moves_rows_and_no_pairs(spark):
+    left = spark.range(20_000).select((F.col("id") % 10).cast("string").alias("k"), "id")
+    right = spark.range(2000).select((F.col("id") % 10).cast("string").alias("k"), F.col("id").alias("b"))
+    joined = skew_aware_left_join(left, right, "k", ["k", "id"])
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    # Neither packed right rows nor pairs stand below or above a shuffle or a sort.
+    assert "collect_list" not in plan and "explode" not in plan
+    assert plan.index("Join") < plan.index("Sort") < plan.index("Repartition")
+    assert joined.count() == 20_000 * 200
+
+
 def test_asof_join_matches_brute_force(spark):
     rnd = random.Random(7)
     base = dt.datetime(2026, 3, 2)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,42 +99,36 @@ def gaps(pings: DataFrame, min_gap_seconds: int, key: str = "courier_id") -> Dat
     )
 
 
-def _haversine_np(lat1, lon1, lat2, lon2):
-    p1, p2 = np.radians(lat1), np.radians(lat2)
-    dphi = np.radians(lat2 - lat1)
-    dlmb = np.radians(lon2 - lon1)
-    a = np.sin(dphi / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dlmb / 2) ** 2
-    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(1.0, a)))
+def _distance_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
+    dphi, dlmb = math.radians(lat2 - lat1), math.radians(lon2 - lon1)
+    a = math.sin(dphi / 2) ** 2 + math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * math.sin(dlmb / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(min(1.0, a)))
 
 
-STOP_SCHEMA = (
-    "courier_id string, stop_start timestamp, stop_end timestamp, lat double, lon double, pings bigint"
+# Times are microseconds while stops are searched.
+_STOPS = pa.schema(
+    {"courier_id": pa.string(), "start": pa.int64(), "end": pa.int64(), "lat": pa.float64(), "lon": pa.float64(), "pings": pa.int64()}
 )
 
 
 def _scan_stops(radius_km: float, min_seconds: int):
-    def scan(segment: pd.DataFrame) -> pd.DataFrame:
-        segment = segment.sort_values(["event_time", "lat", "lon"], kind="mergesort")
-        lat = segment["lat"].to_numpy()
-        lon = segment["lon"].to_numpy()
-        t = segment["event_time"].to_numpy()
-        courier = segment["courier_id"].iloc[0]
-        out = []
-        i, n = 0, len(segment)
-        while i < n:
-            # Look ahead in growing blocks for the first ping beyond the radius.
-            j, step = i + 1, 32
-            while j < n:
-                stop = min(n, j + step)
-                far = np.nonzero(_haversine_np(lat[i], lon[i], lat[j:stop], lon[j:stop]) > radius_km)[0]
-                if far.size:
-                    j += int(far[0])
-                    break
-                j, step = stop, step * 2
-            if (t[j - 1] - t[i]) / np.timedelta64(1, "s") >= min_seconds:
-                out.append((courier, t[i], t[j - 1], lat[i], lon[i], j - i))
-            i = j
-        return pd.DataFrame(out, columns=["courier_id", "stop_start", "stop_end", "lat", "lon", "pings"])
+    """Finds stops in pings that come segment by segment in order, remembering only the present run."""
+    least = min_seconds * 1_000_000
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        courier, start, end, lat0, lon0, pings = None, 0, 0, 0.0, 0.0, 0
+        for batch in batches:
+            found = []
+            for begins, name, at, lat, lon in zip(*(column.to_pylist() for column in batch.columns)):
+                if not begins and _distance_km(lat0, lon0, lat, lon) <= radius_km:
+                    end, pings = at, pings + 1
+                    continue
+                if end - start >= least:
+                    found.append((courier, start, end, lat0, lon0, pings))
+                courier, start, end, lat0, lon0, pings = name, at, at, lat, lon, 1
+            yield pa.RecordBatch.from_pylist([dict(zip(_STOPS.names, stop)) for stop in found], _STOPS)
+        if end - start >= least:
+            yield pa.RecordBatch.from_pylist([dict(zip(_STOPS.names, (courier, start, end, lat0, lon0, pings)))], _STOPS)
 
     return scan
 
@@ -141,9 +138,9 @@ def stops(pings: DataFrame, radius_m: float = 50.0, min_seconds: int = 300) -> D
 
     The scan is sequential, but it restarts by itself wherever two
     consecutive pings are more than 2 x radius apart (they cannot share a
-    run), so tracks are cut there into independent segments. Each segment is
-    a group of its own; those too short in time to hold a stop are left out
-    before any Python runs.
+    run), so tracks are cut there into independent segments. Those too short
+    in time to hold a stop are left out before any Python runs; the others
+    pass through it one after another, many in each task.
     """
     radius_km = radius_m / 1000.0
     distinct = pings.select("courier_id", "event_time", "lat", "lon").distinct()
@@ -155,21 +152,18 @@ def stops(pings: DataFrame, radius_m: float = 50.0, min_seconds: int = 300) -> D
         F.struct("event_time", "lat", "lon"),
     )
     segmented = carry_forward(paired, "courier_id", "event_time", order, starts, "_segment")
-    segment = ["courier_id", "seg_time", "seg_lat", "seg_lon"]
-    rows = segmented.select(
-        "courier_id",
-        "event_time",
-        "lat",
-        "lon",
-        F.col("_segment.event_time").alias("seg_time"),
-        F.col("_segment.lat").alias("seg_lat"),
-        F.col("_segment.lon").alias("seg_lon"),
+    segment = Window.partitionBy("courier_id", "_segment").orderBy(*order)
+    whole = segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lasting = segmented.select(
+        (F.row_number().over(segment) == 1).alias("begins"), "courier_id", F.unix_micros("event_time").alias("at"), "lat", "lon",
+        (F.unix_micros(F.max("event_time").over(whole)) - F.unix_micros("_segment.event_time")).alias("lasts"),
+    ).where(F.col("lasts") >= min_seconds * 1_000_000)
+    found = lasting.drop("lasts").mapInArrow(
+        _scan_stops(radius_km, min_seconds), "courier_id string, start bigint, end bigint, lat double, lon double, pings bigint"
     )
-    until = F.max("event_time").over(Window.partitionBy(*segment))
-    lasting = rows.withColumn("_until", until).where(
-        F.unix_micros("_until") - F.unix_micros("seg_time") >= min_seconds * 1_000_000
+    return found.select(
+        "courier_id", F.timestamp_micros("start").alias("stop_start"), F.timestamp_micros("end").alias("stop_end"), "lat", "lon", "pings"
     )
-    return lasting.drop("_until").groupBy(*segment).applyInPandas(_scan_stops(radius_km, min_seconds), STOP_SCHEMA)
 
 
 SIMPLIFY_SCHEMA = "courier_id string, session_start timestamp, event_time timestamp, lat double, lon double"

@@ -186,6 +186,28 @@ def test_stops_match_sequential_scan(spark):
     assert got == sorted(want)
 
 
+def test_tracks_run_many_pieces_in_each_python_call(spark):
+    from parcelflow.operators import tracks
+
+    df = spark.createDataFrame(_track(spark), "courier_id string, event_time timestamp, lat double, lon double")
+    for found in (tracks.stops(df),):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "MapInArrow" in plan and "FlatMapGroups" not in plan
+
+
+def test_pieces_of_tracks_go_on_over_batches(spark):
+    from parcelflow.operators import tracks
+
+    df = spark.createDataFrame(_track(spark), "courier_id string, event_time timestamp, lat double, lon double")
+    whole = [_rows(tracks.stops(df))]
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert [_rows(tracks.stops(df))] == whole
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+
+
 def test_simplified_track_stays_within_tolerance(spark):
     import numpy as np
 

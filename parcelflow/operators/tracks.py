@@ -7,7 +7,6 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -169,46 +168,66 @@ def stops(pings: DataFrame, radius_m: float = 50.0, min_seconds: int = 300) -> D
 SIMPLIFY_SCHEMA = "courier_id string, session_start timestamp, event_time timestamp, lat double, lon double"
 
 
-def _cross_track_km(lat, lon, lat1, lon1, lat2, lon2):
-    """Distance in km from points to the segment (lat1, lon1)-(lat2, lon2), local plane."""
+def _offsets_km(lat, lon, lat1, lon1, lat2, lon2):
+    """Distance in km of each point from its own segment (lat1, lon1)-(lat2, lon2), local plane."""
     k = np.pi / 180.0 * EARTH_RADIUS_KM
     c = np.cos(np.radians((lat1 + lat2) / 2.0))
     ax, ay = lon1 * k * c, lat1 * k
-    bx, by = lon2 * k * c, lat2 * k
     px, py = lon * k * c, lat * k
-    dx, dy = bx - ax, by - ay
+    dx, dy = lon2 * k * c - ax, lat2 * k - ay
     norm = dx * dx + dy * dy
-    if norm == 0:
-        return np.hypot(px - ax, py - ay)
-    t = np.clip(((px - ax) * dx + (py - ay) * dy) / norm, 0.0, 1.0)
+    t = np.clip(((px - ax) * dx + (py - ay) * dy) / np.where(norm == 0, 1.0, norm), 0.0, 1.0)
     return np.hypot(px - (ax + t * dx), py - (ay + t * dy))
 
 
-def _douglas_peucker(lat: np.ndarray, lon: np.ndarray, tolerance_km: float) -> np.ndarray:
+def _douglas_peucker(lat: np.ndarray, lon: np.ndarray, bounds: np.ndarray, tolerance_km: float) -> np.ndarray:
+    """Which points stay, of many tracks at once; track i has the points from bounds[i] to bounds[i + 1].
+
+    All stretches between two kept points are split together at their farthest
+    points, until none has a point beyond the tolerance.
+    """
     keep = np.zeros(len(lat), dtype=bool)
-    if len(lat) == 0:
-        return keep
-    keep[0] = keep[-1] = True
-    stack = [(0, len(lat) - 1)]
-    while stack:
-        i, j = stack.pop()
-        if j <= i + 1:
-            continue
-        d = _cross_track_km(lat[i + 1 : j], lon[i + 1 : j], lat[i], lon[i], lat[j], lon[j])
-        m = int(np.argmax(d))
-        if d[m] > tolerance_km:
-            k = i + 1 + m
-            keep[k] = True
-            stack.append((i, k))
-            stack.append((k, j))
-    return keep
-
-
-def _simplify_chunk(tolerance_km: float):
-    def simplify(chunk: pd.DataFrame) -> pd.DataFrame:
-        chunk = chunk.sort_values(["event_time", "lat", "lon"], kind="mergesort")
-        mask = _douglas_peucker(chunk["lat"].to_numpy(), chunk["lon"].to_numpy(), tolerance_km)
-        return chunk.loc[mask, ["courier_id", "session_start", "event_time", "lat", "lon"]]
+    first, last = bounds[:-1], bounds[1:] - 1
+    keep[first] = keep[last] = True
+    while True:
+        inner = last - first - 1
+        first, last, inner = first[inner > 0], last[inner > 0], inner[inner > 0]
+        if not len(first):
+            return keep
+        at = np.cumsum(inner) - inner
+        points = np.arange(inner.sum()) + np.repeat(first + 1 - at, inner)
+        one, other = np.repeat(first, inner), np.repeat(last, inner)
+        far = _offsets_km(lat[points], lon[points], lat[one], lon[one], lat[other], lon[other])
+        most = np.maximum.reduceat(far, at)
+        # Of equally far points the first one splits the stretch.
+        hits = np.flatnonzero(far == np.repeat(most, inner))
+        split = points[hits[np.searchsorted(hits, at)]]
+        beyond = most > tolerance_km
+        split = split[beyond]
+        keep[split] = True
+        first, last = np.concatenate([first[beyond], split]), np.concatenate([split, last[beyond]])
+
+
+def _simplify_chunks(tolerance_km: float):
+    """Simplifies chunks that come one after another in order, all whole ones of a batch at once."""
+
+    def simplified(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(parts)
+        bounds = np.append(np.flatnonzero(rows["begins"].to_numpy()), len(rows))
+        keep = _douglas_peucker(rows["lat"].to_numpy(), rows["lon"].to_numpy(), bounds, tolerance_km)
+        yield from rows.drop_columns(["begins"]).filter(pa.array(keep)).to_batches()
+
+    def simplify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            begins = np.flatnonzero(batch["begins"].to_numpy(zero_copy_only=False))
+            if len(begins):
+                # The last chunk may go on in the next batch.
+                yield from simplified([*waiting, batch.slice(0, begins[-1])])
+                waiting, batch = [], batch.slice(begins[-1])
+            waiting.append(batch)
+        if waiting:
+            yield from simplified(waiting)
 
     return simplify
 
@@ -254,7 +273,9 @@ def simplify_tracks(
     )
     cols = ["courier_id", "session_start", "_chunk", "event_time", "lat", "lon"]
     parts = rows.select(*cols).unionByName(bridges.select(*cols))
-    simplified = parts.groupBy("courier_id", "session_start", "_chunk").applyInPandas(
-        _simplify_chunk(tolerance_m / 1000.0), SIMPLIFY_SCHEMA
+    ordered = Window.partitionBy("courier_id", "session_start", "_chunk").orderBy("event_time", "lat", "lon")
+    begins = (F.row_number().over(ordered) == 1).alias("begins")
+    simplified = parts.select(begins, "courier_id", "session_start", "event_time", "lat", "lon").mapInArrow(
+        _simplify_chunks(tolerance_m / 1000.0), SIMPLIFY_SCHEMA
     )
     return simplified.distinct()

@@ -190,7 +190,7 @@ def test_tracks_run_many_pieces_in_each_python_call(spark):
     from parcelflow.operators import tracks
 
     df = spark.createDataFrame(_track(spark), "courier_id string, event_time timestamp, lat double, lon double")
-    for found in (tracks.stops(df),):
+    for found in (tracks.stops(df), tracks.simplify_tracks(df, 1800)):
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert "MapInArrow" in plan and "FlatMapGroups" not in plan
 
@@ -199,11 +199,11 @@ def test_pieces_of_tracks_go_on_over_batches(spark):
     from parcelflow.operators import tracks
 
     df = spark.createDataFrame(_track(spark), "courier_id string, event_time timestamp, lat double, lon double")
-    whole = [_rows(tracks.stops(df))]
+    whole = [_rows(tracks.stops(df)), _rows(tracks.simplify_tracks(df, 1800, chunk_seconds=600))]
     size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        assert [_rows(tracks.stops(df))] == whole
+        assert [_rows(tracks.stops(df)), _rows(tracks.simplify_tracks(df, 1800, chunk_seconds=600))] == whole
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from parcelflow.operators.asof import asof_join
+from parcelflow.operators.dedupe import first_per_key
 from parcelflow.operators.graph import connected_components
 from parcelflow.operators.joins import skew_aware_left_join
 from parcelflow.operators.sequences import with_previous
@@ -55,6 +56,14 @@ def test_skew_aware_left_join_moves_rows_and_no_pairs(spark):
     assert joined.count() == 20_000 * 200
 
 
+def test_first_per_key_deals_rows_before_sorting_them(spark):
+    df = spark.range(1000).select((F.col("id") % 100).alias("k"), "id").coalesce(1)
+    first = first_per_key(df, ["k"], [F.col("id").desc()])
+    assert {r["k"]: r["id"] for r in first.collect()} == {k: 900 + k for k in range(100)}
+    plan = first._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("WindowGroupLimit") < plan.index("REPARTITION") < plan.index("Range")
+
+
 def test_asof_join_matches_brute_force(spark):
     rnd = random.Random(7)
     base = dt.datetime(2026, 3, 2)

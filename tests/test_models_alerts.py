@@ -132,3 +132,21 @@ def test_alerts_match_a_search_of_every_silence(spark, tables):
                     want[(courier, last, moment, len(still_open), max(still_open)[1])] += 1
                     break
     assert got == want and want
+
+
+def test_hotspots_locate_each_delivery_once(spark):
+    from pyspark.sql import functions as F
+
+    from parcelflow.plans.models import hotspot_clusters
+
+    located = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def courier(number):
+        located.add(1)
+        return f"C{number % 4}"
+
+    places = spark.range(60).select((47 + F.col("id") % 3).cast("double").alias("lat"), F.lit(19.0).alias("lon"), courier("id").alias("courier_id"))
+    clusters = hotspot_clusters(places, k=3).collect()
+    assert sorted(c["deliveries"] for c in clusters) == [20, 20, 20]
+    assert located.value == 60

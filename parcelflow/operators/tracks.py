@@ -168,7 +168,7 @@ def stops(pings: DataFrame, radius_m: float = 50.0, min_seconds: int = 300) -> D
 SIMPLIFY_SCHEMA = "courier_id string, session_start timestamp, event_time timestamp, lat double, lon double"
 
 
-def _offsets_km(lat, lon, lat1, lon1, lat2, lon2):
+def _cross_track_km(lat, lon, lat1, lon1, lat2, lon2):
     """Distance in km of each point from its own segment (lat1, lon1)-(lat2, lon2), local plane."""
     k = np.pi / 180.0 * EARTH_RADIUS_KM
     c = np.cos(np.radians((lat1 + lat2) / 2.0))
@@ -197,7 +197,7 @@ def _douglas_peucker(lat: np.ndarray, lon: np.ndarray, bounds: np.ndarray, toler
         at = np.cumsum(inner) - inner
         points = np.arange(inner.sum()) + np.repeat(first + 1 - at, inner)
         one, other = np.repeat(first, inner), np.repeat(last, inner)
-        far = _offsets_km(lat[points], lon[points], lat[one], lon[one], lat[other], lon[other])
+        far = _cross_track_km(lat[points], lon[points], lat[one], lon[one], lat[other], lon[other])
         most = np.maximum.reduceat(far, at)
         # Of equally far points the first one splits the stretch.
         hits = np.flatnonzero(far == np.repeat(most, inner))

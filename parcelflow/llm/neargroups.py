@@ -40,7 +40,9 @@ def near_groups(sketches: DataFrame, threshold: float) -> DataFrame:
     shingles = stored(filtered(sets, "node", partners), "shingles")
 
     meetings = shared.groupBy("node").agg(F.sum("size").alias("meetings"))
-    leaders = shared.join(meetings, "node").groupBy("bucket").agg(F.max(F.struct("meetings", "node"))["node"].alias("leader"))
+    leaders = stored(
+        shared.join(meetings, "node").groupBy("bucket").agg(F.max(F.struct("meetings", "node"))["node"].alias("leader")), "leaders"
+    )
     first = stored(
         shared.join(leaders, "bucket")
         .where(F.col("node") != F.col("leader"))
@@ -49,7 +51,7 @@ def near_groups(sketches: DataFrame, threshold: float) -> DataFrame:
         "pairs",
     )
     links = stored(_verified(first, shingles, threshold), "links")
-    rest = _pairs_apart(shared, connected_components(links), shingles, threshold)
+    rest = _pairs_apart(shared, leaders, connected_components(links), shingles, threshold)
     more = stored(_verified(rest.join(first, ["src", "dst"], "left_anti"), shingles, threshold), "links")
     groups = connected_components(links.unionByName(more)).withColumnRenamed("component", "group")
 
@@ -57,12 +59,14 @@ def near_groups(sketches: DataFrame, threshold: float) -> DataFrame:
     return sketches.select("row", "text_key").join(named, "text_key").select("row", "group")
 
 
-def _pairs_apart(shared: DataFrame, groups: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+def _pairs_apart(shared: DataFrame, leaders: DataFrame, groups: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
     """Pairs (src, dst) that share a bucket but no group, and that may reach the threshold.
 
     A shingle that no other text of these buckets has is in no common part.
-    What is left of each text must be as large as the threshold asks; this
-    rules out most pairs of a group whose texts were each changed in their own way.
+    What is left of each text must be as large as the threshold asks.
+    Two texts have in common at most what the one with less of their bucket's
+    leader has of it, and what both have besides. This rules out nearly all
+    pairs of texts that were each changed in their own way.
     """
     placed = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"))
     ends = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
@@ -77,15 +81,27 @@ def _pairs_apart(shared: DataFrame, groups: DataFrame, shingles: DataFrame, thre
     facts = facts.join(mixed.groupBy("node").agg(F.collect_set("bucket").alias("buckets")), "node")
     facts = facts.select("node", "buckets", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common"))
     # A text whose common part is too small even for the shortest partner has none.
-    able = stored(mixed.join(facts.where(F.col("common") >= threshold * F.col("size")), "node"), "able")
+    able = stored(mixed.join(facts.where(F.col("common") >= threshold * F.col("size")), "node").join(leaders, "bucket"), "able")
+    able = stored(able.join(_besides(able.select("node", "leader").distinct(), shingles), ["node", "leader"]), "able")
     one, other = able.alias("one"), able.alias("other")
-    least = threshold / (1 + threshold) * (F.col("one.size") + F.col("other.size"))
-    fits = (F.col("one.common") >= least) & (F.col("other.common") >= least)
+
+    def fits(common: Column) -> Column:
+        return common >= threshold * (F.col("one.size") + F.col("other.size") - common)
+
+    led = F.least(F.col("one.size") - F.size("one.besides"), F.col("other.size") - F.size("other.besides"))
+    likely = fits(F.least("one.common", "other.common")) & fits(led + F.size(F.array_intersect("one.besides", "other.besides")))
     apart = (F.col("one.node") < F.col("other.node")) & (F.col("one.group") != F.col("other.group"))
     # Of all buckets that a pair shares, the least one brings it up.
     once = F.array_min(F.array_intersect("one.buckets", "other.buckets")) == F.col("one.bucket")
     same = F.col("one.bucket") == F.col("other.bucket")
-    return one.join(other, same & apart & fits & once).select(F.col("one.node").alias("src"), F.col("other.node").alias("dst"))
+    return one.join(other, same & apart & likely & once).select(F.col("one.node").alias("src"), F.col("other.node").alias("dst"))
+
+
+def _besides(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The pairs (node, leader) with the shingles that the node has and the leader has not."""
+    own = shingles.select("node", F.col("shingles").alias("own"))
+    led = shingles.select(F.col("node").alias("leader"), F.col("shingles").alias("led"))
+    return pairs.join(own, "node").join(led, "leader").select("node", "leader", F.array_except("own", "led").alias("besides"))
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from parcelflow.llm import fingerprints, neardup
+from parcelflow.llm import fingerprints, neardup, neargroups
 from parcelflow.llm.lines import drop_repeated_lines
 
 
@@ -59,6 +59,20 @@ def test_classes_equal_brute_force(make_docs):
     assert {r["doc_id"]: r["class_id"] for r in fingerprints.duplicate_groups(make_docs(rows)).collect()} == expected
 
 
+def test_texts_changed_in_their_own_way_are_no_pairs(spark):
+    # Two texts share each change to the leader, node 0; all are in one bucket, and none has a shingle of its own.
+    sets = {0: set(range(100))}
+    for k in range(6):
+        sets[2 * k + 1] = sets[0] - set(range(14 * k, 14 * k + 14)) | set(range(1000 + 14 * k, 1014 + 14 * k))
+        sets[2 * k + 2] = sets[2 * k + 1] - {99}
+    shared = spark.createDataFrame([(7, node) for node in sets], "bucket long, node long")
+    leaders = spark.createDataFrame([(7, 0)], "bucket long, leader long")
+    groups = spark.createDataFrame([], "node long, component long")
+    shingles = spark.createDataFrame([(n, sorted(s), len(s)) for n, s in sets.items()], "node long, shingles array<int>, size int")
+    pairs = neargroups._pairs_apart(shared, leaders, groups, shingles, 0.8).collect()
+    assert sorted(map(tuple, pairs)) == [(2 * k + 1, 2 * k + 2) for k in range(6)]
+
+
 def test_pages_that_repeat_a_passage_meet_their_copies(make_docs):
     rng, rows = random.Random(5), []
     for k in range(12):

@@ -22,6 +22,15 @@ MAX_SPEED_KMH = 200.0
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def distinct_pings(pings: DataFrame, key: str = "courier_id") -> DataFrame:
+    """(key, event_time, lat, lon) without repeats.
+
+    Rows are dealt by key and time before. A task would otherwise hold all
+    distinct pings of what it reads, which may be a whole file.
+    """
+    return pings.select(key, "event_time", "lat", "lon").repartition(key, "event_time").distinct()
+
+
 def hops(pings: DataFrame, key: str = "courier_id") -> DataFrame:
     """Each distinct ping joined to the previous one of its courier.
 
@@ -30,7 +39,7 @@ def hops(pings: DataFrame, key: str = "courier_id") -> DataFrame:
     speed_kmh (NULL for a zero gap) and ``impossible`` (too fast, or a jump
     with no time passing).
     """
-    distinct = pings.select(key, "event_time", "lat", "lon").distinct()
+    distinct = distinct_pings(pings, key)
     order = ["event_time", "lat", "lon"]
     paired = with_previous(distinct, key, "event_time", order, order, prefix="from_")
     return measured_hops(paired.where(F.col("from_event_time").isNotNull()))
@@ -142,7 +151,7 @@ def stops(pings: DataFrame, radius_m: float = 50.0, min_seconds: int = 300) -> D
     pass through it one after another, many in each task.
     """
     radius_km = radius_m / 1000.0
-    distinct = pings.select("courier_id", "event_time", "lat", "lon").distinct()
+    distinct = distinct_pings(pings)
     order = ["event_time", "lat", "lon"]
     paired = with_previous(distinct, "courier_id", "event_time", order, order, prefix="p_")
     jump = haversine_km("p_lat", "p_lon", "lat", "lon")
@@ -234,7 +243,7 @@ def _simplify_chunks(tolerance_km: float):
 
 def label_sessions(pings: DataFrame, gap_seconds: int, key: str = "courier_id") -> DataFrame:
     """Distinct pings (key, event_time, lat, lon) with the start of their session."""
-    distinct = pings.select(key, "event_time", "lat", "lon").distinct()
+    distinct = distinct_pings(pings, key)
     order = ["event_time", "lat", "lon"]
     paired = with_previous(distinct, key, "event_time", order, ["event_time"], prefix="prev_")
     gap = F.unix_micros("event_time") - F.unix_micros("prev_event_time")

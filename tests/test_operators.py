@@ -12,6 +12,7 @@ from parcelflow.operators.graph import connected_components
 from parcelflow.operators.joins import skew_aware_left_join
 from parcelflow.operators.sequences import with_previous
 from parcelflow.operators.sketches import heavy_hitters, stratified_sample
+from parcelflow.operators.tracks import distinct_pings, hops
 
 
 def _rows(df):
@@ -56,6 +57,17 @@ def test_skew_aware_left_join_moves_rows_and_no_pairs(spark):
     assert joined.count() == 20_000 * 200
 
 
+def test_repeated_pings_are_sought_after_dealing_rows(spark):
+    rows = [("a", k % 40, 1.0, float(k % 2)) for k in range(200)]
+    pings = spark.createDataFrame(rows, "courier_id string, at int, lat double, lon double")
+    pings = pings.select("courier_id", F.timestamp_seconds("at").alias("event_time"), "lat", "lon").coalesce(1)
+    for df in (distinct_pings(pings), hops(pings)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        # The plan is printed from the last step to the first.
+        assert plan.index("Aggregate") < plan.index("RepartitionByExpression")
+    assert distinct_pings(pings).count() == 40
+
+
 def test_first_per_key_deals_rows_before_sorting_them(spark):
     df = spark.range(1000).select((F.col("id") % 100).alias("k"), "id").coalesce(1)
     first = first_per_key(df, ["k"], [F.col("id").desc()])

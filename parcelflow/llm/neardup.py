@@ -102,7 +102,7 @@ def _buckets(shingles: np.ndarray, bounds: np.ndarray, times: np.ndarray) -> tup
 def _sketch(texts: pa.Array) -> pa.Array:
     all_texts = texts.to_pylist()
     bands, sizes, sets, counts = [np.zeros(0, np.int64)], [], [np.zeros(0, np.int32)], []
-    for first, end in ta.slices(all_texts):
+    for first, end in ta.slices(all_texts, ta.SHORT_SLICE_CHARS):
         shingles, bounds, times = weighted_shingles(all_texts[first:end], SHINGLE_WORDS)
         keys, each = _buckets(shingles, bounds, times)
         bands.append(keys)

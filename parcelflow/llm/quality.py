@@ -92,7 +92,7 @@ class QualityModel:
     def score(self, texts: Sequence[str]) -> np.ndarray:
         """Score of each text; one without features has that of the bias alone."""
         out = [np.zeros(0)]
-        for first, end in ta.slices(texts):
+        for first, end in ta.slices(texts, ta.SHORT_SLICE_CHARS):
             total, count = np.zeros(end - first), np.zeros(end - first)
             for buckets, bounds in features(texts[first:end]):
                 full = np.flatnonzero(np.diff(bounds))

@@ -20,6 +20,8 @@ WHITE_SPACE = [
 ]
 
 SLICE_CHARS = 1 << 20
+# For work that needs many numbers per character and gains nothing from longer slices.
+SHORT_SLICE_CHARS = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
 
@@ -105,7 +107,7 @@ class _Powers:
 
     def upto(self, n: int) -> list[np.ndarray]:
         if len(self._tables[0]) < n:
-            size = max(n, 2 * SLICE_CHARS if n <= 2 * SLICE_CHARS else n)
+            size = max(n, 2 * len(self._tables[0]))
             for k, base in enumerate(self._bases):
                 steps = np.full(size, base, np.uint64)
                 steps[0] = 1

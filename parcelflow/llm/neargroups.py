@@ -35,46 +35,51 @@ def near_groups(sketches: DataFrame, threshold: float) -> DataFrame:
     members = texts.select("node", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(members.join(sizes, "bucket"), "shared")
-    partners, _ = seen_filters(shared.select(F.array("node").alias("nodes")), FILTER_BITS)
     sets = sketches.select(F.col("row").alias("node"), "shingles", F.size("shingles").alias("size"))
-    shingles = stored(filtered(sets, "node", partners), "shingles")
+    shingles = stored(_of_nodes(sets, shared.select(F.array("node"))), "shingles")
 
     meetings = shared.groupBy("node").agg(F.sum("size").alias("meetings"))
     leaders = stored(
         shared.join(meetings, "node").groupBy("bucket").agg(F.max(F.struct("meetings", "node"))["node"].alias("leader")), "leaders"
     )
-    first = stored(
-        shared.join(leaders, "bucket")
-        .where(F.col("node") != F.col("leader"))
-        .select(F.least("node", "leader").alias("src"), F.greatest("node", "leader").alias("dst"))
-        .distinct(),
-        "pairs",
-    )
-    links = stored(_verified(first, shingles, threshold), "links")
-    rest = _pairs_apart(shared, leaders, connected_components(links), shingles, threshold)
-    more = stored(_verified(rest.join(first, ["src", "dst"], "left_anti"), shingles, threshold), "links")
+    first = stored(_with_leaders(shared, leaders, shingles, threshold), "first")
+    ends = F.least("node", "leader").alias("src"), F.greatest("node", "leader").alias("dst")
+    links = first.where("alike").select(*ends)
+    rest = _pairs_apart(shared, leaders, connected_components(links), shingles, threshold, first)
+    rest = stored(rest.join(first.select(*ends), ["src", "dst"], "left_anti"), "pairs")
+    # Few texts are left in these pairs; the shingles of the others need not move again.
+    more = stored(_verified(rest, _of_nodes(shingles, rest.select(F.array("src", "dst"))), threshold), "links")
     groups = connected_components(links.unionByName(more)).withColumnRenamed("component", "group")
 
     named = texts.join(groups, "node", "left").select("text_key", F.coalesce("group", "node").alias("group"))
     return sketches.select("row", "text_key").join(named, "text_key").select("row", "group")
 
 
-def _pairs_apart(shared: DataFrame, leaders: DataFrame, groups: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+def _of_nodes(shingles: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The shingles of the texts in ``nodes`` (one column, array<long>) and of few others, found without a shuffle."""
+    wanted, _ = seen_filters(nodes.toDF("nodes"), FILTER_BITS)
+    return filtered(shingles, "node", wanted)
+
+
+def _pairs_apart(
+    shared: DataFrame, leaders: DataFrame, groups: DataFrame, shingles: DataFrame, threshold: float, first: DataFrame | None = None
+) -> DataFrame:
     """Pairs (src, dst) that share a bucket but no group, and that may reach the threshold.
 
     A shingle that no other text of these buckets has is in no common part.
     What is left of each text must be as large as the threshold asks.
     Two texts have in common at most what the one with less of their bucket's
     leader has of it, and what both have besides. This rules out nearly all
-    pairs of texts that were each changed in their own way.
+    pairs of texts that were each changed in their own way. ``first`` is what
+    ``_with_leaders`` has found, if it was asked before.
     """
     placed = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"))
     ends = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     mixed = stored(placed.join(ends.where("low < high").select("bucket"), "bucket"), "mixed")
     nodes = mixed.select("node").distinct()
-    lone = nodes.join(shingles, "node").select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
-        F.count("*").alias("texts"), F.min("node").alias("node")
-    )
+    # A text more among these only makes fewer shingles lone.
+    lone = _of_nodes(shingles, nodes.select(F.array("node"))).select("node", F.explode("shingles").alias("shingle"))
+    lone = lone.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("node").alias("node"))
     lone = lone.where("texts = 1").groupBy("node").agg(F.count("*").alias("lone"))
     # The stored sizes are read without the shingles, which need not move again.
     facts = nodes.join(shingles.select("node", "size"), "node").join(lone, "node", "left")
@@ -82,7 +87,12 @@ def _pairs_apart(shared: DataFrame, leaders: DataFrame, groups: DataFrame, shing
     facts = facts.select("node", "buckets", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common"))
     # A text whose common part is too small even for the shortest partner has none.
     able = stored(mixed.join(facts.where(F.col("common") >= threshold * F.col("size")), "node").join(leaders, "bucket"), "able")
-    able = stored(able.join(_besides(able.select("node", "leader").distinct(), shingles), ["node", "leader"]), "able")
+    # A leader has nothing besides itself.
+    besides = F.coalesce("besides", F.array().cast("array<int>")).alias("besides")
+    if first is None:
+        first = _with_leaders(shared, leaders, shingles, threshold)
+    able = able.join(first.select("node", "leader", "besides"), ["node", "leader"], "left").select(*able.columns, besides)
+    able = stored(able, "able")
     one, other = able.alias("one"), able.alias("other")
 
     def fits(common: Column) -> Column:
@@ -97,17 +107,27 @@ def _pairs_apart(shared: DataFrame, leaders: DataFrame, groups: DataFrame, shing
     return one.join(other, same & apart & likely & once).select(F.col("one.node").alias("src"), F.col("other.node").alias("dst"))
 
 
-def _besides(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The pairs (node, leader) with the shingles that the node has and the leader has not."""
+def _with_leaders(shared: DataFrame, leaders: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """(node, leader, besides, alike) of each text and each other text that leads one of its buckets.
+
+    ``besides`` are the shingles that the node has and the leader has not;
+    ``alike`` tells whether the two reach the threshold.
+    """
+    pairs = shared.join(leaders, "bucket").where(F.col("node") != F.col("leader")).select("node", "leader").distinct()
     own = shingles.select("node", F.col("shingles").alias("own"))
     led = shingles.select(F.col("node").alias("leader"), F.col("shingles").alias("led"))
-    return pairs.join(own, "node").join(led, "leader").select("node", "leader", F.array_except("own", "led").alias("besides"))
+    both = pairs.join(own, "node").join(led, "leader")
+    return both.select("node", "leader", F.array_except("own", "led").alias("besides"), _alike("own", "led", threshold).alias("alike"))
+
+
+def _alike(one: str, other: str, threshold: float) -> Column:
+    """Whether two columns of shingles reach the threshold."""
+    common = F.size(F.array_intersect(one, other))
+    return common >= threshold * (F.size(one) + F.size(other) - common)
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
     """The pairs (src, dst) whose shingle sets are at least ``threshold`` alike."""
     one = shingles.select(F.col("node").alias("src"), F.col("shingles").alias("one"))
     other = shingles.select(F.col("node").alias("dst"), F.col("shingles").alias("other"))
-    common: Column = F.size(F.array_intersect("one", "other"))
-    alike = common >= threshold * (F.size("one") + F.size("other") - common)
-    return pairs.join(one, "src").join(other, "dst").where(alike).select("src", "dst")
+    return pairs.join(one, "src").join(other, "dst").where(_alike("one", "other", threshold)).select("src", "dst")

@@ -1,6 +1,7 @@
 """Near duplicates, fingerprints and repeated lines against brute-force versions."""
 
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -73,6 +74,27 @@ def test_texts_changed_in_their_own_way_are_no_pairs(spark):
     assert sorted(map(tuple, pairs)) == [(2 * k + 1, 2 * k + 2) for k in range(6)]
 
 
+def test_whole_sets_move_only_to_meet_the_leaders(spark, make_docs, monkeypatch, capsys):
+    plans, store = [], neargroups.stored
+
+    def noted(df, name):
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return store(df, name)
+
+    monkeypatch.setattr(neargroups, "stored", noted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        neardup.near_duplicates(make_docs(made_up_copies())).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # What each shuffle is fed by, down to the table read; a filter in Python lets only few texts pass.
+    fed = [part.partition("FileScan") for plan in plans for part in re.split(r"Exchange hashpartitioning", plan)[1:]]
+    whole = [scan for before, _, scan in fed if "shingles#" in scan.split("]")[0] and "Join" not in before and "ArrowEval" not in before]
+    assert len(whole) == 2
+
+
 def test_pages_that_repeat_a_passage_meet_their_copies(make_docs):
     rng, rows = random.Random(5), []
     for k in range(12):

@@ -120,24 +120,29 @@ def windows(texts: Sequence[str], sizes: Sequence[int] | None = None, wanted: np
 _WINDOWS = "array<struct<hash: bigint, first: int, kind: int, values: array<bigint>>>"
 
 
+def _window_lists(texts: pa.Array, sizes: Sequence[int] | None = None, wanted: np.ndarray | None = None) -> pa.Array:
+    """Each text's ``windows``; NULL has none."""
+    all_texts, parts, counts = texts.fill_null("").to_pylist(), [], [np.zeros(0, np.int64)]
+    for begin, end in ta.slices(all_texts, ta.SHORT_SLICE_CHARS):
+        hashes, first, owner, kinds, values = windows(all_texts[begin:end], sizes, wanted)
+        parts.append((hashes, first, kinds, values))
+        counts.append(np.bincount(owner, minlength=end - begin))
+    empty = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros((0, WINDOW_WORDS), np.uint64))]
+    hashes, first, kinds, values = (np.concatenate(x) for x in zip(*(parts or empty), strict=True))
+    ends = np.arange(len(hashes) + 1, dtype=np.int32) * WINDOW_WORDS
+    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel().view(np.int64)))
+    rows = pa.StructArray.from_arrays(
+        [pa.array(hashes.view(np.int64)), pa.array(first.astype(np.int32)), pa.array(kinds), lists], ["hash", "first", "kind", "values"]
+    )
+    return pa.ListArray.from_arrays(pa.array(ta.offsets(np.concatenate(counts)).astype(np.int32)), rows)
+
+
 def _window_column(text: Column, sizes: Sequence[int] | None = None, wanted=None) -> Column:
     """The text's windows; only those that the broadcast filter ``wanted`` may contain, if one is given."""
 
     @F.arrow_udf(_WINDOWS)
     def found(texts: pa.Array) -> pa.Array:
-        all_texts, parts, counts = texts.fill_null("").to_pylist(), [], [np.zeros(0, np.int64)]
-        for begin, end in ta.slices(all_texts):
-            hashes, first, owner, kinds, values = windows(all_texts[begin:end], sizes, wanted and wanted.value)
-            parts.append((hashes, first, kinds, values))
-            counts.append(np.bincount(owner, minlength=end - begin))
-        empty = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros((0, WINDOW_WORDS), np.uint64))]
-        hashes, first, kinds, values = (np.concatenate(x) for x in zip(*(parts or empty), strict=True))
-        ends = np.arange(len(hashes) + 1, dtype=np.int32) * WINDOW_WORDS
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel().view(np.int64)))
-        rows = pa.StructArray.from_arrays(
-            [pa.array(hashes.view(np.int64)), pa.array(first.astype(np.int32)), pa.array(kinds), lists], ["hash", "first", "kind", "values"]
-        )
-        return pa.ListArray.from_arrays(pa.array(ta.offsets(np.concatenate(counts)).astype(np.int32)), rows)
+        return _window_lists(texts, sizes, wanted and wanted.value)
 
     return found(text)
 

@@ -1,8 +1,11 @@
 """Encoders against the public libraries, and the token files' round trip."""
 
 import base64
+import tracemalloc
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +15,7 @@ from tokenizers import Tokenizer
 from parcelflow.llm.bpe import RankTokenizer, codec
 from parcelflow.llm.hashindex import HashIndex, occurrence_keys
 from parcelflow.llm.pieces import SPLIT_PATTERN
+from parcelflow.llm.templates import _window_lists
 from parcelflow.llm.tokenfiles import look_up, read_token_files, write_token_files
 from parcelflow.session import fresh_folder
 
@@ -48,6 +52,21 @@ def test_words_that_polynomial_hashes_confuse(rank_file):
     assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [library.encode_ordinary(t) for t in texts]
 
 
+def test_memory_follows_short_slices(rank_file):
+    rng = np.random.default_rng(5)
+    # Made-up words, in as many texts as one batch holds.
+    texts = [" ".join(f"word{k}" for k in rng.integers(0, 500, 1000)) for _ in range(400)]
+    encoder = codec(Path(rank_file).read_bytes())
+    for work in (encoder.encode, lambda part: _window_lists(pa.array(part), [13], np.zeros(1 << 10, np.uint8))):
+        work(texts[:40])
+        tracemalloc.start()
+        try:
+            work(texts)
+            assert tracemalloc.get_traced_memory()[1] < 30_000_000
+        finally:
+            tracemalloc.stop()
+
+
 def test_columns_round_trip(spark, make_docs, odd_rows, rank_file):
     tokenizer = RankTokenizer(spark, rank_file)
     ids = tokenizer.encode(F.col("text"))
